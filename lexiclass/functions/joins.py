@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dictionary-like table (rows) that is shipped whole to every task. Above it the
+# join falls back to a shuffle join, which AQE may still convert once sizes are known.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``limit_rows`` rows, else ``df`` unchanged.
+
+    The row count is one small aggregate job; it is the proof that the broadcast side
+    is bounded rather than growing with the corpus.
+    """
+    if df.limit(limit_rows + 1).count() <= limit_rows:
+        return F.broadcast(df)
+    return df
