@@ -17,9 +17,21 @@ UNLABELLED = "unlabelled"
 OK = "ok"
 
 
+def computed_once(df: DataFrame, expr, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    Catalyst inlines a projected expression into every filter and projection that uses
+    it, so an expensive expression used by several predicates (the split line, the
+    category leaf) would be evaluated once per use. A one-element ``explode`` is a
+    generator, which predicates cannot be pushed through, so the value is computed
+    once and later steps read the column.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def with_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_fields`` (the split line) and ``field_count``."""
-    return lines.withColumn("_fields", T.fields(F.col(value_col))).withColumn(
+    return computed_once(lines, T.fields(F.col(value_col)), "_fields").withColumn(
         "field_count", F.size("_fields").cast("int")
     )
 
@@ -47,7 +59,7 @@ def parse_records(lines: DataFrame, value_col: str = "value", keep: tuple[str, .
 
 def leaf_category(parsed: DataFrame) -> DataFrame:
     """Parsed lines with the leaf of their category path; lines without a leaf are dropped."""
-    return parsed.withColumn("leaf", T.leaf(F.col("category"))).where(F.col("leaf").isNotNull())
+    return computed_once(parsed, T.leaf(F.col("category")), "leaf").where(F.col("leaf").isNotNull())
 
 
 def rule_labels(with_leaf: DataFrame, rules=T.DEFAULT_LABEL_RULES, fallback: str = T.FALLBACK_LABEL) -> DataFrame:
@@ -88,10 +100,10 @@ def line_status(
     split into articles and quarantine is a pair of projections of this frame.
     """
     f = with_fields(lines, value_col)
-    category = T.field(F.col("_fields"), 0)
-    leaf_col = T.leaf(category)
-    label = T.rule_label(leaf_col, rules, fallback)
-    well_formed = (F.col("field_count") >= 4) & leaf_col.isNotNull()
+    f = computed_once(f, T.leaf(T.field(F.col("_fields"), 0)), "_leaf")
+    f = computed_once(f, T.rule_label(F.col("_leaf"), rules, fallback), "_label")
+    label = F.col("_label")
+    well_formed = (F.col("field_count") >= 4) & F.col("_leaf").isNotNull()
     status = (
         F.when(~well_formed, F.lit(MALFORMED))
         .when(label == F.lit(fallback), F.lit(UNLABELLED))
@@ -103,7 +115,7 @@ def line_status(
         .withColumn("title", F.when(F.col("status") == OK, T.field(F.col("_fields"), 1)))
         .withColumn("time", F.when(F.col("status") == OK, T.field(F.col("_fields"), 2)))
         .withColumn("content", F.when(F.col("status") == OK, T.field(F.col("_fields"), 3)))
-        .drop("_fields")
+        .drop("_fields", "_leaf", "_label")
     )
 
 

@@ -485,8 +485,8 @@ def binary_task_articles(spark: SparkSession, folder: str, task: str) -> DataFra
     if task == "domestic_vs_foreign":
         positive = F.col("leaf") == pos
     else:
-        positive = IN.rule_labels(parsed)["label"] == pos
-        parsed = IN.rule_labels(parsed)
+        parsed = IN.rule_labels(parsed).withColumnRenamed("label", "_rule")
+        positive = F.col("_rule") == pos
     label = F.when(positive, F.lit(pos)).when(F.col("leaf") == neg, F.lit(neg))
     return parsed.withColumn("label", label).where(F.col("label").isNotNull()).select("line_id", "label", "shard", "content")
 

@@ -30,9 +30,24 @@ FILES_PER_TRIGGER = 1
 
 
 def file_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Parquet files arriving under ``path`` as a stream, with the schema of what is there."""
+    """Parquet files arriving at ``path`` (a folder, a glob or one file) as a stream.
+
+    The schema is taken from what is there now, so the stream never infers it per batch.
+    """
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if not _is_dir(spark, path):
+        # A file stream lists a folder; watch the file's folder for that name only.
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
