@@ -165,25 +165,30 @@ def _spans(runs: DataFrame, max_len: int, min_len: int = 1) -> DataFrame:
     )
 
 
-# Backward dynamic programme over start positions. State arrays are indexed by
-# t = n - position (t = 0 is the end of the run). For each start, every candidate
-# word (length l, cost c) is scored as (c + cost[t - l], tokens[t - l] + 1, l) and the
-# smallest triple wins; the walk then follows the chosen lengths from the start.
+# Backward dynamic programme over start positions, as one fold over a run's candidate
+# spans sorted by start descending. State arrays are indexed by t = n - position
+# (t = 0 is the end of the run). A candidate word (start s, length l, cost c) is scored
+# as (c + cost[t - l], tokens[t - l] + 1, l); the smallest triple of a start wins. When
+# the fold reaches a new start, the best triple of the previous start is appended
+# (every start has its one-character candidate, so starts arrive one by one), and the
+# finish step appends the last one. The result is the chosen length per position.
 _BEST_PATH_SQL = """
 aggregate(
-  reverse(array_sort(starts)),
-  named_struct('c', array(cast(0 as bigint)), 'k', array(0), 'ch', array(0)),
-  (acc, e) -> aggregate(
-    array(array_min(transform(e.cands, x -> named_struct(
-      'c', x.cost + acc.c[size(acc.c) - x.len],
-      'k', acc.k[size(acc.k) - x.len] + 1,
-      'l', x.len)))),
+  reverse(array_sort(spans)),
+  named_struct('c', array(cast(0 as bigint)), 'k', array(0), 'ch', array(0), 'cur', -1,
+               'b', named_struct('c', cast(0 as bigint), 'k', 0, 'l', 0)),
+  (acc, x) -> aggregate(
+    array(IF(acc.cur >= 0 AND x.s != acc.cur,
+             named_struct('c', concat(acc.c, array(acc.b.c)), 'k', concat(acc.k, array(acc.b.k)),
+                          'ch', concat(acc.ch, array(acc.b.l)), 'cur', acc.cur, 'b', acc.b),
+             acc)),
     acc,
-    (a, b) -> named_struct(
-      'c', concat(a.c, array(b.c)),
-      'k', concat(a.k, array(b.k)),
-      'ch', concat(a.ch, array(b.l)))),
-  acc -> acc.ch)
+    (ignored, f) -> named_struct(
+      'c', f.c, 'k', f.k, 'ch', f.ch, 'cur', x.s,
+      'b', IF(x.s != f.cur,
+              named_struct('c', x.cost + f.c[size(f.c) - x.len], 'k', f.k[size(f.k) - x.len] + 1, 'l', x.len),
+              least(f.b, named_struct('c', x.cost + f.c[size(f.c) - x.len], 'k', f.k[size(f.k) - x.len] + 1, 'l', x.len))))),
+  acc -> concat(acc.ch, array(acc.b.l)))
 """
 
 # Forward walk: from position 0 take the chosen length, emit that word, jump past it.
@@ -211,8 +216,7 @@ def _candidate_spans(runs: DataFrame, dictionary: DataFrame, stats: DictionarySt
 def segment_runs_best_path(runs: DataFrame, dictionary: DataFrame, stats: DictionaryStats) -> DataFrame:
     """``run, tokens``: the least-cost split of each distinct run."""
     cands = _candidate_spans(runs, dictionary, stats)
-    per_start = cands.groupBy("run", "s").agg(F.collect_list(F.struct("len", "cost")).alias("cands"))
-    per_run = per_start.groupBy("run").agg(F.collect_list(F.struct("s", "cands")).alias("starts"))
+    per_run = cands.groupBy("run").agg(F.collect_list(F.struct("s", "len", "cost")).alias("spans"))
     chosen = per_run.select("run", F.expr(_BEST_PATH_SQL).alias("ch"))
     walk = _WALK_SQL.format(pick="ch[length(run) - p]")
     return chosen.select("run", F.expr(walk).alias("tokens"))

@@ -24,6 +24,13 @@ SAMPLE_CAPS = {"train": 10000, "test": 5000}
 
 
 # -- inputs ------------------------------------------------------------------------
+def folder_key(folder: str) -> str:
+    """A short stable name for a table folder, used to place its job outputs."""
+    import hashlib
+
+    return hashlib.md5(folder.encode("utf-8")).hexdigest()[:12]
+
+
 def news_lines(spark: SparkSession, folder: str) -> DataFrame:
     return TB.read_table(spark, folder, TB.NEWS_LINES)
 
@@ -41,9 +48,21 @@ def test_articles(spark: SparkSession, folder: str) -> DataFrame:
     return articles(spark, folder).where(F.col("shard").startswith("test/"))
 
 
+_DICTIONARIES: dict[tuple, DataFrame] = {}
+
+
 def dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """The core lexicon merged with the custom dictionaries."""
-    return LX.merge_lexicon(TB.read_table(spark, folder, TB.LEXICON), TB.read_table(spark, folder, TB.CUSTOM_WORDS))
+    """The core lexicon merged with the custom dictionaries.
+
+    The merged dictionary is small and read by every segmentation job, so it is
+    computed once per session and folder and kept in memory (and recomputed from the
+    tables if an executor holding it is lost).
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _DICTIONARIES:
+        merged = LX.merge_lexicon(TB.read_table(spark, folder, TB.LEXICON), TB.read_table(spark, folder, TB.CUSTOM_WORDS))
+        _DICTIONARIES[key] = merged.persist()
+    return _DICTIONARIES[key]
 
 
 def stopword_list(spark: SparkSession, folder: str) -> list[str]:
@@ -84,7 +103,7 @@ def ingest_news_lines(spark: SparkSession, folder: str, out_dir: str | None = No
     Both tables are replaced on a rerun. The returned statuses are read back from the
     written tables, so they show exactly what was stored.
     """
-    out = out_dir or job_dir(spark, "ingest")
+    out = out_dir or job_dir(spark, f"ingest/{folder_key(folder)}")
     return write_ingest(news_lines(spark, folder), f"{out}/articles", f"{out}/quarantine")
 
 

@@ -9,7 +9,6 @@ the driver, and they are bounded by the vocabulary size.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
@@ -37,7 +36,7 @@ SVM_VOCAB_SIZE = 15000
 
 
 def _key(folder: str) -> str:
-    return hashlib.md5(folder.encode("utf-8")).hexdigest()[:12]
+    return CP.folder_key(folder)
 
 
 def pipeline_dir(spark: SparkSession, folder: str, name: str) -> str:
@@ -186,7 +185,7 @@ def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit label dictionary and vocabulary on training lines, store them, return training rows."""
-    fitted = fit_preprocessing(spark, folder)
+    fitted = shared_fit(spark, folder)
     fitted.pipeline.save(spark, pipeline_dir(spark, folder, "preprocess_fit"))
     return FT.sparse_rows(fitted.features("train"), ["line_id", "label_index"])
 
@@ -205,7 +204,7 @@ def preprocess_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_model_save(spark: SparkSession, folder: str) -> DataFrame:
     """Store the label dictionary and vocabulary; return what the folder now holds."""
-    fitted = fit_preprocessing(spark, folder)
+    fitted = shared_fit(spark, folder)
     path = pipeline_dir(spark, folder, "feature_model")
     fitted.pipeline.save(spark, path)
     return stored_items(spark, path)
