@@ -22,7 +22,7 @@ from lexiclass.operators import metrics as MT
 from lexiclass.operators.lexicon import DictionaryStats, dictionary_stats
 from lexiclass.plans import corpus as CP
 from lexiclass.plans.pipeline import StoredPipeline, TextSettings, segment_corpus
-from lexiclass.session import job_dir
+from lexiclass.session import checkpointed, job_dir
 from lexiclass.sources import tables as TB
 
 PREVIEW_ROWS = 100
@@ -77,7 +77,7 @@ def build_corpus(
     words = CP.stopword_list(spark, folder)
     docs = segment_corpus(arts, d, words, settings, keep=("label", "side"), stats=stats)
     if checkpoint:
-        docs = docs.checkpoint(eager=True)
+        docs = checkpointed(docs)
     return Corpus(docs, d, words, settings, stats)
 
 
@@ -372,7 +372,7 @@ def train_dt_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def predict_and_evaluate(spark: SparkSession, folder: str, path: str, preview: bool = True) -> DataFrame:
     """Load a stored pipeline, score test lines and report weighted metrics."""
     pipeline = StoredPipeline.load(spark, path)
-    feats = featurise_stored(spark, folder, path).checkpoint(eager=True)
+    feats = checkpointed(featurise_stored(spark, folder, path))
     scored = pipeline.score(feats)
     if preview:
         scored.orderBy("line_id").select("line_id", "label", "predicted_label").show(PREVIEW_ROWS, truncate=False)
@@ -401,7 +401,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     dt_path = stored_pipeline_path(spark, folder, "dt")
     lr = StoredPipeline.load(spark, lr_path)
     dt = StoredPipeline.load(spark, dt_path)
-    feats = featurise_stored(spark, folder, lr_path).checkpoint(eager=True)
+    feats = checkpointed(featurise_stored(spark, folder, lr_path))
     if dt.terms != lr.terms or dt.labels != lr.labels:
         feats_dt = featurise_stored(spark, folder, dt_path)
     else:
@@ -448,14 +448,22 @@ def _text_settings(row) -> TextSettings:
 
 
 def vocabulary_size_sweep(spark: SparkSession, folder: str, setting_ids=(2, 3, 4)) -> DataFrame:
-    """LR test accuracy for several vocabulary sizes over one shared segmentation."""
+    """LR test accuracy for several vocabulary sizes.
+
+    Settings rows that share their segmentation and filters share one segmented corpus;
+    only the vocabulary and the model are refitted per row.
+    """
     rows = [r for r in _settings_rows(spark, folder) if r["setting_id"] in set(setting_ids)]
-    corpus = shared_fit(spark, folder).corpus
+    shared = shared_fit(spark, folder).corpus
+    corpora: dict[TextSettings, Corpus] = {replace(shared.settings, vocab_size=0): shared}
     out = []
     for r in rows:
-        ts = replace(corpus.settings, vocab_size=int(r["vocab_size"]))
-        fitted = fit_preprocessing(spark, folder, ts, corpus=replace(corpus, settings=ts))
-        model = CL.fit_lr(fitted.features("train"), _lr_settings(r))
+        ts = _text_settings(r)
+        seg_key = replace(ts, vocab_size=0)
+        if seg_key not in corpora:
+            corpora[seg_key] = build_corpus(spark, folder, ts)
+        fitted = fit_preprocessing(spark, folder, ts, corpus=replace(corpora[seg_key], settings=ts))
+        model = CL.fit_lr(fitted.features("train").select("features", "label_index"), _lr_settings(r))
         p = fitted.pipeline.with_classifier(model, "lr")
         scored = p.score(fitted.features("test"))
         acc = scored.agg(F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("a")).first()["a"]

@@ -76,3 +76,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder, cutting its lineage.
+
+    The folder is the session's ``spark.checkpoint.dir`` (see :func:`shared_dir`), so the
+    materialised rows survive the loss of the executors that computed them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
