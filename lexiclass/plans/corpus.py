@@ -18,6 +18,7 @@ from lexiclass.operators.topk import top_k_per_group
 from lexiclass.plans.pipeline import TextSettings, segment_corpus, segment_tokens
 from lexiclass.session import job_dir
 from lexiclass.sources import tables as TB
+from lexiclass.sources import versioned
 
 # Per-side caps of the balanced sample (training, test), as in the published runs.
 SAMPLE_CAPS = {"train": 10000, "test": 5000}
@@ -100,30 +101,37 @@ def drop_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_news_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Judge every line, write the articles and quarantine tables, return line statuses.
 
-    Both tables are replaced on a rerun. The returned statuses are read back from the
-    written tables, so they show exactly what was stored.
+    A rerun publishes new versions of both tables, which replace the earlier ones for
+    every reader (nothing is appended or deleted). The returned statuses are read back
+    from the written tables, so they show exactly what was stored.
     """
     out = out_dir or job_dir(spark, f"ingest/{folder_key(folder)}")
     return write_ingest(news_lines(spark, folder), f"{out}/articles", f"{out}/quarantine")
 
 
 def write_ingest(lines: DataFrame, articles_path: str, quarantine_path: str) -> DataFrame:
-    """Write ok lines to ``articles_path`` and the rest to ``quarantine_path`` (overwrite)."""
+    """Publish ok lines as a new version of ``articles_path`` and the rest of ``quarantine_path``."""
     from pyspark import StorageLevel
 
+    spark = lines.sparkSession
     judged = IN.line_status(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        ok_version = versioned.new_version(articles_path)
         judged.where(F.col("status") == IN.OK).select(
             "line_id", "label", "title", "time", "content", "shard", "feed"
-        ).write.mode("overwrite").parquet(articles_path)
+        ).write.parquet(ok_version)
+        rest_version = versioned.new_version(quarantine_path)
         judged.where(F.col("status") != IN.OK).select(
             "line_id", "status", "shard", "feed", "fetched_at", "value"
-        ).write.mode("overwrite").parquet(quarantine_path)
+        ).write.parquet(rest_version)
+        versioned.commit(spark, ok_version)
+        versioned.commit(spark, rest_version)
     finally:
         judged.unpersist()
-    spark = lines.sparkSession
-    ok = spark.read.parquet(articles_path).select("line_id", F.lit(IN.OK).alias("status"), "label")
-    rest = spark.read.parquet(quarantine_path).select("line_id", "status", F.lit(None).cast("string").alias("label"))
+    ok = spark.read.parquet(versioned.latest(spark, articles_path)).select("line_id", F.lit(IN.OK).alias("status"), "label")
+    rest = spark.read.parquet(versioned.latest(spark, quarantine_path)).select(
+        "line_id", "status", F.lit(None).cast("string").alias("label")
+    )
     return ok.unionByName(rest)
 
 

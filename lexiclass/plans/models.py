@@ -24,6 +24,7 @@ from lexiclass.plans import corpus as CP
 from lexiclass.plans.pipeline import StoredPipeline, TextSettings, segment_corpus
 from lexiclass.session import checkpointed, job_dir
 from lexiclass.sources import tables as TB
+from lexiclass.sources import versioned
 
 PREVIEW_ROWS = 100
 
@@ -252,7 +253,7 @@ def dt_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def dt_train(spark: SparkSession, folder: str) -> DataFrame:
     fitted = shared_fit(spark, folder, "dt")
-    path = pipeline_dir(spark, folder, "dt")
+    path = versioned.latest(spark, pipeline_dir(spark, folder, "dt"))
     return tree_nodes(spark, f"{path}/stages", fitted.pipeline.labels, fitted.pipeline.terms)
 
 
@@ -422,11 +423,17 @@ def score_articles(pipeline: StoredPipeline, lines: DataFrame) -> DataFrame:
 
 
 def score_unlabelled_articles(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Score every parseable line with the stored LR pipeline and write the predictions."""
+    """Score every parseable line with the stored LR pipeline and publish the predictions.
+
+    Each run writes a new committed version of the predictions table; readers take the
+    newest, so a rerun replaces the earlier predictions without deleting them.
+    """
     pipeline = StoredPipeline.load(spark, stored_pipeline_path(spark, folder, "lr"))
     out = out_path or job_dir(spark, f"predictions/{_key(folder)}")
-    score_articles(pipeline, CP.news_lines(spark, folder)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    version = versioned.new_version(out)
+    score_articles(pipeline, CP.news_lines(spark, folder)).write.parquet(version)
+    versioned.commit(spark, version)
+    return spark.read.parquet(versioned.latest(spark, out))
 
 
 # -- sweeps and binary tasks -------------------------------------------------------------

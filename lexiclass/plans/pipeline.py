@@ -7,7 +7,9 @@ A stored pipeline folder holds:
 * ``stages`` -- a Spark ML ``PipelineModel`` with the stop-word remover, the count
   vectoriser, the label indexer and, once trained, the classifier.
 
-Saving always replaces an earlier folder, and loading a missing folder raises a
+Saving writes a new committed version below the folder (see
+``lexiclass.sources.versioned``), so it replaces what loaders see without deleting the
+earlier version; loading a folder with no committed version raises a
 ``FileNotFoundError`` that names the path, so scoring never silently refits.
 """
 
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from lexiclass.operators import features as FT
 from lexiclass.operators import lexicon as LX
 from lexiclass.operators import tokens as TK
-from lexiclass.session import path_exists
+from lexiclass.sources import versioned
 
 SEGMENT_MODES = {"standard": "best_path", "longest_match": "longest_match", "pos": "best_path"}
 
@@ -136,28 +138,36 @@ class StoredPipeline:
         return FT.label_decoder(self.labels, "prediction", "predicted_label").transform(scored)
 
     # -- storage -----------------------------------------------------------------
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the folder, replacing any earlier content at ``path``."""
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write a new version below ``path``; loaders see it once it is committed."""
+        version = versioned.new_version(path)
         meta = {
             "settings": asdict(self.settings),
             "labels": self.labels,
             "kind": self.kind,
             "extra": self.extra,
         }
-        spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{path}/settings")
-        self.dictionary.select("word", "freq", "tag").write.mode("overwrite").parquet(f"{path}/dictionary")
+        spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "value string").coalesce(1).write.text(
+            f"{version}/settings"
+        )
+        self.dictionary.select("word", "freq", "tag").write.parquet(f"{version}/dictionary")
         stages = [self.remover(), self.vectorizer(), self.indexer()]
         if self.classifier is not None:
             stages.append(self.classifier)
-        PipelineModel(stages=stages).write().overwrite().save(f"{path}/stages")
+        PipelineModel(stages=stages).write().save(f"{version}/stages")
+        versioned.commit(spark, version)
+        return version
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StoredPipeline":
-        """Read a folder written by :meth:`save`; a missing folder raises ``FileNotFoundError``."""
-        if not path_exists(spark, f"{path}/stages") or not path_exists(spark, f"{path}/settings"):
-            raise FileNotFoundError(f"no stored pipeline at {path}; run the fitting or training job first")
+        """Read the newest version written by :meth:`save`.
+
+        A folder without a committed version raises ``FileNotFoundError``.
+        """
+        try:
+            path = versioned.latest(spark, path)
+        except FileNotFoundError:
+            raise FileNotFoundError(f"no stored pipeline at {path}; run the fitting or training job first") from None
         meta = json.loads(spark.read.text(f"{path}/settings").first()["value"])
         stages = PipelineModel.load(f"{path}/stages").stages
         remover = next(s for s in stages if isinstance(s, StopWordsRemover))

@@ -1,0 +1,74 @@
+"""Write-once versioned folders: replacing an output without deleting anything.
+
+A job that "replaces" its output writes a new version folder below the output path
+and marks it committed when the write has finished; readers take the newest committed
+version. Nothing is ever overwritten or removed, so a crashed write leaves only an
+uncommitted folder that no reader sees, and an earlier version stays readable until
+the new one is complete.
+
+Layout: ``<base>/v<key>-<random>/`` with an empty ``_COMMITTED`` file inside. ``key`` is
+a zero-padded number (a timestamp, or a stream's batch id) so names sort by age.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import SparkSession
+
+COMMITTED = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def new_version(base: str, key: int | None = None) -> str:
+    """A fresh, not yet existing version folder below ``base``."""
+    k = int(time.time() * 1000) if key is None else int(key)
+    return f"{base.rstrip('/')}/v{k:015d}-{uuid.uuid4().hex[:12]}"
+
+
+def commit(spark: SparkSession, version: str) -> None:
+    """Mark ``version`` complete (creates the empty marker file)."""
+    p, fs = _fs(spark, f"{version}/{COMMITTED}")
+    fs.create(p, False).close()
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """Committed version folders of ``base``, oldest first (one listing call)."""
+    p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v"):
+            marker, _ = _fs(spark, f"{st.getPath().toString()}/{COMMITTED}")
+            if fs.exists(marker):
+                out.append(st.getPath().toString())
+    return sorted(out, key=lambda s: s.rsplit("/", 1)[1])
+
+
+def latest(spark: SparkSession, base: str) -> str:
+    """The newest committed version of ``base``; ``FileNotFoundError`` when there is none."""
+    versions = committed_versions(spark, base)
+    if not versions:
+        raise FileNotFoundError(f"nothing committed at {base}")
+    return versions[-1]
+
+
+def one_per_key(spark: SparkSession, base: str) -> list[str]:
+    """For stream outputs keyed by batch id: the first committed attempt of every batch.
+
+    A replayed batch after a restart writes a second attempt with the same key and
+    the same rows; taking one attempt per key keeps every batch exactly once.
+    """
+    chosen: dict[str, str] = {}
+    for v in committed_versions(spark, base):
+        key = v.rsplit("/", 1)[1].split("-", 1)[0]
+        chosen.setdefault(key, v)
+    return [chosen[k] for k in sorted(chosen)]

@@ -1,12 +1,14 @@
 """Structured Streaming jobs over arriving crawl lines and score-log rows.
 
 Each job reads its source as a file stream, records progress in a checkpoint folder
-below the shared folder and writes through ``foreachBatch``. Batch outputs go to a
-folder named after the micro-batch id and are written in overwrite mode, so when a
-restarted query replays its last uncommitted batch (same id, same files) it replaces
-that batch's output instead of appending it twice: restarts neither lose nor repeat
-rows. Running counts are kept in the query's state store and rewritten whole
-(``complete`` mode; the tables are small: one row per day and label).
+below the shared folder and writes through ``foreachBatch``. Every micro-batch writes
+a write-once folder keyed by its batch id and marks it committed when done
+(``lexiclass.sources.versioned``). When a restarted query replays its last
+unfinished batch (same id, same files), the replay writes a second attempt with the
+same key and readers take one committed attempt per key, so restarts neither lose
+nor repeat rows, and nothing is ever deleted. Running counts are kept in the query's
+state store; each batch publishes the whole table (``complete`` mode; the tables are
+small: one row per day and label) and readers take the newest.
 
 Nothing is dropped for lateness: no watermark limits the counts, so a line published
 months before it was fetched still counts on its fetch day. The de-duplication state
@@ -25,6 +27,7 @@ from lexiclass.plans.models import score_articles, stored_pipeline_path
 from lexiclass.plans.pipeline import StoredPipeline
 from lexiclass.session import job_dir
 from lexiclass.sources import tables as TB
+from lexiclass.sources import versioned
 
 FILES_PER_TRIGGER = 1
 
@@ -57,7 +60,22 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    version = versioned.new_version(path, key=batch_id)
+    df.write.parquet(version)
+    versioned.commit(df.sparkSession, version)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows a ``foreachBatch`` writer stored under ``path``, every batch once."""
+    parts = versioned.one_per_key(spark, path)
+    if not parts:
+        raise FileNotFoundError(f"no committed batch at {path}")
+    return spark.read.parquet(*parts)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest table a complete-mode writer published under ``path``."""
+    return spark.read.parquet(versioned.latest(spark, path))
 
 
 # -- ingest ------------------------------------------------------------------------
@@ -92,7 +110,7 @@ def stream_ingest_lines(spark: SparkSession, folder: str, out_dir: str | None =
     out = out_dir or job_dir(spark, "stream_ingest", unique=True)
     q = start_ingest(spark, f"{folder}/{TB.NEWS_LINES}.parquet", out)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/articles").select("line_id", "label", "title", "time", "content")
+    return read_batches(spark, f"{out}/articles").select("line_id", "label", "title", "time", "content")
 
 
 # -- scoring -----------------------------------------------------------------------
@@ -111,7 +129,7 @@ def stream_classify_lines(spark: SparkSession, folder: str, out_dir: str | None
     out = out_dir or job_dir(spark, "stream_classify", unique=True)
     q = start_classify(spark, f"{folder}/{TB.NEWS_LINES}.parquet", stored_pipeline_path(spark, folder, "lr"), out)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/predictions").select("line_id", "predicted_label", "probability")
+    return read_batches(spark, f"{out}/predictions").select("line_id", "predicted_label", "probability")
 
 
 # -- running counts ------------------------------------------------------------------
@@ -121,7 +139,7 @@ def start_label_counts(spark: SparkSession, source: str, out_dir: str, available
     counts = arts.groupBy(F.to_date("fetched_at").alias("fetch_day"), "label").agg(F.count(F.lit(1)).alias("articles"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/counts")
+        _write_batch(batch, f"{out_dir}/counts", batch_id)
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
 
@@ -129,7 +147,7 @@ def start_label_counts(spark: SparkSession, source: str, out_dir: str, available
 def stream_label_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or job_dir(spark, "stream_label_counts", unique=True)
     start_label_counts(spark, f"{folder}/{TB.NEWS_LINES}.parquet", out).awaitTermination()
-    return spark.read.parquet(f"{out}/counts").select("fetch_day", "label", "articles")
+    return read_current(spark, f"{out}/counts").select("fetch_day", "label", "articles")
 
 
 def start_accuracy_by_day(spark: SparkSession, source: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -143,7 +161,7 @@ def start_accuracy_by_day(spark: SparkSession, source: str, out_dir: str, availa
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/daily")
+        _write_batch(batch, f"{out_dir}/daily", batch_id)
 
     return _run(daily.writeStream.outputMode("complete").foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
 
@@ -151,6 +169,6 @@ def start_accuracy_by_day(spark: SparkSession, source: str, out_dir: str, availa
 def stream_accuracy_by_day(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or job_dir(spark, "stream_accuracy", unique=True)
     start_accuracy_by_day(spark, f"{folder}/{TB.SCORE_LOG}.parquet", out).awaitTermination()
-    daily = spark.read.parquet(f"{out}/daily")
+    daily = read_current(spark, f"{out}/daily")
     acc = F.when(F.col("reviewed") > 0, F.col("correct") / F.col("reviewed"))
     return daily.select("score_day", "task", "model", "scored", "reviewed", "correct", acc.alias("accuracy"))

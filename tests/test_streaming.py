@@ -21,11 +21,11 @@ def test_ingest_survives_restart(spark, sf001):
         lines.where(F.pmod(F.col("line_id"), F.lit(parts)) == b).write.mode("append").parquet(src)
         jobs.start_ingest(spark, src, out).awaitTermination()
     jobs.start_ingest(spark, src, out).awaitTermination()
-    got = spark.read.parquet(f"{out}/articles").select("line_id", "label", "title", "time", "content")
+    got = jobs.read_batches(spark, f"{out}/articles").select("line_id", "label", "title", "time", "content")
     want = IN.clean_corpus(lines)
     assert got.count() == want.count() == got.select("line_id").distinct().count()
     assert got.exceptAll(want).count() == 0
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    quarantined = jobs.read_batches(spark, f"{out}/quarantine").count()
     assert quarantined + got.count() == lines.count()
 
 
