@@ -80,14 +80,18 @@ def approx_area_under_roc(spark: SparkSession, folder: str, bins: int = 1000) ->
 
 
 def evaluate_score_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored and reviewed rows with the weighted triple per task and model."""
-    rows = distinct_scores(spark, folder)
-    coverage = rows.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("scored"),
-        F.count("actual").alias("reviewed"),
+    """Scored and reviewed rows with the weighted triple per task and model.
+
+    One pass: the de-duplicated log is reduced once to (task, model, actual, predicted)
+    counts, unreviewed rows included; coverage and the metrics both come from that table.
+    """
+    pairs = MT.confusion_matrix(distinct_scores(spark, folder), GROUP)
+    coverage = pairs.groupBy(*GROUP).agg(
+        F.sum("pairs").cast("bigint").alias("scored"),
+        F.sum(F.when(F.col("actual").isNotNull(), F.col("pairs")).otherwise(0)).cast("bigint").alias("reviewed"),
     )
-    reviewed = rows.where(F.col("actual").isNotNull())
-    weighted = MT.weighted_metrics(MT.class_counts(MT.confusion_matrix(reviewed, GROUP), GROUP), GROUP).drop("n")
+    reviewed = pairs.where(F.col("actual").isNotNull())
+    weighted = MT.weighted_metrics(MT.class_counts(reviewed, GROUP), GROUP).drop("n")
     return coverage.join(weighted, GROUP, "left").select(
         *GROUP, "scored", "reviewed", "weighted_precision", "weighted_recall", "weighted_f1"
     )

@@ -1,0 +1,38 @@
+"""Write-once versions: a new version replaces what readers see and nothing is deleted."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from lexiclass.sources import versioned
+
+
+def test_latest_committed_version_wins(spark):
+    base = tempfile.mkdtemp(prefix="versions-") + "/table"
+    with pytest.raises(FileNotFoundError):
+        versioned.latest(spark, base)
+    first = versioned.new_version(base, key=1)
+    spark.createDataFrame([(1,)], "x int").write.parquet(first)
+    versioned.commit(spark, first)
+    second = versioned.new_version(base, key=2)
+    spark.createDataFrame([(2,)], "x int").write.parquet(second)
+    # Not committed yet: readers still see the first version.
+    assert spark.read.parquet(versioned.latest(spark, base)).first()["x"] == 1
+    versioned.commit(spark, second)
+    assert spark.read.parquet(versioned.latest(spark, base)).first()["x"] == 2
+    assert os.path.isdir(first)
+
+
+def test_one_attempt_per_batch(spark):
+    base = tempfile.mkdtemp(prefix="batches-") + "/out"
+    for key, value in ((0, 1), (1, 2), (1, 2), (2, 3)):
+        v = versioned.new_version(base, key=key)
+        spark.createDataFrame([(value,)], "x int").write.parquet(v)
+        versioned.commit(spark, v)
+    crashed = versioned.new_version(base, key=3)
+    spark.createDataFrame([(99,)], "x int").write.parquet(crashed)
+    parts = versioned.one_per_key(spark, base)
+    assert sorted(r["x"] for r in spark.read.parquet(*parts).collect()) == [1, 2, 3]
