@@ -20,7 +20,7 @@ from lexiclass.session import job_dir
 from lexiclass.sources import tables as TB
 from lexiclass.sources import versioned
 
-# Per-side caps of the balanced sample (training, test), as in the published runs.
+# Per-side caps of the balanced sample: 10000 training and 5000 test articles per label.
 SAMPLE_CAPS = {"train": 10000, "test": 5000}
 
 

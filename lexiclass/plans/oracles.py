@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for tests.
+"""Check SQL (DuckDB dialect) stating what some jobs return, used by the tests.
 
 Each statement lives in a ``.sql`` file beside the job code in this package, named
 after the job; tables are referred to by their names (``news_lines``, ``score_log``

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Every job that has check SQL returns exactly what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
