@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions import text as T
@@ -192,13 +192,13 @@ aggregate(
 """
 
 # Forward walk: from position 0 take the chosen length, emit that word, jump past it.
-# ``pick(p)`` is the chosen length at position p.
+# ``{text}`` is the string walked and ``{pick}`` the chosen length at position p.
 _WALK_SQL = """
 aggregate(
-  sequence(0, length(run) - 1),
+  sequence(0, length({text}) - 1),
   named_struct('nx', 0, 'toks', cast(array() as array<string>)),
   (acc, p) -> IF(p = acc.nx,
-    named_struct('nx', p + {pick}, 'toks', concat(acc.toks, array(substring(run, p + 1, {pick})))),
+    named_struct('nx', p + {pick}, 'toks', concat(acc.toks, array(substring({text}, p + 1, {pick})))),
     acc),
   acc -> acc.toks)
 """
@@ -213,13 +213,50 @@ def _candidate_spans(runs: DataFrame, dictionary: DataFrame, stats: DictionarySt
     )
 
 
+# Runs longer than this are first split at forced cuts (see below) before the fold.
+LONG_RUN = 64
+
+
+def _fold_best_path(per_run: DataFrame, text_col: str) -> DataFrame:
+    """Apply the best-path fold to ``spans`` and walk ``text_col``; adds ``tokens``."""
+    chosen = per_run.withColumn("ch", F.expr(_BEST_PATH_SQL))
+    walk = _WALK_SQL.format(text=text_col, pick=f"ch[length({text_col}) - p]")
+    return chosen.withColumn("tokens", F.expr(walk)).drop("ch", "spans")
+
+
 def segment_runs_best_path(runs: DataFrame, dictionary: DataFrame, stats: DictionaryStats) -> DataFrame:
-    """``run, tokens``: the least-cost split of each distinct run."""
+    """``run, tokens``: the least-cost split of each distinct run.
+
+    The fold copies its state per start position, so its cost grows with the square of
+    the run length. Long runs are therefore cut first at forced cuts: boundaries that no
+    dictionary word crosses. The best split of a run is the concatenation of the best
+    splits of its pieces (costs and token counts add up, and the element-wise order of
+    equal-length arrays is decided piece by piece), so the result is unchanged while
+    each fold only sees one stretch of overlapping words.
+    """
     cands = _candidate_spans(runs, dictionary, stats)
-    per_run = cands.groupBy("run").agg(F.collect_list(F.struct("s", "len", "cost")).alias("spans"))
-    chosen = per_run.select("run", F.expr(_BEST_PATH_SQL).alias("ch"))
-    walk = _WALK_SQL.format(pick="ch[length(run) - p]")
-    return chosen.select("run", F.expr(walk).alias("tokens"))
+    is_long = F.length("run") > LONG_RUN
+    short = cands.where(~is_long).groupBy("run").agg(F.collect_list(F.struct("s", "len", "cost")).alias("spans"))
+    short_tokens = _fold_best_path(short, "run").select("run", "tokens")
+
+    long = cands.where(is_long)
+    before = Window.partitionBy("run").orderBy("s").rangeBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("run").orderBy("s").rangeBetween(Window.unboundedPreceding, 0)
+    reach = F.max(F.col("s") + F.col("len")).over(before)
+    cut = F.when(reach.isNull() | (reach <= F.col("s")), 1).otherwise(0)
+    pieces_ = long.withColumn("_cut", cut).withColumn("piece_no", F.sum("_cut").over(upto))
+    per_piece = pieces_.groupBy("run", "piece_no").agg(
+        F.min("s").alias("base"),
+        F.max("s").alias("last"),
+        F.collect_list(F.struct("s", "len", "cost")).alias("spans"),
+    ).withColumn("piece_text", F.expr("substring(run, base + 1, last - base + 1)"))
+    piece_tokens = _fold_best_path(per_piece, "piece_text")
+    long_tokens = piece_tokens.groupBy("run").agg(
+        F.flatten(
+            F.transform(F.array_sort(F.collect_list(F.struct("piece_no", "tokens"))), lambda x: x["tokens"])
+        ).alias("tokens")
+    )
+    return short_tokens.unionByName(long_tokens)
 
 
 def segment_runs_longest_match(runs: DataFrame, dictionary: DataFrame, stats: DictionaryStats) -> DataFrame:
@@ -227,7 +264,7 @@ def segment_runs_longest_match(runs: DataFrame, dictionary: DataFrame, stats: Di
     cands = _candidate_spans(runs, dictionary, stats)
     longest = cands.groupBy("run", "s").agg(F.max("len").alias("l"))
     per_run = longest.groupBy("run").agg(F.array_sort(F.collect_list(F.struct("s", "l"))).alias("starts"))
-    walk = _WALK_SQL.format(pick="starts[p].l")
+    walk = _WALK_SQL.format(text="run", pick="starts[p].l")
     return per_run.select("run", F.expr(walk).alias("tokens"))
 
 

@@ -102,3 +102,38 @@ def test_best_path_equals_exhaustive_search(spark, words, runs):
     for i, run in enumerate(runs):
         assert got[i] == _brute_best(run, words)
         assert "".join(got[i]) == run
+
+
+def _dp_best(run, freqs):
+    total = sum(freqs.values())
+    longest = max(map(len, freqs))
+
+    def cost(w):
+        return round(-1e6 * math.log((freqs[w] if w in freqs else 0.5) / total))
+
+    n = len(run)
+    best = [None] * (n + 1)
+    best[n] = (0, 0, ())
+    for i in range(n - 1, -1, -1):
+        options = []
+        for ln in range(1, min(longest, n - i) + 1):
+            w = run[i : i + ln]
+            if ln > 1 and w not in freqs:
+                continue
+            rest = best[i + ln]
+            options.append((cost(w) + rest[0], rest[1] + 1, (w,) + rest[2]))
+        best[i] = min(options)
+    return list(best[0][2])
+
+
+def test_long_runs_split_at_forced_cuts(spark):
+    import random
+
+    rnd = random.Random(3)
+    words = {"".join(rnd.choice(ALPHABET) for _ in range(rnd.randint(2, 4))): rnd.choice([1, 2, 5, 10]) for _ in range(30)}
+    words["甲"] = 7
+    d = spark.createDataFrame([(w, f, "n") for w, f in words.items()], "word string, freq long, tag string")
+    runs = ["".join(rnd.choice(ALPHABET) for _ in range(n)) for n in (LX.LONG_RUN + 1, 150, 700)]
+    got = _segment(spark, d, runs, "best_path")
+    for i, run in enumerate(runs):
+        assert got[i] == _dp_best(run, words)
