@@ -213,8 +213,8 @@ def _candidate_spans(runs: DataFrame, dictionary: DataFrame, stats: DictionarySt
     )
 
 
-# Runs longer than this are first split at forced cuts (see below) before the fold.
-LONG_RUN = 64
+# Runs with more candidate spans than this are first split at forced cuts (see below).
+LONG_RUN_SPANS = 256
 
 
 def _fold_best_path(per_run: DataFrame, text_col: str) -> DataFrame:
@@ -235,11 +235,13 @@ def segment_runs_best_path(runs: DataFrame, dictionary: DataFrame, stats: Dictio
     each fold only sees one stretch of overlapping words.
     """
     cands = _candidate_spans(runs, dictionary, stats)
-    is_long = F.length("run") > LONG_RUN
-    short = cands.where(~is_long).groupBy("run").agg(F.collect_list(F.struct("s", "len", "cost")).alias("spans"))
-    short_tokens = _fold_best_path(short, "run").select("run", "tokens")
+    per_run = cands.groupBy("run").agg(F.collect_list(F.struct("s", "len", "cost")).alias("spans"))
+    # The test is on an aggregate result, so it stays above the aggregate and both
+    # branches read the same shuffled runs.
+    is_long = F.size("spans") > LONG_RUN_SPANS
+    short_tokens = _fold_best_path(per_run.where(~is_long), "run").select("run", "tokens")
 
-    long = cands.where(is_long)
+    long = per_run.where(is_long).select("run", F.inline("spans"))
     before = Window.partitionBy("run").orderBy("s").rangeBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("run").orderBy("s").rangeBetween(Window.unboundedPreceding, 0)
     reach = F.max(F.col("s") + F.col("len")).over(before)

@@ -133,7 +133,7 @@ def test_long_runs_split_at_forced_cuts(spark):
     words = {"".join(rnd.choice(ALPHABET) for _ in range(rnd.randint(2, 4))): rnd.choice([1, 2, 5, 10]) for _ in range(30)}
     words["甲"] = 7
     d = spark.createDataFrame([(w, f, "n") for w, f in words.items()], "word string, freq long, tag string")
-    runs = ["".join(rnd.choice(ALPHABET) for _ in range(n)) for n in (LX.LONG_RUN + 1, 150, 700)]
+    runs = ["".join(rnd.choice(ALPHABET) for _ in range(n)) for n in (LX.LONG_RUN_SPANS // 4 + 1, 150, 700)]
     got = _segment(spark, d, runs, "best_path")
     for i, run in enumerate(runs):
         assert got[i] == _dp_best(run, words)
