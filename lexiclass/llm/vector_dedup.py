@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiclass.llm.components import connected_components, local_components
+from lexiclass.llm.tiles import TILE, with_tiles
 from lexiclass.llm.vectors import matrix, second_moments, usable
 from lexiclass.session import checkpointed, job_dir
 from lexiclass.sources.tables import read_table
@@ -75,29 +76,13 @@ def tile_links(vectors: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             if len(batch):
                 x = matrix(batch["embedding"])
+                batch = batch.rename(columns={"label": "group"})
                 yield batch.assign(strip=np.floor(x @ axes[:, 0] / np.linalg.norm(x, axis=1) / width).astype(int))
 
     at = job_dir(spark, "vector_strips", unique=True)
-    vectors.mapInPandas(find_strip, "vec_id long, embedding array<float>, label int, strip int").write.parquet(at)
+    vectors.mapInPandas(find_strip, "vec_id long, embedding array<float>, group int, strip int").write.parquet(at)
     placed = spark.read.parquet(at)
-    blocks = placed.groupBy("label", "strip").agg(F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))
-
-    def of_strip(shift: int, name: str) -> DataFrame:
-        return blocks.select("label", (F.col("strip") - shift).alias("strip"), F.col("blocks").alias(name))
-
-    sizes = of_strip(0, "own").join(of_strip(1, "after"), ["label", "strip"], "left")
-    sizes = sizes.join(of_strip(-1, "before"), ["label", "strip"], "left").na.fill(0)
-    placed = placed.join(sizes, ["label", "strip"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("own")))
-    tiles = F.expr(
-        """concat(
-            transform(sequence(block, own - 1), b -> struct(strip as low, block as row, strip as high, b as col, true as left)),
-            if(after = 0, array(), transform(sequence(0L, after - 1),
-                b -> struct(strip as low, block as row, strip + 1 as high, b as col, true as left))),
-            if(block = 0, array(), transform(sequence(0L, block - 1),
-                b -> struct(strip as low, b as row, strip as high, block as col, false as left))),
-            if(before = 0, array(), transform(sequence(0L, before - 1),
-                b -> struct(strip - 1 as low, b as row, strip as high, block as col, false as left))))"""
-    )
+    placed = with_tiles(placed, F.ceil(F.count("*") / TILE_ROWS), "vec_id")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         ids = tile["vec_id"].to_numpy()
@@ -116,11 +101,8 @@ def tile_links(vectors: DataFrame, threshold: float) -> DataFrame:
         reach = local_components(len(ids), i, j)
         return pd.DataFrame({"vec_id": ids[linked], "n_links": n_links[linked], "least": ids[reach[linked]]})
 
-    rows = placed.select("vec_id", "embedding", "label", F.explode(tiles).alias("t")).select(
-        "vec_id", "embedding", "label", "t.*"
-    )
-    found = rows.groupBy("label", "low", "row", "high", "col")
-    return found.applyInPandas(compare, "vec_id long, n_links long, least long")
+    rows = placed.select("vec_id", "embedding", "group", F.inline("tiles"))
+    return rows.groupBy(*TILE).applyInPandas(compare, "vec_id long, n_links long, least long")
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
