@@ -207,16 +207,19 @@ def _repeated_spans(texts: DataFrame, length: int, parts: int) -> DataFrame:
     return found.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id, text``).
 
+    The columns named in ``carry`` come along as the struct ``carried``.
+
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with a
     smaller ``doc_id``; ``kept`` are the other bytes of the UTF-8 text in order, and ``n_spans``
     counts the stretches taken out. Strings are judged on the texts as given and never cross
     documents. Null texts count as empty. Equal texts are looked at once: all copies but those of the
     first id are removed whole, if they are as long as one string.
     """
-    docs = docs.select("doc_id", F.xxhash64(F.lit(length), "text").alias("text_key"), "text")
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = docs.select("doc_id", F.xxhash64(F.lit(length), "text").alias("text_key"), "text", *carried)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, math.ceil(size / PART_BYTES))
     first = docs.groupBy("text_key").agg(F.min("doc_id").alias("first"))
@@ -226,6 +229,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
             out = []
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             for doc_id, text, first, spans in zip(batch["doc_id"], batch["text"], batch["first"], batch["spans"], strict=True):
                 data, kept, at, count = _bytes(text), [], 0, 0
                 found = [(s["start"], s["end"]) for s in spans] if spans is not None else []
@@ -238,10 +242,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                     at = max(at, end)
                 kept = b"".join([*kept, data[at:]])
                 out.append((doc_id, len(data), len(data) - len(kept), count, kept))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            found = pd.DataFrame(out, columns=names, index=batch.index)
+            yield found.assign(carried=batch["carried"]) if carry else found
 
     known = docs.join(first.join(spans, "text_key", "left"), "text_key", "left").drop("text_key")
-    return known.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    kind = f", carried {docs.schema['carried'].dataType.simpleString()}" if carried else ""
+    return known.mapInPandas(cut, schema + kind)
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
