@@ -1,25 +1,65 @@
-"""Prepares a corpus for training, stage by stage."""
+"""Prepares a corpus for training, stage by stage: from raw documents to packed sequences."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexiclass.llm import packing
+from lexiclass.llm import mixing, packing, repeats, shingles, toxicity
 from lexiclass.session import job_dir
 from lexiclass.sources.tables import read_table
 
 
-def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise and pack what is left into training sequences."""
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that a lexicon learned from all labels calls toxic."""
+    lexicon = toxicity.learn_lexicon(toxicity.bounded_labels(read_table(spark, folder, "labels"), docs))
+    return docs.where(toxicity.toxicity(F.col("text"), lexicon) < toxicity.THRESHOLD)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group whose 5-word shingles overlap in at least 80 percent."""
+    return docs.join(shingles.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Take passages of 50 bytes or more out of all documents but the first that holds them.
+
+    Rows stay, even when nothing of their text is left; ``n_chars`` follows the text. Half a
+    character at the edge of a cut is dropped.
+    """
+    found = repeats.remove_repeats(docs, carry=tuple(docs.columns))
+    cut = F.regexp_replace(F.try_validate_utf8(F.col("kept").cast("string")), "^$", "")
+    text = F.when(F.col("n_removed") == 0, F.col("carried.text")).otherwise(
+        F.coalesce(cut, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
+    )
+    rows = found.select("carried.*", text.alias("left_text"), (F.col("n_removed") > 0).alias("changed"))
+    n_chars = F.when(F.col("changed"), F.length("left_text").cast("long")).otherwise(F.col("n_chars"))
+    return rows.select(*[{"text": F.col("left_text"), "n_chars": n_chars}.get(c, F.col(c)).alias(c) for c in docs.columns])
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Thin out low-quality documents until they hold at most 5 percent of the words; keep the others."""
+    mixed = mixing.mix_by_quality(docs, read_table(spark, folder, "labels"))
+    return docs.join(mixed.where("copies > 0").select("doc_id"), "doc_id", "left_semi")
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Tokenise what is left and place it in sequences of at most 4096 tokens."""
     return packing.packed_pieces(spark, docs)
 
 
-STAGES = [("pack", pack)]
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", drop_repeated_passages),
+    ("mixing", mix_sources),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` of ``folder``; each result is stored before the next stage reads it."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        at = job_dir(spark, f"corpus_pipeline/{name}", unique=True)
+        at = job_dir(spark, f"corpus_pipeline/{name.replace(' ', '_')}", unique=True)
         stage(spark, docs, folder).write.parquet(at)
         docs = spark.read.parquet(at)
     return docs
