@@ -105,3 +105,8 @@ def hash_split(content: Column, train_buckets: int = 7) -> Column:
 def regex_tokens(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
     """Left-to-right, non-overlapping matches of ``pattern``; empty array for no match."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), F.array().cast("array<string>"))
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))

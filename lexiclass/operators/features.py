@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from lexiclass.functions import text as T
 
 DEFAULT_VOCAB_SIZE = 10000
-# Labels are a handful of classes; more than this many is a sign of a wrong label column.
-LABEL_LIMIT = 100_000
 
 
 def label_index_fit(articles: DataFrame, label_col: str = "label") -> DataFrame:
@@ -30,11 +28,8 @@ def label_index_fit(articles: DataFrame, label_col: str = "label") -> DataFrame:
 
 
 def labels_in_order(mapping: DataFrame) -> list[str]:
-    """Labels of a ``label_index_fit`` mapping, by index (a bounded collect)."""
-    rows = mapping.orderBy("label_index").limit(LABEL_LIMIT + 1).collect()
-    if len(rows) > LABEL_LIMIT:
-        raise ValueError(f"more than {LABEL_LIMIT} distinct labels")
-    return [r["label"] for r in rows]
+    """Labels of a ``label_index_fit`` mapping, by index; the indexer stage holds them whole."""
+    return [r["label"] for r in mapping.orderBy("label_index").collect()]
 
 
 def label_indexer(labels: list[str], input_col: str = "label", output_col: str = "label_index") -> StringIndexerModel:

@@ -2,14 +2,12 @@
 
 Segmentation is expressed as table work instead of a per-row library call:
 
-1. every article is cut into pieces: maximal Han runs, numbers and non-Han words;
-2. the distinct Han runs (a run repeats across the corpus, so this removes most work)
-   are exploded into candidate spans ``(start, length)`` up to the longest word;
-3. spans are joined to the dictionary (broadcast when its size is proven small);
-4. spans are regrouped per run -- without a new shuffle, because the distinct step
-   already hash-partitioned the runs -- and a dynamic programme folds over them;
-5. the segmented runs are joined back to the pieces and each article is rebuilt in
-   position order.
+1. articles are dealt by their id, and every later step stays inside that partitioning;
+2. an article is cut into pieces: maximal Han runs, numbers and non-Han words;
+3. runs are exploded into candidate spans up to the longest word and joined to the
+   dictionary, which is small enough for Spark to broadcast;
+4. a run is cut wherever no word crosses, and a dynamic programme folds over each stretch;
+5. the tokens are put together again in text order.
 
 Ties in the best-path mode are resolved exactly: lowest total cost, then fewest tokens,
 then the token array that is smallest element by element. The programme runs backwards
@@ -24,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions import text as T
-from lexiclass.functions.joins import bounded_broadcast
 
 CORE_SOURCE = "core"
 DEFAULT_CUSTOM_TAG = "nz"
@@ -107,6 +104,16 @@ class DictionaryStats:
     total_freq: float
     max_word_length: int
     unknown_cost: int
+    size_bytes: int
+
+
+# A dictionary of at most so many bytes is sent whole to every task; Spark joins a larger one its own way.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _for_lookup(words: DataFrame, stats: DictionaryStats) -> DataFrame:
+    """``words``, broadcast if the dictionary's measured size allows."""
+    return F.broadcast(words) if stats.size_bytes <= BROADCAST_BYTES else words
 
 
 def dictionary_stats(dictionary: DataFrame) -> DictionaryStats:
@@ -114,13 +121,14 @@ def dictionary_stats(dictionary: DataFrame) -> DictionaryStats:
     row = dictionary.agg(
         F.sum(F.col("freq").cast("double")).alias("total"),
         F.max(F.length("word")).alias("max_len"),
+        F.sum(F.octet_length("word") + 32).alias("bytes"),
     ).first()
     total = float(row["total"] or 0.0)
     if total <= 0:
         raise ValueError("the dictionary is empty or has no positive frequency")
     unknown = _cost_expr(F.lit(UNKNOWN_CHAR_FREQ), F.lit(total))
     unknown_cost = dictionary.sparkSession.range(1).select(unknown.alias("c")).first()["c"]
-    return DictionaryStats(total, max(1, int(row["max_len"] or 1)), int(unknown_cost))
+    return DictionaryStats(total, max(1, int(row["max_len"] or 1)), int(unknown_cost), int(row["bytes"]))
 
 
 def _cost_expr(freq, total):
@@ -132,37 +140,17 @@ def word_costs(dictionary: DataFrame, stats: DictionaryStats) -> DataFrame:
     return dictionary.select("word", _cost_expr(F.col("freq"), F.lit(stats.total_freq)).alias("cost"))
 
 
-def pieces(articles: DataFrame, id_col: str = "line_id", content_col: str = "content") -> DataFrame:
-    """``id, pos, piece, is_run`` for every Han run, number and non-Han word, in text order.
-
-    Articles without any piece keep one row with null ``pos`` so that they are not lost.
-    """
-    exploded = articles.select(
-        F.col(id_col),
-        F.posexplode_outer(T.regex_tokens(F.col(content_col), T.PIECE_PATTERN)).alias("pos", "piece"),
-    )
-    return exploded.withColumn("is_run", F.col("piece").rlike(T.HAN_RUN_PATTERN))
-
-
-def distinct_runs(piece_rows: DataFrame) -> DataFrame:
-    """Distinct Han runs longer than one character (a one-character run is its own token)."""
-    return (
-        piece_rows.where(F.col("is_run") & (F.length("piece") > 1))
-        .select(F.col("piece").alias("run"))
-        .distinct()
-    )
+def _spans(text, shortest: int, longest):
+    """Array of ``(s, len, sub)``: the spans of ``shortest`` to ``longest`` characters of a text, by start."""
 
+    def of_start(s):
+        most = F.least(longest, F.length(text) - s)
+        lengths = F.when(most >= shortest, F.sequence(F.lit(shortest), most)).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            lengths, lambda n: F.struct(s.alias("s"), n.alias("len"), F.substring(text, s + 1, n).alias("sub"))
+        )
 
-def _spans(runs: DataFrame, max_len: int, min_len: int = 1) -> DataFrame:
-    """``run, s, len, sub`` for every span of ``min_len``..``max_len`` characters."""
-    n = F.length("run")
-    with_start = runs.select("run", F.explode(F.sequence(F.lit(0), n - 1)).alias("s"))
-    upper = F.least(F.lit(max_len), F.length("run") - F.col("s"))
-    return (
-        with_start.where(upper >= min_len)
-        .select("run", "s", F.explode(F.sequence(F.lit(min_len), upper)).alias("len"))
-        .withColumn("sub", F.expr("substring(run, s + 1, len)"))
-    )
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(text) - 1), of_start))
 
 
 # Backward dynamic programme over start positions, as one fold over a run's candidate
@@ -204,107 +192,22 @@ aggregate(
 """
 
 
-def _candidate_spans(runs: DataFrame, dictionary: DataFrame, stats: DictionaryStats) -> DataFrame:
-    costs = bounded_broadcast(word_costs(dictionary, stats))
-    spans = _spans(runs, stats.max_word_length)
-    joined = spans.join(costs, spans["sub"] == costs["word"], "left")
-    return joined.where(F.col("cost").isNotNull() | (F.col("len") == 1)).select(
-        "run", "s", "len", F.coalesce(F.col("cost"), F.lit(stats.unknown_cost)).alias("cost")
-    )
-
-
-# Runs with more candidate spans than this are first split at forced cuts (see below).
-LONG_RUN_SPANS = 256
-
-
-def _fold_best_path(per_run: DataFrame, text_col: str) -> DataFrame:
-    """Apply the best-path fold to ``spans`` and walk ``text_col``; adds ``tokens``."""
-    chosen = per_run.withColumn("ch", F.expr(_BEST_PATH_SQL))
-    walk = _WALK_SQL.format(text=text_col, pick=f"ch[length({text_col}) - p]")
-    return chosen.withColumn("tokens", F.expr(walk)).drop("ch", "spans")
-
-
-def segment_runs_best_path(runs: DataFrame, dictionary: DataFrame, stats: DictionaryStats) -> DataFrame:
-    """``run, tokens``: the least-cost split of each distinct run.
-
-    The fold copies its state per start position, so its cost grows with the square of
-    the run length. Long runs are therefore cut first at forced cuts: boundaries that no
-    dictionary word crosses. The best split of a run is the concatenation of the best
-    splits of its pieces (costs and token counts add up, and the element-wise order of
-    equal-length arrays is decided piece by piece), so the result is unchanged while
-    each fold only sees one stretch of overlapping words.
-    """
-    cands = _candidate_spans(runs, dictionary, stats)
-    per_run = cands.groupBy("run").agg(F.collect_list(F.struct("s", "len", "cost")).alias("spans"))
-    # The test is on an aggregate result, so it stays above the aggregate and both
-    # branches read the same shuffled runs.
-    is_long = F.size("spans") > LONG_RUN_SPANS
-    short_tokens = _fold_best_path(per_run.where(~is_long), "run").select("run", "tokens")
-
-    long = per_run.where(is_long).select("run", F.inline("spans"))
-    before = Window.partitionBy("run").orderBy("s").rangeBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("run").orderBy("s").rangeBetween(Window.unboundedPreceding, 0)
-    reach = F.max(F.col("s") + F.col("len")).over(before)
-    cut = F.when(reach.isNull() | (reach <= F.col("s")), 1).otherwise(0)
-    pieces_ = long.withColumn("_cut", cut).withColumn("piece_no", F.sum("_cut").over(upto))
-    per_piece = pieces_.groupBy("run", "piece_no").agg(
-        F.min("s").alias("base"),
-        F.max("s").alias("last"),
-        F.collect_list(F.struct("s", "len", "cost")).alias("spans"),
-    ).withColumn("piece_text", F.expr("substring(run, base + 1, last - base + 1)"))
-    piece_tokens = _fold_best_path(per_piece, "piece_text")
-    long_tokens = piece_tokens.groupBy("run").agg(
-        F.flatten(
-            F.transform(F.array_sort(F.collect_list(F.struct("piece_no", "tokens"))), lambda x: x["tokens"])
-        ).alias("tokens")
-    )
-    return short_tokens.unionByName(long_tokens)
-
-
-def segment_runs_longest_match(runs: DataFrame, dictionary: DataFrame, stats: DictionaryStats) -> DataFrame:
-    """``run, tokens``: greedy left-to-right split by the longest dictionary word."""
-    cands = _candidate_spans(runs, dictionary, stats)
-    longest = cands.groupBy("run", "s").agg(F.max("len").alias("l"))
-    per_run = longest.groupBy("run").agg(F.array_sort(F.collect_list(F.struct("s", "l"))).alias("starts"))
-    walk = _WALK_SQL.format(text="run", pick="starts[p].l")
-    return per_run.select("run", F.expr(walk).alias("tokens"))
-
-
-def expand_elements(
-    rows: DataFrame,
-    id_col: str,
-    pos_col: str,
-    elem_col: str,
-    mapping: DataFrame,
-    key_col: str,
-    values_col: str,
-    out_col: str,
-    prefix_with_key: bool = False,
-) -> DataFrame:
-    """Rebuild one array per id from exploded elements, replacing mapped elements.
+# Longest match: (start, length of the longest word there) for each start. Spans sorted by start and
+# length have it last before the next start.
+_LONGEST_SQL = """
+transform(
+  filter(array_sort(spans), (x, i) -> coalesce(get(array_sort(spans), i + 1).s != x.s, true)),
+  x -> struct(x.s, x.len))
+"""
 
-    ``rows`` holds ``id, pos, elem`` (``pos`` null for an id without elements). Each
-    element becomes ``mapping[elem]`` (or ``[elem] + mapping[elem]`` when
-    ``prefix_with_key``), or stays ``[elem]`` when it has no mapping. The result has
-    one row per id with the concatenation in ``pos`` order. The mapping is unique per
-    key, so the join never multiplies rows.
-    """
-    m = mapping.select(F.col(key_col).alias("_k"), F.col(values_col).alias("_v"))
-    joined = rows.join(m, rows[elem_col] == m["_k"], "left")
-    single = F.array(F.col(elem_col))
-    if prefix_with_key:
-        vals = F.when(F.col("_v").isNull(), single).otherwise(F.concat(single, F.col("_v")))
-    else:
-        vals = F.coalesce(F.col("_v"), single)
-    part = F.when(F.col(pos_col).isNotNull(), F.struct(F.col(pos_col).alias("p"), vals.alias("v")))
-    grouped = joined.groupBy(id_col).agg(F.array_sort(F.collect_list(part)).alias("_parts"))
-    return grouped.select(
-        id_col,
-        F.coalesce(F.flatten(F.transform("_parts", lambda x: x["v"])), F.array().cast("array<string>")).alias(out_col),
-    )
+SEGMENT_MODES = ("best_path", "longest_match")
 
 
-SEGMENT_MODES = ("best_path", "longest_match")
+def _join_parts(rows: DataFrame, id_col: str, order: list[str], out_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per id: the ``tokens`` arrays of its rows in ``order``; a row with null ``pos`` adds none."""
+    part = F.when(F.col("pos").isNotNull(), F.struct(*order, "tokens"))
+    grouped = rows.groupBy(id_col).agg(*[F.first(c).alias(c) for c in keep], F.array_sort(F.collect_list(part)).alias("_parts"))
+    return grouped.select(id_col, *keep, F.flatten(F.col("_parts.tokens")).alias(out_col))
 
 
 def segment(
@@ -315,39 +218,52 @@ def segment(
     content_col: str = "content",
     out_col: str = "tokens",
     stats: DictionaryStats | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``id, tokens`` for every article: Han runs segmented, numbers and words kept whole.
+    """``id, keep..., tokens`` for every article: Han runs segmented, numbers and words kept whole.
 
-    ``id_col`` must be unique; an article yields exactly one row.
+    ``id_col`` must be unique; an article yields exactly one row. ``keep`` names small columns
+    that come along. Articles are dealt by their id once, and every later step works inside
+    that partitioning, so no text is ever a shuffle key.
+
+    A run is first cut into stretches wherever no dictionary word crosses. Both modes split a run
+    into the splits of its stretches (costs and token counts add up, and a greedy walk stops at
+    every such cut), so the fold over a stretch stays short however long the run is.
     """
     if mode not in SEGMENT_MODES:
         raise ValueError(f"unknown segmentation mode {mode!r}; expected one of {SEGMENT_MODES}")
     stats = stats or dictionary_stats(dictionary)
-    piece_rows = pieces(articles, id_col, content_col)
-    runs = distinct_runs(piece_rows)
+    rows = articles.select(id_col, *keep, content_col).repartition(F.col(id_col))
+    found = T.regex_tokens(F.col(content_col), T.PIECE_PATTERN)
+    rows = rows.select(id_col, *keep, F.posexplode_outer(found).alias("pos", "piece"))
+    piece = F.col("piece")
+    # A number or a word is a token as it stands: one unit, like a single character.
+    unit = F.array(F.struct(F.lit(0).alias("s"), F.lit(1).alias("len"), piece.alias("sub")))
+    spans = F.when(piece.rlike(T.HAN_RUN_PATTERN), _spans(piece, 1, F.lit(stats.max_word_length))).otherwise(unit)
+    spans = rows.select(id_col, *keep, "pos", F.explode(spans).alias("x")).select(id_col, *keep, "pos", "x.*")
+    words = _for_lookup(word_costs(dictionary, stats), stats)
+    spans = spans.join(words, spans["sub"] == words["word"], "left").where(F.col("cost").isNotNull() | (F.col("len") == 1))
+    spans = spans.withColumn("cost", F.coalesce("cost", F.lit(stats.unknown_cost)))
+
+    run = Window.partitionBy(id_col, "pos").orderBy("s")
+    reach = F.max(F.col("s") + F.col("len")).over(run.rangeBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("_cut", F.when(reach > F.col("s"), 0).otherwise(1))
+    spans = spans.withColumn("part", F.sum("_cut").over(run.rangeBetween(Window.unboundedPreceding, 0)))
+    unit_text = F.when(F.col("len") == 1, F.struct("s", "sub"))
+    stretches = spans.groupBy(id_col, "pos", "part").agg(
+        *[F.first(c).alias(c) for c in keep],
+        F.array_join(F.array_sort(F.collect_list(unit_text))["sub"], "").alias("stretch"),
+        F.collect_list(F.struct("s", "len", "cost")).alias("spans"),
+    )
     if mode == "best_path":
-        segmented = segment_runs_best_path(runs, dictionary, stats)
+        chosen, pick = F.expr(_BEST_PATH_SQL), "ch[length(stretch) - p]"
     else:
-        segmented = segment_runs_longest_match(runs, dictionary, stats)
-    return expand_elements(piece_rows, id_col, "pos", "piece", segmented, "run", "tokens", out_col)
-
-
-def index_expansions(tokens: DataFrame, dictionary: DataFrame, stats: DictionaryStats, tokens_col: str = "tokens") -> DataFrame:
-    """``token, subwords``: dictionary words of 2+ characters strictly inside each distinct token.
-
-    Sub-words are listed once per occurrence, ordered by start position, then length.
-    """
-    distinct_tokens = (
-        tokens.select(F.explode(tokens_col).alias("run")).where(F.length("run") >= 3).distinct()
-    )
-    spans = _spans(distinct_tokens, stats.max_word_length, min_len=2).where(
-        F.col("len") < F.length("run")
-    )
-    words = bounded_broadcast(dictionary.select(F.col("word")))
-    hits = spans.join(words, spans["sub"] == words["word"], "inner")
-    return hits.groupBy("run").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("s", "len", "sub"))), lambda x: x["sub"]).alias("subwords")
-    ).withColumnRenamed("run", "token")
+        chosen, pick = F.map_from_entries(F.expr(_LONGEST_SQL)), "ch[p + base]"
+    several = F.size("spans") > 1
+    stretches = stretches.withColumn("base", F.array_min("spans")["s"]).withColumn("ch", F.when(several, chosen))
+    walked = F.expr(_WALK_SQL.format(text="stretch", pick=pick))
+    stretches = stretches.withColumn("tokens", F.when(several, walked).otherwise(F.array("stretch")))
+    return _join_parts(stretches, id_col, ["pos", "part"], out_col, keep)
 
 
 def segment_index(
@@ -357,18 +273,27 @@ def segment_index(
     tokens_col: str = "tokens",
     stats: DictionaryStats | None = None,
 ) -> DataFrame:
-    """Index-mode tokens: each token followed by the shorter dictionary words inside it."""
+    """Index-mode tokens: each token followed by the dictionary words of 2+ characters strictly inside it.
+
+    Sub-words are listed once per occurrence, ordered by start position, then length.
+    """
     stats = stats or dictionary_stats(dictionary)
-    expansions = index_expansions(tokens, dictionary, stats, tokens_col)
-    exploded = tokens.select(id_col, F.posexplode_outer(tokens_col).alias("pos", "tok"))
-    return expand_elements(
-        exploded, id_col, "pos", "tok", expansions, "token", "subwords", tokens_col, prefix_with_key=True
+    rows = tokens.select(id_col, tokens_col).repartition(F.col(id_col))
+    rows = rows.select(id_col, F.posexplode_outer(tokens_col).alias("pos", "token"))
+    inner = _spans(F.col("token"), 2, F.least(F.lit(stats.max_word_length), F.length("token") - 1))
+    spans = rows.select("*", F.explode_outer(F.when(F.length("token") > 2, inner)).alias("x"))
+    words = _for_lookup(dictionary.select("word"), stats)
+    found = spans.join(words, F.col("x.sub") == F.col("word"), "left")
+    grouped = found.groupBy(id_col, "pos").agg(
+        F.first("token").alias("token"), F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.col("x")))).alias("x")
     )
+    grouped = grouped.withColumn("tokens", F.concat(F.array("token"), F.col("x.sub")))
+    return _join_parts(grouped, id_col, ["pos"], tokens_col)
 
 
 def pos_tag(tokens: DataFrame, dictionary: DataFrame, id_col: str = "line_id", tokens_col: str = "tokens") -> DataFrame:
     """One row per token occurrence: ``id, pos, word, tag`` ('x' when not in the dictionary)."""
-    tags = bounded_broadcast(dictionary.select(F.col("word").alias("_w"), F.col("tag").alias("_t")))
+    tags = dictionary.select(F.col("word").alias("_w"), F.col("tag").alias("_t"))
     exploded = tokens.select(id_col, F.posexplode(tokens_col).alias("pos", "word"))
     joined = exploded.join(tags, exploded["word"] == tags["_w"], "left")
     return joined.select(
@@ -377,13 +302,16 @@ def pos_tag(tokens: DataFrame, dictionary: DataFrame, id_col: str = "line_id", t
 
 
 def append_pos(
-    tokens: DataFrame, dictionary: DataFrame, id_col: str = "line_id", tokens_col: str = "tokens", sep: str = "/"
+    tokens: DataFrame,
+    dictionary: DataFrame,
+    id_col: str = "line_id",
+    tokens_col: str = "tokens",
+    sep: str = "/",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``id, tokens`` with each token written as ``word/tag``, in position order."""
-    tags = bounded_broadcast(dictionary.select(F.col("word").alias("_w"), F.col("tag").alias("_t")))
-    exploded = tokens.select(id_col, F.posexplode_outer(tokens_col).alias("pos", "word"))
+    """``id, keep..., tokens`` with each token written as ``word/tag``, in position order."""
+    tags = dictionary.select(F.col("word").alias("_w"), F.col("tag").alias("_t"))
+    exploded = tokens.select(id_col, *keep, F.posexplode_outer(tokens_col).alias("pos", "word"))
     joined = exploded.join(tags, exploded["word"] == tags["_w"], "left")
-    tagged = F.concat_ws(sep, F.col("word"), F.coalesce(F.col("_t"), F.lit(UNKNOWN_TAG)))
-    part = F.when(F.col("pos").isNotNull(), F.struct(F.col("pos").alias("p"), tagged.alias("t")))
-    grouped = joined.groupBy(id_col).agg(F.array_sort(F.collect_list(part)).alias("_parts"))
-    return grouped.select(id_col, F.transform("_parts", lambda x: x["t"]).alias(tokens_col))
+    tagged = F.array(F.concat_ws(sep, F.col("word"), F.coalesce(F.col("_t"), F.lit(UNKNOWN_TAG))))
+    return _join_parts(joined.withColumn("tokens", tagged), id_col, ["pos"], tokens_col, keep)

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from lexiclass.functions import text as T
 
-# Largest stop list the remover holds in every task (it is a hash set inside the stage).
-STOPWORD_LIMIT = 1_000_000
-
 
 def tokenize(articles: DataFrame, content_col: str = "content", out_col: str = "tokens", pattern: str = T.TOKEN_PATTERN) -> DataFrame:
     """Add the ordered array of number and letter-run tokens of ``content_col``."""
@@ -67,12 +64,8 @@ def stopword_entries(stopwords: DataFrame, word_col: str = "word") -> DataFrame:
 
 
 def collect_stopwords(stopwords: DataFrame, word_col: str = "word") -> list[str]:
-    """The stop list as a Python list, for the remover stage (size-checked)."""
-    entries = stopword_entries(stopwords, word_col)
-    rows = entries.limit(STOPWORD_LIMIT + 1).collect()
-    if len(rows) > STOPWORD_LIMIT:
-        raise ValueError(f"stop list has more than {STOPWORD_LIMIT} entries")
-    return sorted(r["word"] for r in rows)
+    """The stop list as a Python list, for the remover stage, which holds it whole."""
+    return sorted(r["word"] for r in stopword_entries(stopwords, word_col).collect())
 
 
 def stopword_remover(words: list[str] | None, input_col: str = "tokens", output_col: str = "removed") -> StopWordsRemover:

@@ -49,21 +49,9 @@ def test_articles(spark: SparkSession, folder: str) -> DataFrame:
     return articles(spark, folder).where(F.col("shard").startswith("test/"))
 
 
-_DICTIONARIES: dict[tuple, DataFrame] = {}
-
-
 def dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """The core lexicon merged with the custom dictionaries.
-
-    The merged dictionary is small and read by every segmentation job, so it is
-    computed once per session and folder and kept in memory (and recomputed from the
-    tables if an executor holding it is lost).
-    """
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _DICTIONARIES:
-        merged = LX.merge_lexicon(TB.read_table(spark, folder, TB.LEXICON), TB.read_table(spark, folder, TB.CUSTOM_WORDS))
-        _DICTIONARIES[key] = merged.persist()
-    return _DICTIONARIES[key]
+    """The core lexicon merged with the custom dictionaries."""
+    return LX.merge_lexicon(TB.read_table(spark, folder, TB.LEXICON), TB.read_table(spark, folder, TB.CUSTOM_WORDS))
 
 
 def stopword_list(spark: SparkSession, folder: str) -> list[str]:
@@ -110,24 +98,21 @@ def ingest_news_lines(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def write_ingest(lines: DataFrame, articles_path: str, quarantine_path: str) -> DataFrame:
-    """Publish ok lines as a new version of ``articles_path`` and the rest of ``quarantine_path``."""
-    from pyspark import StorageLevel
+    """Publish ok lines as a new version of ``articles_path`` and the rest of ``quarantine_path``.
 
+    Judging a line is a narrow projection, so the lines are scanned once for each table.
+    """
     spark = lines.sparkSession
-    judged = IN.line_status(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok_version = versioned.new_version(articles_path)
-        judged.where(F.col("status") == IN.OK).select(
-            "line_id", "label", "title", "time", "content", "shard", "feed"
-        ).write.parquet(ok_version)
-        rest_version = versioned.new_version(quarantine_path)
-        judged.where(F.col("status") != IN.OK).select(
-            "line_id", "status", "shard", "feed", "fetched_at", "value"
-        ).write.parquet(rest_version)
-        versioned.commit(spark, ok_version)
-        versioned.commit(spark, rest_version)
-    finally:
-        judged.unpersist()
+    judged = IN.line_status(lines)
+    ok_version, rest_version = versioned.new_version(articles_path), versioned.new_version(quarantine_path)
+    judged.where(F.col("status") == IN.OK).select(
+        "line_id", "label", "title", "time", "content", "shard", "feed"
+    ).write.parquet(ok_version)
+    judged.where(F.col("status") != IN.OK).select(
+        "line_id", "status", "shard", "feed", "fetched_at", "value"
+    ).write.parquet(rest_version)
+    versioned.commit(spark, ok_version)
+    versioned.commit(spark, rest_version)
     ok = spark.read.parquet(versioned.latest(spark, articles_path)).select("line_id", F.lit(IN.OK).alias("status"), "label")
     rest = spark.read.parquet(versioned.latest(spark, quarantine_path)).select(
         "line_id", "status", F.lit(None).cast("string").alias("label")
@@ -247,16 +232,14 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: articles, token occurrences and the share the dictionary does not know."""
     d = dictionary(spark, folder)
     arts = articles(spark, folder)
-    tagged = LX.pos_tag(LX.segment(arts, d, "best_path"), d)
-    per_line = tagged.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.sum(F.when(F.col("tag") == LX.UNKNOWN_TAG, 1).otherwise(0)).alias("unknown_tokens"),
+    toks = LX.segment(arts, d, "best_path", keep=("feed",)).select("line_id", "feed", F.explode_outer("tokens").alias("token"))
+    known = d.select(F.col("word").alias("token"), F.col("tag").alias("_tag"))
+    unknown = F.col("token").isNotNull() & (F.coalesce("_tag", F.lit(LX.UNKNOWN_TAG)) == LX.UNKNOWN_TAG)
+    per_line = toks.join(known, "token", "left").groupBy("line_id").agg(
+        F.first("feed").alias("feed"), F.count("token").alias("tokens"), F.sum(unknown.cast("long")).alias("unknown_tokens")
     )
-    joined = arts.select("line_id", "feed").join(per_line, "line_id", "left")
-    per_feed = joined.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("articles"),
-        F.coalesce(F.sum("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce(F.sum("unknown_tokens"), F.lit(0)).cast("bigint").alias("unknown_tokens"),
+    per_feed = per_line.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("articles"), F.sum("tokens").alias("tokens"), F.sum("unknown_tokens").alias("unknown_tokens")
     )
     share = F.when(F.col("tokens") > 0, F.col("unknown_tokens") / F.col("tokens"))
     return per_feed.withColumn("unknown_share", share)
@@ -311,16 +294,15 @@ def top_words_per_label(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 
 
 # -- sketches ----------------------------------------------------------------------
-def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent terms of the segmented corpus.
+def approx_top_words(spark: SparkSession, folder: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent terms of the segmented corpus, by a sketch of at most ``tracked`` terms per task.
 
-    The counts come from a partial/final hash aggregate (memory per task is bounded by
-    the distinct terms it sees and spills beyond that) followed by a top-k that keeps
-    at most ``k`` rows per task, so the counts are exact, well inside the allowed error.
+    Memory doesn't grow with the number of distinct terms; a count is off by at most about the
+    number of tokens over ``tracked``.
     """
-    docs = segment_corpus_job(spark, folder)
-    counts = docs.select(F.explode("removed").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("approx_count"))
-    return counts.orderBy(F.col("approx_count").desc(), F.col("term").asc()).limit(k)
+    terms = segment_corpus_job(spark, folder).select(F.explode("removed").alias("term"))
+    top = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("term"), F.col("count").alias("approx_count"))
 
 
 def approx_distinct_terms(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -332,9 +314,8 @@ def approx_distinct_terms(spark: SparkSession, folder: str, rsd: float = 0.01) -
 
 def approx_token_count_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of article length in tokens per label."""
-    arts = clean_corpus(spark, folder)
-    toks = LX.segment(arts, dictionary(spark, folder), "best_path")
-    sized = arts.select("line_id", "label").join(toks, "line_id").select("label", F.size("tokens").alias("n"))
+    toks = LX.segment(clean_corpus(spark, folder), dictionary(spark, folder), "best_path", keep=("label",))
+    sized = toks.select("label", F.size("tokens").alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     per_label = sized.groupBy("label").agg(F.count(F.lit(1)).alias("articles"), q.alias("_q"))
     return per_label.select(

@@ -1,10 +1,10 @@
 """Fitting, storing, applying and comparing classifiers over a folder of crawl tables.
 
-The segmented corpus is the expensive part of every run, so each job segments all
-articles of both directories once, cuts the lineage with ``checkpoint()`` (written to
-the cluster's shared checkpoint folder, so it survives executor loss) and splits the
-result by directory. Dictionaries and model weights are the only things that reach
-the driver, and they are bounded by the vocabulary size.
+Training jobs read the lines, fit and store on every call. Scoring jobs only load: they never
+train, and they fail when nothing is stored. Both take the path of the stored pipeline; by
+default it lies in the cluster's shared folder, named after the table folder, so a later
+session finds it. The segmented corpus is written once per run, split by directory, because
+a fit reads it several times.
 """
 
 from __future__ import annotations
@@ -36,13 +36,9 @@ BINARY_TASKS = {
 SVM_VOCAB_SIZE = 15000
 
 
-def _key(folder: str) -> str:
-    return CP.folder_key(folder)
-
-
 def pipeline_dir(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the pipeline ``name`` fitted on ``folder`` is stored in the shared folder."""
-    return job_dir(spark, f"pipelines/{_key(folder)}/{name}")
+    """Where the pipeline ``name`` fitted on ``folder`` is stored unless the caller says otherwise."""
+    return job_dir(spark, f"pipelines/{CP.folder_key(folder)}/{name}")
 
 
 # -- corpus ------------------------------------------------------------------------
@@ -50,7 +46,7 @@ def pipeline_dir(spark: SparkSession, folder: str, name: str) -> str:
 class Corpus:
     """Segmented articles of both directories, with the inputs they came from."""
 
-    docs: DataFrame  # line_id, label, side, tokens, removed (checkpointed)
+    docs: DataFrame  # line_id, label, side, tokens, removed
     dictionary: DataFrame
     stopwords: list[str]
     settings: TextSettings
@@ -61,25 +57,21 @@ class Corpus:
 
 
 def build_corpus(
-    spark: SparkSession,
-    folder: str,
-    settings: TextSettings = TextSettings(),
-    labelled: DataFrame | None = None,
-    checkpoint: bool = True,
+    spark: SparkSession, folder: str, settings: TextSettings = TextSettings(), labelled: DataFrame | None = None
 ) -> Corpus:
-    """Segment ``labelled`` articles (default: the clean corpus) once and cut the lineage.
+    """Segment ``labelled`` articles (default: the clean corpus) and store the result for later reads.
 
-    ``labelled`` needs ``line_id, label, shard, content``.
+    ``labelled`` needs ``line_id, label, shard, content``. The stored table is partitioned by side,
+    so a fit reads the columns and the side it needs.
     """
-    arts = labelled if labelled is not None else CP.articles(spark, folder)
-    arts = IN.with_side(arts)
+    arts = IN.with_side(labelled if labelled is not None else CP.articles(spark, folder))
     d = CP.dictionary(spark, folder)
     stats = dictionary_stats(d)
     words = CP.stopword_list(spark, folder)
-    docs = segment_corpus(arts, d, words, settings, keep=("label", "side"), stats=stats)
-    if checkpoint:
-        docs = checkpointed(docs)
-    return Corpus(docs, d, words, settings, stats)
+    at = job_dir(spark, "segmented", unique=True)
+    segment_corpus(arts, d, words, settings, keep=("label", "side"), stats=stats).write.partitionBy("side").parquet(at)
+    schema = "line_id long, label string, tokens array<string>, removed array<string>, side string"
+    return Corpus(spark.read.schema(schema).parquet(at), d, words, settings, stats)
 
 
 @dataclass
@@ -101,16 +93,17 @@ def fit_preprocessing(
     folder: str,
     settings: TextSettings = TextSettings(),
     corpus: Corpus | None = None,
-    train_articles: DataFrame | None = None,
+    articles: DataFrame | None = None,
 ) -> Fitted:
     """Label dictionary from all training articles, vocabulary from the segmented ones.
 
-    Labels are counted before short articles are dropped; the vocabulary is the top
-    ``settings.vocab_size`` terms of the training side, pruned.
+    ``articles`` (``line_id, label, shard, content``) replaces the cleaned news lines. Labels are
+    counted before short articles are dropped; the vocabulary is the top ``settings.vocab_size``
+    terms of the training side, pruned.
     """
-    corpus = corpus or build_corpus(spark, folder, settings)
-    train_arts = train_articles if train_articles is not None else CP.training_articles(spark, folder)
-    mapping = FT.label_index_fit(train_arts)
+    arts = articles if articles is not None else CP.articles(spark, folder)
+    corpus = corpus or build_corpus(spark, folder, settings, arts)
+    mapping = FT.label_index_fit(arts.where(F.col("shard").startswith("train/")))
     labels = FT.labels_in_order(mapping)
     vocab = FT.vocabulary_prune(FT.vocabulary_top_k(corpus.side("train"), settings.vocab_size))
     terms = FT.vocabulary_terms(vocab, settings.vocab_size)
@@ -118,39 +111,22 @@ def fit_preprocessing(
     return Fitted(pipeline, corpus, mapping, vocab)
 
 
-# -- shared fits per session ---------------------------------------------------------
-_FITTED: dict[tuple, Fitted] = {}
+CLASSIFIERS = {"lr": CL.fit_lr, "dt": CL.fit_dt}
 
 
-def shared_fit(spark: SparkSession, folder: str, kind: str | None = None) -> Fitted:
-    """The preprocessing fit (and, for ``kind`` 'lr' / 'dt', the classifier) of ``folder``.
-
-    Computed once per session and folder and stored under :func:`pipeline_dir`, so that
-    jobs reading a stored pipeline find one.
-    """
-    app = spark.sparkContext.applicationId
-    base_key = (app, folder, None)
-    if base_key not in _FITTED:
-        fitted = fit_preprocessing(spark, folder)
-        fitted.pipeline.save(spark, pipeline_dir(spark, folder, "preprocess"))
-        _FITTED[base_key] = fitted
-    if kind is None:
-        return _FITTED[base_key]
-    key = (app, folder, kind)
-    if key not in _FITTED:
-        base = _FITTED[base_key]
-        train = base.features("train").select("features", "label_index")
-        model = CL.fit_lr(train) if kind == "lr" else CL.fit_dt(train)
-        trained = replace(base, pipeline=base.pipeline.with_classifier(model, kind))
-        trained.pipeline.save(spark, pipeline_dir(spark, folder, kind))
-        _FITTED[key] = trained
-    return _FITTED[key]
-
-
-def stored_pipeline_path(spark: SparkSession, folder: str, kind: str) -> str:
-    """Path of the stored pipeline ``kind`` ('preprocess', 'lr' or 'dt') for ``folder``."""
-    shared_fit(spark, folder, None if kind == "preprocess" else kind)
-    return pipeline_dir(spark, folder, kind)
+def fit_classifier(
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    settings: TextSettings = TextSettings(),
+    model_settings: CL.LRSettings | CL.DTSettings | None = None,
+    articles: DataFrame | None = None,
+) -> Fitted:
+    """Fit preprocessing and a classifier (``kind`` 'lr' or 'dt') on the training side."""
+    fitted = fit_preprocessing(spark, folder, settings, articles=articles)
+    train = fitted.features("train").select("features", "label_index")
+    model = CLASSIFIERS[kind](train, *([model_settings] if model_settings else []))
+    return replace(fitted, pipeline=fitted.pipeline.with_classifier(model, kind))
 
 
 # -- preprocessing jobs ----------------------------------------------------------------
@@ -170,44 +146,45 @@ def decode_labels(predictions: DataFrame, labels: list[str], prediction_col: str
 
 
 def vocabulary_top_k(spark: SparkSession, folder: str, k: int = FT.DEFAULT_VOCAB_SIZE) -> DataFrame:
-    docs = shared_fit(spark, folder).corpus.side("train")
+    arts = CP.training_articles(spark, folder)
+    docs = segment_corpus(arts, CP.dictionary(spark, folder), CP.stopword_list(spark, folder), keep=())
     return FT.vocabulary_top_k(docs, k)
 
 
 def vocabulary_prune(spark: SparkSession, folder: str) -> DataFrame:
-    return shared_fit(spark, folder).vocabulary
+    return FT.vocabulary_prune(vocabulary_top_k(spark, folder))
 
 
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = shared_fit(spark, folder)
+    fitted = fit_preprocessing(spark, folder)
     vec = fitted.pipeline.vectorizer().transform(fitted.corpus.docs)
     return FT.sparse_rows(vec, ["line_id"])
 
 
-def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
+def preprocess_fit(
+    spark: SparkSession, folder: str, path: str | None = None, settings: TextSettings = TextSettings()
+) -> DataFrame:
     """Fit label dictionary and vocabulary on training lines, store them, return training rows."""
-    fitted = shared_fit(spark, folder)
-    fitted.pipeline.save(spark, pipeline_dir(spark, folder, "preprocess_fit"))
+    fitted = fit_preprocessing(spark, folder, settings)
+    fitted.pipeline.save(spark, path or pipeline_dir(spark, folder, "preprocess"))
     return FT.sparse_rows(fitted.features("train"), ["line_id", "label_index"])
 
 
-def featurise_stored(spark: SparkSession, folder: str, path: str, side: str = "test") -> DataFrame:
-    """Featurise one directory's articles with the pipeline stored at ``path``."""
-    pipeline = StoredPipeline.load(spark, path)
-    arts = CP.articles(spark, folder).where(F.col("shard").startswith(f"{side}/"))
-    return pipeline.featurise(arts)
+def featurise_side(spark: SparkSession, folder: str, pipeline: StoredPipeline, side: str = "test") -> DataFrame:
+    """Featurise one directory's articles with a stored pipeline."""
+    return pipeline.featurise(CP.articles(spark, folder).where(F.col("shard").startswith(f"{side}/")))
 
 
-def preprocess_apply(spark: SparkSession, folder: str) -> DataFrame:
-    path = stored_pipeline_path(spark, folder, "preprocess")
-    return FT.sparse_rows(featurise_stored(spark, folder, path), ["line_id", "label_index"])
+def preprocess_apply(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Featurise test lines with the dictionaries stored by :func:`preprocess_fit`."""
+    pipeline = StoredPipeline.load(spark, path or pipeline_dir(spark, folder, "preprocess"))
+    return FT.sparse_rows(featurise_side(spark, folder, pipeline), ["line_id", "label_index"])
 
 
-def feature_model_save(spark: SparkSession, folder: str) -> DataFrame:
+def feature_model_save(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Store the label dictionary and vocabulary; return what the folder now holds."""
-    fitted = shared_fit(spark, folder)
-    path = pipeline_dir(spark, folder, "feature_model")
-    fitted.pipeline.save(spark, path)
+    path = path or pipeline_dir(spark, folder, "feature_model")
+    fit_preprocessing(spark, folder).pipeline.save(spark, path)
     return stored_items(spark, path)
 
 
@@ -218,19 +195,16 @@ def stored_items(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "kind string, item_index int, item string")
 
 
-def feature_model_load(spark: SparkSession, folder: str) -> DataFrame:
-    path = pipeline_dir(spark, folder, "feature_model")
-    if (spark.sparkContext.applicationId, folder, "feature_model") not in _FITTED:
-        shared = shared_fit(spark, folder)
-        shared.pipeline.save(spark, path)
-        _FITTED[(spark.sparkContext.applicationId, folder, "feature_model")] = shared
-    return FT.sparse_rows(featurise_stored(spark, folder, path), ["line_id"])
+def feature_model_load(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Featurise test lines with the dictionaries stored by :func:`feature_model_save`."""
+    pipeline = StoredPipeline.load(spark, path or pipeline_dir(spark, folder, "feature_model"))
+    return FT.sparse_rows(featurise_side(spark, folder, pipeline), ["line_id"])
 
 
 # -- classifiers ----------------------------------------------------------------------
-def lr_train(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = shared_fit(spark, folder, "lr")
-    p = fitted.pipeline
+def lr_train(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    p = fit_classifier(spark, folder, "lr").pipeline
+    p.save(spark, path or pipeline_dir(spark, folder, "lr"))
     return CL.lr_coefficients(spark, p.classifier, p.labels, p.terms)
 
 
@@ -242,19 +216,19 @@ def _predictions(pipeline: StoredPipeline, feats: DataFrame) -> DataFrame:
 
 
 def lr_predict(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = shared_fit(spark, folder, "lr")
+    fitted = fit_classifier(spark, folder, "lr")
     return _predictions(fitted.pipeline, fitted.features("test"))
 
 
 def dt_predict(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = shared_fit(spark, folder, "dt")
+    fitted = fit_classifier(spark, folder, "dt")
     return _predictions(fitted.pipeline, fitted.features("test"))
 
 
-def dt_train(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = shared_fit(spark, folder, "dt")
-    path = versioned.latest(spark, pipeline_dir(spark, folder, "dt"))
-    return tree_nodes(spark, f"{path}/stages", fitted.pipeline.labels, fitted.pipeline.terms)
+def dt_train(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    p = fit_classifier(spark, folder, "dt").pipeline
+    version = p.save(spark, path or pipeline_dir(spark, folder, "dt"))
+    return tree_nodes(spark, f"{version}/stages", p.labels, p.terms)
 
 
 def tree_nodes(spark: SparkSession, stages_path: str, labels: list[str], terms: list[str]) -> DataFrame:
@@ -312,8 +286,8 @@ def _stage_data_path(spark: SparkSession, stages_path: str, idx: int) -> str:
 
 def _roundtrip(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Score test articles before and after storing and reloading the model."""
-    fitted = shared_fit(spark, folder, kind)
-    path = pipeline_dir(spark, folder, f"{kind}_roundtrip")
+    fitted = fit_classifier(spark, folder, kind)
+    path = job_dir(spark, f"{kind}_roundtrip", unique=True)
     fitted.pipeline.save(spark, path)
     reloaded = StoredPipeline.load(spark, path)
     feats = fitted.features("test")
@@ -337,13 +311,15 @@ def dt_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return _roundtrip(spark, folder, "dt")
 
 
-def prediction_preview(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The ``n`` test predictions with the smallest line_id, next to the article text."""
-    preds = lr_predict(spark, folder)
+def preview(spark: SparkSession, folder: str, predictions: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``n`` predictions with the smallest line_id, next to the article text."""
     content = CP.clean_corpus(spark, folder).select("line_id", "content")
-    return preds.orderBy("line_id").limit(n).join(content, "line_id").select(
-        "line_id", "label", "predicted_label", "content"
-    ).orderBy("line_id")
+    first = predictions.select("line_id", "label", "predicted_label").orderBy("line_id").limit(n)
+    return first.join(content, "line_id").select("line_id", "label", "predicted_label", "content").orderBy("line_id")
+
+
+def prediction_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return preview(spark, folder, lr_predict(spark, folder))
 
 
 def _train_summary(fitted: Fitted) -> DataFrame:
@@ -362,21 +338,39 @@ def _train_summary(fitted: Fitted) -> DataFrame:
     )
 
 
-def train_lr_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return _train_summary(shared_fit(spark, folder, "lr"))
+def train_classifier(
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    path: str | None = None,
+    settings: TextSettings = TextSettings(),
+    model_settings: CL.LRSettings | CL.DTSettings | None = None,
+    articles: DataFrame | None = None,
+) -> DataFrame:
+    """Fit on the training lines as they are now and store one reusable pipeline at ``path``.
+
+    Returns ``classes, features, train_rows, train_accuracy``. ``articles`` replaces the cleaned
+    news lines by any labelled texts (``line_id, label, shard, content``).
+    """
+    fitted = fit_classifier(spark, folder, kind, settings, model_settings, articles)
+    fitted.pipeline.save(spark, path or pipeline_dir(spark, folder, kind))
+    return _train_summary(fitted)
+
+
+def train_lr_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return train_classifier(spark, folder, "lr", path)
 
 
-def train_dt_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return _train_summary(shared_fit(spark, folder, "dt"))
+def train_dt_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return train_classifier(spark, folder, "dt", path)
 
 
-def predict_and_evaluate(spark: SparkSession, folder: str, path: str, preview: bool = True) -> DataFrame:
-    """Load a stored pipeline, score test lines and report weighted metrics."""
+def predict_and_evaluate(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Load a stored pipeline, score test lines, show a preview and report weighted metrics."""
     pipeline = StoredPipeline.load(spark, path)
-    feats = checkpointed(featurise_stored(spark, folder, path))
-    scored = pipeline.score(feats)
-    if preview:
-        scored.orderBy("line_id").select("line_id", "label", "predicted_label").show(PREVIEW_ROWS, truncate=False)
+    scored = pipeline.score(featurise_side(spark, folder, pipeline))
+    scored = checkpointed(scored.select("line_id", "label", "predicted_label"))
+    preview(spark, folder, scored).show(PREVIEW_ROWS, truncate=80)
     return _evaluate(scored)
 
 
@@ -388,58 +382,71 @@ def _evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
-def lr_predict_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    return predict_and_evaluate(spark, folder, stored_pipeline_path(spark, folder, "lr"))
+def lr_predict_and_evaluate(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return predict_and_evaluate(spark, folder, path or pipeline_dir(spark, folder, "lr"))
 
 
-def dt_predict_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    return predict_and_evaluate(spark, folder, stored_pipeline_path(spark, folder, "dt"))
+def dt_predict_and_evaluate(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return predict_and_evaluate(spark, folder, path or pipeline_dir(spark, folder, "dt"))
 
 
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the same featurised test lines with the stored LR and DT pipelines."""
-    lr_path = stored_pipeline_path(spark, folder, "lr")
-    dt_path = stored_pipeline_path(spark, folder, "dt")
-    lr = StoredPipeline.load(spark, lr_path)
-    dt = StoredPipeline.load(spark, dt_path)
-    feats = checkpointed(featurise_stored(spark, folder, lr_path))
-    if dt.terms != lr.terms or dt.labels != lr.labels:
-        feats_dt = featurise_stored(spark, folder, dt_path)
-    else:
-        feats_dt = feats
-    out = None
-    for name, p, f in (("lr", lr, feats), ("dt", dt, feats_dt)):
-        row = _evaluate(p.score(f)).select(F.lit(name).alias("model"), "*")
-        out = row if out is None else out.unionByName(row)
-    return out
+def compare_models(
+    spark: SparkSession, folder: str, lr_path: str | None = None, dt_path: str | None = None
+) -> DataFrame:
+    """Score the same test lines with the stored LR and DT pipelines.
+
+    Lines are featurised once when both pipelines hold the same dictionaries.
+    """
+    lr = StoredPipeline.load(spark, lr_path or pipeline_dir(spark, folder, "lr"))
+    dt = StoredPipeline.load(spark, dt_path or pipeline_dir(spark, folder, "dt"))
+    feats = checkpointed(featurise_side(spark, folder, lr).select("line_id", "label", "features"))
+    same = (dt.terms, dt.labels, dt.settings) == (lr.terms, lr.labels, lr.settings)
+    feats_dt = feats if same else featurise_side(spark, folder, dt)
+    rows = [_evaluate(p.score(f)).select(F.lit(n).alias("model"), "*") for n, p, f in (("lr", lr, feats), ("dt", dt, feats_dt))]
+    return rows[0].unionByName(rows[1])
+
 
+def confusion_by_feed(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Per feed and label, how many test articles the stored LR pipeline gets wrong.
 
-def score_articles(pipeline: StoredPipeline, lines: DataFrame) -> DataFrame:
+    A feed with a high share has category paths that mislead the keyword rules.
+    """
+    pipeline = StoredPipeline.load(spark, path or pipeline_dir(spark, folder, "lr"))
+    tests = CP.articles(spark, folder).where(F.col("shard").startswith("test/"))
+    scored = pipeline.score(pipeline.featurise(tests, keep=("label", "feed")))
+    wrong = F.sum((F.col("label") != F.col("predicted_label")).cast("long"))
+    counts = scored.groupBy("feed", "label").agg(F.count("*").alias("test_articles"), wrong.alias("misclassified"))
+    return counts.withColumn("misclassified_share", F.col("misclassified") / F.col("test_articles"))
+
+
+def score_articles(pipeline: StoredPipeline, lines: DataFrame, stats: DictionaryStats | None = None) -> DataFrame:
     """Predictions for every line with a category leaf, labelled or not."""
     parsed = IN.leaf_category(IN.parse_records(lines)).select("line_id", "content")
-    feats = pipeline.featurise(parsed, keep=())
+    feats = pipeline.featurise(parsed, keep=(), stats=stats)
     scored = pipeline.score(feats)
     return scored.select("line_id", "predicted_label", F.col("probability_of_prediction").alias("probability"))
 
 
-def score_unlabelled_articles(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def score_unlabelled_articles(
+    spark: SparkSession, folder: str, out_path: str | None = None, path: str | None = None
+) -> DataFrame:
     """Score every parseable line with the stored LR pipeline and publish the predictions.
 
     Each run writes a new committed version of the predictions table; readers take the
     newest, so a rerun replaces the earlier predictions without deleting them.
     """
-    pipeline = StoredPipeline.load(spark, stored_pipeline_path(spark, folder, "lr"))
-    out = out_path or job_dir(spark, f"predictions/{_key(folder)}")
+    pipeline = StoredPipeline.load(spark, path or pipeline_dir(spark, folder, "lr"))
+    out = out_path or job_dir(spark, f"predictions/{CP.folder_key(folder)}")
     version = versioned.new_version(out)
     score_articles(pipeline, CP.news_lines(spark, folder)).write.parquet(version)
     versioned.commit(spark, version)
-    return spark.read.parquet(versioned.latest(spark, out))
+    return spark.read.parquet(version)
 
 
 # -- sweeps and binary tasks -------------------------------------------------------------
-def _settings_rows(spark: SparkSession, folder: str) -> list:
-    # The settings table is a handful of rows; reading it whole is bounded.
-    return TB.read_table(spark, folder, TB.RUN_SETTINGS).orderBy("setting_id").limit(1000).collect()
+def _settings_rows(spark: SparkSession, folder: str):
+    """All settings rows, one at a time: each of them is a training run of its own."""
+    return TB.read_table(spark, folder, TB.RUN_SETTINGS).orderBy("setting_id").toLocalIterator()
 
 
 def _text_settings(row) -> TextSettings:
@@ -461,8 +468,7 @@ def vocabulary_size_sweep(spark: SparkSession, folder: str, setting_ids=(2, 3, 4
     only the vocabulary and the model are refitted per row.
     """
     rows = [r for r in _settings_rows(spark, folder) if r["setting_id"] in set(setting_ids)]
-    shared = shared_fit(spark, folder).corpus
-    corpora: dict[TextSettings, Corpus] = {replace(shared.settings, vocab_size=0): shared}
+    corpora: dict[TextSettings, Corpus] = {}
     out = []
     for r in rows:
         ts = _text_settings(r)
@@ -510,8 +516,7 @@ def fit_binary(spark: SparkSession, folder: str, task: str, settings: TextSettin
     pos, neg = BINARY_TASKS[task]
     ts = settings or TextSettings(vocab_size=SVM_VOCAB_SIZE)
     arts = binary_task_articles(spark, folder, task)
-    corpus = build_corpus(spark, folder, ts, labelled=arts)
-    fitted = fit_preprocessing(spark, folder, ts, corpus=corpus, train_articles=arts.where(F.col("shard").startswith("train/")))
+    fitted = fit_preprocessing(spark, folder, ts, articles=arts)
     # Class 1.0 is the positive label, whatever the class sizes are.
     pipeline = replace(fitted.pipeline, labels=[neg, pos])
     fitted = replace(fitted, pipeline=pipeline)
@@ -537,7 +542,7 @@ def svm_binary_evaluate(spark: SparkSession, folder: str) -> DataFrame:
             F.sum(F.when(F.col("side") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
             F.sum(F.when(F.col("side") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows"),
         )
-        row = rows.crossJoin(auc.select("task", "area_under_roc")).select("task", "train_rows", "test_rows", "area_under_roc")
+        row = rows.withColumn("task", F.lit(task)).join(auc.select("task", "area_under_roc"), "task", "left")
         out = row if out is None else out.unionByName(row)
     return out
 

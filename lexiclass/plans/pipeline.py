@@ -62,19 +62,20 @@ def segment_tokens(
     id_col: str = "line_id",
     content_col: str = "content",
     stats: LX.DictionaryStats | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``id, tokens`` after segmentation, token filters, optional tags and the length filter.
+    """``id, keep..., tokens`` after segmentation, token filters, optional tags and the length filter.
 
     The steps run in a fixed order: segment, drop numbers, drop Latin words, drop short
     tokens, append part-of-speech tags, then drop articles with too few tokens. Stop
     words are removed later, so the length filter counts stop words too.
     """
     toks = LX.segment(
-        articles.select(id_col, content_col), dictionary, SEGMENT_MODES[settings.segment_mode], id_col, content_col, stats=stats
+        articles, dictionary, SEGMENT_MODES[settings.segment_mode], id_col, content_col, stats=stats, keep=keep
     )
     toks = TK.filter_tokens(toks, "tokens", settings.del_num, settings.del_en, settings.min_term_len)
     if settings.add_nature:
-        toks = LX.append_pos(toks, dictionary, id_col)
+        toks = LX.append_pos(toks, dictionary, id_col, keep=keep)
     return TK.min_token_count(toks, settings.min_term_num)
 
 
@@ -89,11 +90,10 @@ def segment_corpus(
 ) -> DataFrame:
     """``id, keep..., tokens, removed``: one row per article that keeps enough tokens.
 
-    Tokens are attached by the unique id, so repeated content never multiplies rows.
+    The columns of ``keep`` go through segmentation with their article, which is parsed once.
     """
-    toks = segment_tokens(articles, dictionary, settings, id_col, stats=stats)
-    joined = articles.select(id_col, *keep).join(toks, id_col, "inner")
-    return TK.remove_stopwords(joined, stopwords, "tokens", "removed")
+    toks = segment_tokens(articles, dictionary, settings, id_col, stats=stats, keep=keep)
+    return TK.remove_stopwords(toks, stopwords, "tokens", "removed")
 
 
 @dataclass

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -35,24 +35,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from ``spark.checkpoint.dir``.
+    """The cluster's shared folder: the session's ``spark.checkpoint.dir``.
 
-    Stored models, written tables and streaming checkpoints live below it, so they
-    survive the loss of any executor. In local mode, when the setting is unset, a
-    fresh temporary folder is created and registered; on a cluster an unset setting
-    is an error, because a machine-local folder would not be shared.
+    Stored models, written tables and streaming checkpoints live below it. They survive the loss
+    of any executor, and a later session with the same setting finds them. Where the setting is
+    absent, the folder given to ``setCheckpointDir`` counts. Without either, a local session gets a
+    folder of its own, and a cluster an error, as a folder chosen here would not be shared.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and not sc.getCheckpointDir():
+        sc.setCheckpointDir(named)
+    if named:
+        return named.rstrip("/")
+    if not sc.getCheckpointDir() and re.match(r"local(\[|$)", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lexiclass-"))
+    if not sc.getCheckpointDir():
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="lexiclass-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]  # below it lies one folder per session
 
 
 def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
@@ -61,23 +61,6 @@ def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if unique else base
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can also be used by local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def checkpointed(df):
     """``df.checkpoint()`` into the shared folder, cutting its lineage.
 

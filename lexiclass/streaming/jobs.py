@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lexiclass.functions.text import utc_day
 from lexiclass.operators import ingest as IN
-from lexiclass.plans.models import score_articles, stored_pipeline_path
+from lexiclass.operators.lexicon import dictionary_stats
+from lexiclass.plans.models import pipeline_dir, score_articles
 from lexiclass.plans.pipeline import StoredPipeline
 from lexiclass.session import job_dir
 from lexiclass.sources import tables as TB
@@ -85,22 +87,10 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, available_now:
     judged = IN.line_status(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _write_batch(
-                batch.where(F.col("status") == IN.OK).select(
-                    "line_id", "label", "title", "time", "content", "shard", "feed", "fetched_at"
-                ),
-                f"{out_dir}/articles",
-                batch_id,
-            )
-            _write_batch(
-                batch.where(F.col("status") != IN.OK).select("line_id", "status", "shard", "feed", "fetched_at", "value"),
-                f"{out_dir}/quarantine",
-                batch_id,
-            )
-        finally:
-            batch.unpersist()
+        columns = ["line_id", "label", "title", "time", "content", "shard", "feed", "fetched_at"]
+        _write_batch(batch.where(F.col("status") == IN.OK).select(*columns), f"{out_dir}/articles", batch_id)
+        columns = ["line_id", "status", "shard", "feed", "fetched_at", "value"]
+        _write_batch(batch.where(F.col("status") != IN.OK).select(*columns), f"{out_dir}/quarantine", batch_id)
 
     return _run(judged.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
 
@@ -114,20 +104,32 @@ def stream_ingest_lines(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 # -- scoring -----------------------------------------------------------------------
-def start_classify(spark: SparkSession, source: str, pipeline_path: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_classify(
+    spark: SparkSession,
+    source: str,
+    pipeline_path: str,
+    out_dir: str,
+    available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+) -> StreamingQuery:
     """Score arriving lines with the pipeline stored at ``pipeline_path`` (loaded once)."""
     pipeline = StoredPipeline.load(spark, pipeline_path)
-    lines = file_stream(spark, source)
+    stats = dictionary_stats(pipeline.dictionary)
+    lines = file_stream(spark, source, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(score_articles(pipeline, batch), f"{out_dir}/predictions", batch_id)
+        _write_batch(score_articles(pipeline, batch, stats), f"{out_dir}/predictions", batch_id)
 
     return _run(lines.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
 
 
-def stream_classify_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def stream_classify_lines(
+    spark: SparkSession, folder: str, out_dir: str | None = None, pipeline_path: str | None = None
+) -> DataFrame:
+    """Score ``news_lines`` as a stream with the stored LR pipeline until it has caught up."""
+    path = pipeline_path or pipeline_dir(spark, folder, "lr")
     out = out_dir or job_dir(spark, "stream_classify", unique=True)
-    q = start_classify(spark, f"{folder}/{TB.NEWS_LINES}.parquet", stored_pipeline_path(spark, folder, "lr"), out)
+    q = start_classify(spark, f"{folder}/{TB.NEWS_LINES}.parquet", path, out)
     q.awaitTermination()
     return read_batches(spark, f"{out}/predictions").select("line_id", "predicted_label", "probability")
 
@@ -136,7 +138,7 @@ def stream_classify_lines(spark: SparkSession, folder: str, out_dir: str | None
 def start_label_counts(spark: SparkSession, source: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running articles per (fetch day, label), rewritten to ``out_dir/counts`` each batch."""
     arts = IN.clean_corpus(file_stream(spark, source), keep=("line_id", "fetched_at"))
-    counts = arts.groupBy(F.to_date("fetched_at").alias("fetch_day"), "label").agg(F.count(F.lit(1)).alias("articles"))
+    counts = arts.groupBy(utc_day(F.col("fetched_at")).alias("fetch_day"), "label").agg(F.count(F.lit(1)).alias("articles"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_dir}/counts", batch_id)
@@ -154,7 +156,7 @@ def start_accuracy_by_day(spark: SparkSession, source: str, out_dir: str, availa
     """Daily scored / reviewed / correct counts per task and model, redeliveries ignored."""
     rows = file_stream(spark, source).dropDuplicates(["score_id"])
     reviewed = F.col("actual").isNotNull()
-    daily = rows.groupBy(F.to_date("scored_at").alias("score_day"), "task", "model").agg(
+    daily = rows.groupBy(utc_day(F.col("scored_at")).alias("score_day"), "task", "model").agg(
         F.count(F.lit(1)).alias("scored"),
         F.sum(F.when(reviewed, 1).otherwise(0)).cast("bigint").alias("reviewed"),
         F.sum(F.when(reviewed & (F.col("actual") == F.col("predicted")), 1).otherwise(0)).cast("bigint").alias("correct"),

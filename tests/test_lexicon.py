@@ -133,7 +133,29 @@ def test_long_runs_split_at_forced_cuts(spark):
     words = {"".join(rnd.choice(ALPHABET) for _ in range(rnd.randint(2, 4))): rnd.choice([1, 2, 5, 10]) for _ in range(30)}
     words["甲"] = 7
     d = spark.createDataFrame([(w, f, "n") for w, f in words.items()], "word string, freq long, tag string")
-    runs = ["".join(rnd.choice(ALPHABET) for _ in range(n)) for n in (LX.LONG_RUN_SPANS // 4 + 1, 150, 700)]
+    runs = ["".join(rnd.choice(ALPHABET) for _ in range(n)) for n in (65, 150, 700)]
     got = _segment(spark, d, runs, "best_path")
+    greedy = _segment(spark, d, runs, "longest_match")
     for i, run in enumerate(runs):
         assert got[i] == _dp_best(run, words)
+        assert greedy[i] == _greedy(run, words)
+
+
+def _greedy(run, words):
+    out, at = [], 0
+    while at < len(run):
+        size = next((n for n in range(min(4, len(run) - at), 1, -1) if run[at : at + n] in words), 1)
+        out.append(run[at : at + size])
+        at += size
+    return out
+
+
+def test_one_very_hot_run_is_never_a_shuffle_key(spark, core):
+    texts = ["研究生命起源"] * 3000 + ["火星"]
+    arts = spark.createDataFrame(list(enumerate(texts)), "line_id long, content string")
+    out = LX.segment(arts, core)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    keys = {line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "hashpartitioning(" in line}
+    assert keys == {"line_id"}, plan
+    assert "SortMergeJoin" not in plan
+    assert out.where("tokens = array('研究', '生命', '起源')").count() == 3000

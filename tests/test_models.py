@@ -14,7 +14,7 @@ from lexiclass.plans.pipeline import StoredPipeline
 
 @pytest.fixture(scope="module")
 def lr_fit(spark, sf001):
-    return models.shared_fit(spark, sf001, "lr")
+    return models.fit_classifier(spark, sf001, "lr")
 
 
 def _majority_share(df):
@@ -57,10 +57,74 @@ def test_missing_pipeline_is_a_clear_error(spark):
         StoredPipeline.load(spark, tempfile.mkdtemp() + "/none")
 
 
-def test_scoring_unlabelled_agrees_with_labelled_predictions(spark, sf001):
-    scored = {r["line_id"]: r["predicted_label"] for r in models.score_unlabelled_articles(spark, sf001).collect()}
-    for r in models.lr_predict(spark, sf001).collect():
-        assert scored[r["line_id"]] == r["predicted_label"]
+@pytest.fixture(scope="module")
+def stored(spark, sf001, tmp_path_factory):
+    """Paths of both stored classifiers, and the summaries their training runs gave."""
+    base = tmp_path_factory.mktemp("models")
+    return {k: (f"{base}/{k}", models.train_classifier(spark, sf001, k, f"{base}/{k}").first()) for k in ("lr", "dt")}
+
+
+def test_scoring_jobs_use_the_stored_model_and_agree(spark, sf001, stored, tmp_path, capfd):
+    path = stored["lr"][0]
+    scored = {r["line_id"]: r["predicted_label"] for r in models.score_unlabelled_articles(spark, sf001, str(tmp_path), path).collect()}
+    tests = {r["line_id"]: r for r in models.lr_predict(spark, sf001).collect()}
+    assert all(scored[i] == r["predicted_label"] for i, r in tests.items()) and len(scored) > len(tests)
+    own = models.lr_predict_and_evaluate(spark, sf001, path).first()
+    right = sum(r["label"] == r["predicted_label"] for r in tests.values()) / len(tests)
+    assert own["test_rows"] == len(tests) and abs(own["weighted_recall"] - right) < 1e-12
+    first = min(tests)
+    assert f"{first}|" in capfd.readouterr().out.replace(" ", "")
+    both = {r["model"]: tuple(r)[1:] for r in models.compare_models(spark, sf001, path, stored["dt"][0]).collect()}
+    assert both["lr"] == tuple(own)
+    assert both["dt"] == tuple(models.dt_predict_and_evaluate(spark, sf001, stored["dt"][0]).first())
+    feeds = models.confusion_by_feed(spark, sf001, path).collect()
+    assert sum(r["test_articles"] for r in feeds) == len(tests)
+    assert abs(1 - sum(r["misclassified"] for r in feeds) / len(tests) - right) < 1e-12
+
+
+def test_training_summary_and_coefficients(spark, sf001, stored):
+    labels = models.label_index_fit(spark, sf001).count()
+    terms = models.vocabulary_prune(spark, sf001).count()
+    for _, row in stored.values():
+        assert (row["classes"], row["features"]) == (labels, terms) and row["train_accuracy"] > 0.5
+    rows = models.lr_train(spark, sf001, stored["lr"][0]).collect()
+    assert len(rows) == labels * (terms + 1) and sum(r["term"] is None for r in rows) == labels
+
+
+def test_stored_dictionaries_featurise_as_the_fit_did(spark, sf001, tmp_path):
+    train = models.preprocess_fit(spark, sf001, f"{tmp_path}/p")
+    counts = models.count_vectors(spark, sf001)
+    lines = spark.read.parquet(f"{sf001}/news_lines.parquet").select("line_id", "shard")
+    trained = counts.join(lines.where("shard like 'train/%'"), "line_id").drop("shard")
+    assert train.drop("label_index").exceptAll(trained).count() == 0 and train.count() == trained.count()
+    tested = counts.join(lines.where("shard like 'test/%'"), "line_id").drop("shard")
+    applied = models.preprocess_apply(spark, sf001, f"{tmp_path}/p")
+    assert applied.drop("label_index").exceptAll(tested).count() == 0 and applied.count() == tested.count()
+    items = models.feature_model_save(spark, sf001, f"{tmp_path}/f")
+    assert {r["kind"] for r in items.collect()} == {"label", "term"}
+    assert models.feature_model_load(spark, sf001, f"{tmp_path}/f").exceptAll(tested).count() == 0
+
+
+def test_retraining_reads_new_lines_and_another_session_finds_the_model(spark, sf001, tmp_path):
+    for name in ("lexicon", "custom_words", "stopwords"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    lines = spark.read.parquet(f"{sf001}/news_lines.parquet")
+    lines.where("line_id % 3 = 0").write.parquet(f"{tmp_path}/news_lines.parquet")
+    path = models.pipeline_dir(spark, str(tmp_path), "dt")
+    before = models.train_dt_classifier(spark, str(tmp_path)).first()
+    lines.where("line_id % 3 = 1").write.mode("append").parquet(f"{tmp_path}/news_lines.parquet")
+    after = models.train_dt_classifier(spark, str(tmp_path)).first()
+    assert after["train_rows"] > before["train_rows"]
+    assert models.pipeline_dir(spark.newSession(), str(tmp_path), "dt") == path
+    assert StoredPipeline.load(spark.newSession(), path).kind == "dt"
+    with pytest.raises(FileNotFoundError, match="no stored pipeline"):
+        models.lr_predict_and_evaluate(spark, str(tmp_path))
+
+
+def test_preview_holds_the_text(spark, sf001):
+    rows = models.prediction_preview(spark, sf001).collect()
+    assert 0 < len(rows) <= 100 and all(r["content"] for r in rows)
+    assert [r["line_id"] for r in rows] == sorted(r["line_id"] for r in rows)
 
 
 def test_svm_margin_sign(spark, sf001):
