@@ -107,12 +107,16 @@ def _score_counts(scored: DataFrame, group_cols: list[str], score_col: str, posi
     )
 
 
+def _beside_groups(rows: DataFrame, per_group: DataFrame, group_cols: list[str]) -> DataFrame:
+    return rows.join(per_group, group_cols) if group_cols else rows.crossJoin(per_group)
+
+
 def _with_bucket(per_score: DataFrame, group_cols: list[str], buckets: int) -> DataFrame:
-    ranges = per_score.groupBy(*group_cols).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    joined = per_score.join(F.broadcast(ranges), group_cols) if group_cols else per_score.crossJoin(F.broadcast(ranges))
-    width = F.col("_hi") - F.col("_lo")
-    raw = F.when(width > 0, F.floor((F.col("score") - F.col("_lo")) / width * buckets)).otherwise(F.lit(0))
-    return joined.withColumn("bucket", F.least(raw.cast("int"), F.lit(buckets - 1))).drop("_lo", "_hi")
+    """Add ``bucket``: ranges of scores that hold about equally many different ones, whatever their spread."""
+    parts = [i / buckets for i in range(1, buckets)]
+    edges = per_score.groupBy(*group_cols).agg(F.percentile_approx("score", parts, 10_000).alias("_edges"))
+    joined = _beside_groups(per_score, edges, group_cols)
+    return joined.withColumn("bucket", F.size(F.filter("_edges", lambda e: e < F.col("score")))).drop("_edges")
 
 
 def _auc_from_below(contrib: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -161,13 +165,22 @@ def area_under_roc(scored: DataFrame, group_cols: list[str], score_col: str = "s
 
 
 def approx_area_under_roc(scored: DataFrame, group_cols: list[str], score_col: str = "score", positive_col: str = "is_positive", bins: int = 1000) -> DataFrame:
-    """Area under the ROC curve with scores grouped into ``bins`` equal-width bins.
+    """Area under the ROC curve with scores grouped into at most ``bins`` bins.
 
-    Scores in one bin count as tied. One aggregate reduces each group to at most
-    ``bins`` rows, which makes this the cheap form for very large score tables.
+    The bins have equal width over all but the outermost thousandth of the scores, which falls into
+    the end bins, so an outlier doesn't widen them. Scores in one bin count as tied. Rows are
+    binned directly: one aggregate reduces each group to at most ``bins`` rows.
     """
-    per_score = _with_bucket(_score_counts(scored, group_cols, score_col, positive_col), group_cols, bins)
-    per_bin = per_score.groupBy(*group_cols, "bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    rows = scored.where(F.col(score_col).isNotNull() & F.col(positive_col).isNotNull())
+    rows = rows.select(*group_cols, F.col(score_col).cast("double").alias("score"), F.col(positive_col).cast("int").alias("pos"))
+    ends = rows.groupBy(*group_cols).agg(F.percentile_approx("score", [0.0005, 0.9995], 10_000).alias("_ends"))
+    low, high = F.col("_ends")[0], F.col("_ends")[1]
+    place = F.when(high > low, F.floor((F.col("score") - low) / (high - low) * (bins - 2)) + 1).otherwise(
+        F.signum(F.col("score") - low) + 1
+    )
+    place = F.greatest(F.lit(0), F.least(F.lit(bins - 1), place)).cast("int")
+    binned = _beside_groups(rows, ends, group_cols).withColumn("bucket", place)
+    per_bin = binned.groupBy(*group_cols, "bucket").agg(F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg"))
     below = F.coalesce(
         F.sum("neg").over(Window.partitionBy(*group_cols).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),

@@ -7,7 +7,7 @@ DataFrame; nothing is collected except bounded dictionaries and scalars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions import text as T
@@ -125,19 +125,27 @@ def hash_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_class_sample(spark: SparkSession, folder: str, caps: dict | None = None) -> DataFrame:
-    """At most ``caps[side]`` articles per (side, label), smallest content MD5 first."""
+    """At most ``caps[side]`` articles per (side, label), smallest content MD5 first.
+
+    Articles are first counted by the beginning of their MD5. The counts show up to which beginning
+    a group's sample can reach, and only articles up to there are ranked.
+    """
     caps = caps or SAMPLE_CAPS
-    arts = IN.with_side(articles(spark, folder)).withColumn("_md5", T.content_md5(F.col("content")))
+    arts = IN.with_side(articles(spark, folder)).select("line_id", "side", "label", T.content_md5(F.col("content")).alias("_md5"))
+    arts = arts.withColumn("_start", F.substring("_md5", 1, 4))
     cap = F.coalesce(*(F.when(F.col("side") == s, F.lit(n)) for s, n in caps.items()), F.lit(0))
+    counts = arts.groupBy("side", "label", "_start").count()
+    before = Window.partitionBy("side", "label").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = counts.withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0))).where(F.col("_before") < cap)
+    last = reached.groupBy("side", "label").agg(F.max("_start").alias("_last"))
+    near = arts.join(last, ["side", "label"]).where("_start <= _last")
     order = [F.col("_md5").asc(), F.col("line_id").asc()]
-    top = top_k_per_group(arts, ["side", "label"], order, max(caps.values()), "line_id")
+    top = top_k_per_group(near, ["side", "label"], order, max(caps.values()), "line_id")
     return top.where(F.col("rank") <= cap).select("line_id", "side", "label")
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Articles and distinct contents per (side, label), with the share of the side."""
-    from pyspark.sql import Window
-
     arts = IN.with_side(articles(spark, folder))
     counts = arts.groupBy("side", "label").agg(
         F.count(F.lit(1)).alias("articles"),
@@ -293,6 +301,20 @@ def top_words_per_label(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     return top_k_per_group(counts, ["label"], order, k, "term").select("label", "rank", "term", "term_count")
 
 
+def segment_runs_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of Han characters by length, and the candidate spans segmentation looks up in them.
+
+    Run it before segmenting a large crawl: the spans are the rows of its dictionary join.
+    """
+    han = F.length("word") == F.length(F.regexp_extract("word", r"^\p{IsHan}+", 0))
+    longest = dictionary(spark, folder).where(han).agg(F.coalesce(F.max(F.length("word")), F.lit(1)).alias("longest"))
+    runs = clean_corpus(spark, folder).select(F.explode(F.regexp_extract_all("content", F.lit(r"\p{IsHan}+"), 0)).alias("run"))
+    counts = runs.groupBy(F.length("run").alias("run_length")).agg(F.count("*").alias("runs")).crossJoin(longest)
+    n, m = F.col("run_length").cast("long"), F.least("run_length", "longest").cast("long")
+    spans = (m * n - (m * (m - 1) / 2).cast("long")) * F.col("runs")
+    return counts.select("run_length", "runs", spans.alias("candidate_spans"))
+
+
 # -- sketches ----------------------------------------------------------------------
 def approx_top_words(spark: SparkSession, folder: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
     """The ``k`` most frequent terms of the segmented corpus, by a sketch of at most ``tracked`` terms per task.

@@ -21,14 +21,17 @@ GROUP = ["task", "model"]
 POSITIVE_LABELS = {"domestic_vs_foreign": "国内", "culture_vs_entertainment": "文化"}
 
 
-def distinct_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The score log with redelivered rows removed."""
-    return TB.read_table(spark, folder, TB.SCORE_LOG).dropDuplicates(["score_id"])
+def distinct_scores(spark: SparkSession, folder: str, condition: str = "true") -> DataFrame:
+    """The rows of the score log that meet ``condition``, redelivered ones once.
+
+    Copies are equal in every column, so the condition is applied first and reaches the scan.
+    """
+    return TB.read_table(spark, folder, TB.SCORE_LOG).where(condition).dropDuplicates(["score_id"])
 
 
 def counted_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Reviewed rows (non-null ``actual``), each scoring event once."""
-    return distinct_scores(spark, folder).where(F.col("actual").isNotNull())
+    return distinct_scores(spark, folder, "actual is not null")
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +67,8 @@ def accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _binary_scored(spark: SparkSession, folder: str) -> DataFrame:
-    rows = distinct_scores(spark, folder).where(F.col("task").isin(list(POSITIVE_LABELS)))
+    tasks = ", ".join(f"'{t}'" for t in POSITIVE_LABELS)
+    rows = distinct_scores(spark, folder, f"task in ({tasks})")
     positive = F.coalesce(*(F.when(F.col("task") == t, F.lit(lbl)) for t, lbl in POSITIVE_LABELS.items()))
     return rows.withColumn("is_positive", F.when(F.col("actual").isNotNull(), F.col("actual") == positive))
 

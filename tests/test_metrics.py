@@ -66,6 +66,17 @@ def test_auc_matches_spark_and_binned_is_close(spark):
     assert abs(approx - want) <= 0.01 * want
 
 
+def test_one_extreme_score_changes_nothing(spark):
+    rnd = random.Random(9)
+    rows = [("t", rnd.random() + 0.3 * y, bool(y)) for y in (0, 1) for _ in range(2000)] + [("t", 1e12, True)]
+    df = spark.createDataFrame(rows, "g string, score double, is_positive boolean")
+    want = _pairwise_auc([r[1:] for r in rows])
+    assert MT.area_under_roc(df, ["g"]).first()["area_under_roc"] == pytest.approx(want, abs=1e-12)
+    assert MT.approx_area_under_roc(df, ["g"]).first()["area_under_roc"] == pytest.approx(want, abs=2e-3)
+    buckets = MT._with_bucket(MT._score_counts(df, ["g"], "score", "is_positive"), ["g"], 16).groupBy("bucket").count()
+    assert max(r["count"] for r in buckets.collect()) < 500
+
+
 def test_auc_null_without_negatives(spark):
     df = spark.createDataFrame([("t", 0.2, True)], "g string, score double, is_positive boolean")
     assert MT.area_under_roc(df, ["g"]).first()["area_under_roc"] is None
