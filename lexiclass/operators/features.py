@@ -64,9 +64,14 @@ def vocabulary_top_k(docs: DataFrame, k: int = DEFAULT_VOCAB_SIZE, removed_col:
     )
 
 
+def telling_term(term_col: str = "term"):
+    """Whether a term may stay in a vocabulary: longer than one character and not all digits."""
+    return (F.length(term_col) != 1) & ~F.col(term_col).rlike(T.DIGITS_ONLY_PATTERN)
+
+
 def vocabulary_prune(top_k: DataFrame) -> DataFrame:
     """Drop one-character and all-digit terms and renumber the rest in the same order."""
-    kept = top_k.where((F.length("term") != 1) & ~F.col("term").rlike(T.DIGITS_ONLY_PATTERN))
+    kept = top_k.where(telling_term())
     order = Window.orderBy("term_index")
     return kept.select((F.row_number().over(order) - 1).cast("int").alias("term_index"), "term", "term_count")
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions import text as T
+from lexiclass.operators import features as FT
 from lexiclass.operators import ingest as IN
 from lexiclass.operators import lexicon as LX
 from lexiclass.operators import tokens as TK
 from lexiclass.operators.topk import top_k_per_group
 from lexiclass.plans.pipeline import TextSettings, segment_corpus, segment_tokens
-from lexiclass.session import job_dir
+from lexiclass.session import checkpointed, job_dir
 from lexiclass.sources import tables as TB
 from lexiclass.sources import versioned
 
@@ -315,6 +316,30 @@ def segment_runs_report(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("run_length", "runs", spans.alias("candidate_spans"))
 
 
+def vocabulary_drift(spark: SparkSession, folder: str, k: int = FT.DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """Terms that enter or leave the vocabulary from one crawl month to the next.
+
+    Each month's vocabulary is chosen from its own training articles, as for a fit. Many changes
+    say that the stored pipeline needs a refit. Months without a vocabulary are skipped.
+    """
+    arts = IN.clean_corpus(news_lines(spark, folder), keep=("line_id", "shard", "fetched_at"))
+    arts = arts.where(F.col("shard").startswith("train/")).withColumn("month", F.trunc(T.utc_day(F.col("fetched_at")), "month"))
+    docs = segment_corpus(arts, dictionary(spark, folder), stopword_list(spark, folder), keep=("month",))
+    counts = docs.select("month", F.explode("removed").alias("term")).groupBy("month", "term").agg(F.count("*").alias("term_count"))
+    order = [F.col("term_count").desc(), F.col("term").asc()]
+    chosen = checkpointed(top_k_per_group(counts, ["month"], order, k, "term").where(FT.telling_term()).drop("rank"))
+    months = chosen.select("month").distinct().withColumn("previous_month", F.lag("month").over(Window.orderBy("month")))
+    months = checkpointed(months.where(F.col("previous_month").isNotNull()))
+
+    def only_in(own: str, other: str, change: str) -> DataFrame:
+        mine = chosen.withColumnRenamed("month", own).join(months, own)
+        theirs = chosen.select(F.col("month").alias(other), "term")
+        alone = mine.join(theirs, [other, "term"], "left_anti")
+        return alone.select("month", "previous_month", "term", F.lit(change).alias("change"), "term_count")
+
+    return only_in("month", "previous_month", "entered").unionByName(only_in("previous_month", "month", "left"))
+
+
 # -- sketches ----------------------------------------------------------------------
 def approx_top_words(spark: SparkSession, folder: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
     """The ``k`` most frequent terms of the segmented corpus, by a sketch of at most ``tracked`` terms per task.

@@ -15,13 +15,14 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiclass.functions import text as T
 from lexiclass.operators import classify as CL
 from lexiclass.operators import features as FT
 from lexiclass.operators import ingest as IN
 from lexiclass.operators import metrics as MT
 from lexiclass.operators.lexicon import DictionaryStats, dictionary_stats
 from lexiclass.plans import corpus as CP
-from lexiclass.plans.pipeline import StoredPipeline, TextSettings, segment_corpus
+from lexiclass.plans.pipeline import SPACED, StoredPipeline, TextSettings, segment_corpus
 from lexiclass.session import checkpointed, job_dir
 from lexiclass.sources import tables as TB
 from lexiclass.sources import versioned
@@ -50,7 +51,7 @@ class Corpus:
     dictionary: DataFrame
     stopwords: list[str]
     settings: TextSettings
-    stats: DictionaryStats
+    stats: DictionaryStats | None
 
     def side(self, side: str) -> DataFrame:
         return self.docs.where(F.col("side") == side)
@@ -65,8 +66,9 @@ def build_corpus(
     so a fit reads the columns and the side it needs.
     """
     arts = IN.with_side(labelled if labelled is not None else CP.articles(spark, folder))
-    d = CP.dictionary(spark, folder)
-    stats = dictionary_stats(d)
+    spaced = settings.segment_mode == SPACED
+    d = spark.createDataFrame([], "word string, freq long, tag string") if spaced else CP.dictionary(spark, folder)
+    stats = None if spaced else dictionary_stats(d)
     words = CP.stopword_list(spark, folder)
     at = job_dir(spark, "segmented", unique=True)
     segment_corpus(arts, d, words, settings, keep=("label", "side"), stats=stats).write.partitionBy("side").parquet(at)
@@ -357,6 +359,44 @@ def train_classifier(
     return _train_summary(fitted)
 
 
+def train_on_table(
+    spark: SparkSession,
+    folder: str,
+    table: DataFrame,
+    path: str,
+    settings: TextSettings = TextSettings(segment_mode=SPACED),
+    model_settings: CL.LRSettings | None = None,
+) -> DataFrame:
+    """Train on any ``label, content`` table, store the pipeline at ``path`` and judge it on held-out texts.
+
+    Rows with a null label or content are left out. A hash of the content decides the side, so copies
+    of a text stay together. ``folder`` holds the stop words. A test label that training never
+    saw counts as a wrong prediction.
+    """
+    texts = table.select("label", "content").na.drop()
+    texts = texts.withColumn("line_id", F.monotonically_increasing_id())
+    texts = texts.withColumn("shard", F.concat(T.hash_split(F.col("content")), F.lit("/")))
+    fitted = fit_classifier(spark, folder, "lr", settings, model_settings, texts)
+    pipeline = fitted.pipeline
+    pipeline.save(spark, path)
+    tests = pipeline.score(pipeline.vectorizer().transform(fitted.corpus.side("test")))
+    return _evaluate(tests).select(
+        F.lit(len(pipeline.labels)).alias("classes"),
+        F.lit(len(pipeline.terms)).alias("features"),
+        F.lit(fitted.corpus.side("train").count()).alias("train_rows"),
+        "test_rows",
+        "weighted_precision",
+        "weighted_recall",
+        "weighted_f1",
+    )
+
+
+def train_language_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """:func:`train_on_table` with the ``documents`` of ``folder`` and their language as label."""
+    docs = TB.read_table(spark, folder, "documents").select(F.col("lang").alias("label"), F.col("text").alias("content"))
+    return train_on_table(spark, folder, docs, path or pipeline_dir(spark, folder, "language"))
+
+
 def train_lr_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     return train_classifier(spark, folder, "lr", path)
 

@@ -33,7 +33,9 @@ from lexiclass.operators import lexicon as LX
 from lexiclass.operators import tokens as TK
 from lexiclass.sources import versioned
 
-SEGMENT_MODES = {"standard": "best_path", "longest_match": "longest_match", "pos": "best_path"}
+# Mode of texts whose words are spaced: letter runs and numbers are the tokens, no dictionary is used.
+SPACED = "spaced"
+SEGMENT_MODES = {SPACED: None, "standard": "best_path", "longest_match": "longest_match", "pos": "best_path"}
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,11 @@ def segment_tokens(
     tokens, append part-of-speech tags, then drop articles with too few tokens. Stop
     words are removed later, so the length filter counts stop words too.
     """
-    toks = LX.segment(
-        articles, dictionary, SEGMENT_MODES[settings.segment_mode], id_col, content_col, stats=stats, keep=keep
-    )
+    if settings.segment_mode == SPACED:
+        toks = TK.tokenize(articles, content_col).select(id_col, *keep, "tokens")
+    else:
+        mode = SEGMENT_MODES[settings.segment_mode]
+        toks = LX.segment(articles, dictionary, mode, id_col, content_col, stats=stats, keep=keep)
     toks = TK.filter_tokens(toks, "tokens", settings.del_num, settings.del_en, settings.min_term_len)
     if settings.add_nature:
         toks = LX.append_pos(toks, dictionary, id_col, keep=keep)

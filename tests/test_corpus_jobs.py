@@ -60,6 +60,29 @@ def test_reports_count_tokens(spark, folder):
     assert runs == {7: (2, 36), 6: (2, 30), 1: (1, 1)}
 
 
+def test_vocabulary_drift_compares_neighbouring_months(spark, folder, tmp_path):
+    for name in ("lexicon", "custom_words", "stopwords"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    texts = {1: "研究生命起源", 2: "火火火", 4: "研究研究比赛", 5: "比赛比赛比赛"}
+    rows = [(*line(m, "体育", t)[:4], dt.datetime(2016, m, 1, tzinfo=dt.timezone.utc), line(m, "体育", t)[5]) for m, t in texts.items()]
+    schema = "line_id long, shard string, line_no int, feed string, fetched_at timestamp, value string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/news_lines.parquet")
+    got = {(r["month"].month, r["previous_month"].month, r["term"], r["change"], r["term_count"]) for r in corpus.vocabulary_drift(spark, str(tmp_path)).collect()}
+    assert got == {(4, 1, "比赛", "entered", 1), (4, 1, "生命", "left", 1), (4, 1, "起源", "left", 1), (5, 4, "研究", "left", 2)}
+
+
+def test_any_labelled_table_can_be_trained_on(spark, folder, tmp_path):
+    topics = {"sea": "wave boat salt fish", "hill": "rock tree path goat"}
+    rows = [(t, f"{w} number {i} " + " ".join(w.split()[i % 3 :])) for i in range(60) for t, w in topics.items()]
+    rows += [(None, "wave"), ("sea", None), ("sea", "x")]
+    table = spark.createDataFrame(rows, "label string, content string")
+    row = models.train_on_table(spark, folder, table, f"{tmp_path}/m").first()
+    assert row["classes"] == 2 and row["train_rows"] + row["test_rows"] == 120 and row["weighted_recall"] == 1.0
+    stored = models.StoredPipeline.load(spark, f"{tmp_path}/m")
+    new = spark.createDataFrame([(1, "a boat with fish")], "line_id long, content string")
+    assert stored.score(stored.featurise(new, keep=())).first()["predicted_label"] == "sea"
+
+
 def test_sketches(spark, folder):
     words = Counter()
     for r in corpus.segment_corpus_job(spark, folder).collect():
