@@ -19,7 +19,6 @@ from lexiclass.sources.tables import read_table
 TRAINING_ROWS = 20_000
 #: Share of the corpus's words that texts of low quality may have.
 LOW_QUALITY_SHARE = 0.05
-MAX_STEPS = 200
 
 _CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
 
@@ -84,7 +83,7 @@ def _rate(steps: list[np.ndarray], most: float) -> Column:
     return F.aggregate(taken, F.lit(1.0), move)
 
 
-def fit_rates(members: DataFrame, targets, most: float = float("inf"), tolerance: float = 1e-4) -> Column:
+def fit_rates(members: DataFrame, targets, most: float = float("inf"), tolerance: float = 1e-3) -> Column:
     """The column of document rates under which expected domain totals come closest to ``targets``.
 
     ``members`` has ``tokens, posteriors`` and is read once per step: hand over a stored table.
@@ -92,22 +91,24 @@ def fit_rates(members: DataFrame, targets, most: float = float("inf"), tolerance
     domain measured against its present size, are minimised by projected gradient: Spark sums the
     expected totals, and the gradient moves all rates at once. A rate so depends on the steps and
     on the document's own posteriors only. With ``most`` 1 no document is repeated. Stops when no total is off by more than ``tolerance`` of
-    the corpus, or no longer improves.
+    the corpus, or when a step mends less than a hundredth of what is left to mend.
     """
     width = members.select(F.max(F.size("posteriors"))).first()[0] or 0
     steps: list[np.ndarray] = []
     wanted = present = None
-    while width and len(steps) < MAX_STEPS:
+    error = float("inf")
+    while width:
         expected = F.col("tokens") * _rate(steps, most)
         row = members.agg(*[F.sum(expected * F.col("posteriors")[k]) for k in range(width)]).first()
         totals = np.array([x or 0.0 for x in row])
         if present is None:
-            present, wanted = totals, np.asarray(targets(totals), np.float64)
-        if np.abs(totals - wanted).max() <= tolerance * present.sum():
-            break
-        steps.append((totals - wanted) / np.maximum(present, 1.0))
-        if len(steps) > 1 and np.abs(steps[-1]).max() >= np.abs(steps[-2]).max() * (1 - 1e-6):
+            present = np.maximum(totals, 1.0)
+            wanted = np.asarray(targets(totals), np.float64)
+        off = totals - wanted
+        last, error = error, float((off**2 / present).sum())
+        if np.abs(off).max() <= tolerance * present.sum() or error > 0.99 * last:
             break
+        steps.append(off / present)
     return _rate(steps, most)
 
 

@@ -14,7 +14,7 @@ def test_rates_bring_soft_totals_to_their_targets(spark):
     rows = [(i, int(t), s.tolist()) for i, (t, s) in enumerate(zip(rng.integers(0, 900, 500), shares, strict=True))]
     members = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
     wanted = np.array([0.2, 1.5, 1.0])
-    rated = members.withColumn("rate", mixing.fit_rates(members, lambda totals: totals * wanted)).toPandas()
+    rated = members.withColumn("rate", mixing.fit_rates(members, lambda totals: totals * wanted, tolerance=1e-4)).toPandas()
     p = np.stack(rated["posteriors"])
     got = (rated["tokens"] * rated["rate"]).to_numpy() @ p
     assert np.allclose(got, rated["tokens"].to_numpy() @ p * wanted, rtol=0.01) and rated["rate"].min() >= 0
