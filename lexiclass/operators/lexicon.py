@@ -162,7 +162,7 @@ def _spans(text, shortest: int, longest):
 # finish step appends the last one. The result is the chosen length per position.
 _BEST_PATH_SQL = """
 aggregate(
-  reverse(array_sort(spans)),
+  reverse(spans),
   named_struct('c', array(cast(0 as bigint)), 'k', array(0), 'ch', array(0), 'cur', -1,
                'b', named_struct('c', cast(0 as bigint), 'k', 0, 'l', 0)),
   (acc, x) -> aggregate(
@@ -192,11 +192,11 @@ aggregate(
 """
 
 
-# Longest match: (start, length of the longest word there) for each start. Spans sorted by start and
-# length have it last before the next start.
+# Longest match: (start, length of the longest word there) for each start. In spans sorted by start
+# and length it is the last before the next start.
 _LONGEST_SQL = """
 transform(
-  filter(array_sort(spans), (x, i) -> coalesce(get(array_sort(spans), i + 1).s != x.s, true)),
+  filter(spans, (x, i) -> coalesce(get(spans, i + 1).s != x.s, true)),
   x -> struct(x.s, x.len))
 """
 
@@ -206,7 +206,8 @@ SEGMENT_MODES = ("best_path", "longest_match")
 def _join_parts(rows: DataFrame, id_col: str, order: list[str], out_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per id: the ``tokens`` arrays of its rows in ``order``; a row with null ``pos`` adds none."""
     part = F.when(F.col("pos").isNotNull(), F.struct(*order, "tokens"))
-    grouped = rows.groupBy(id_col).agg(*[F.first(c).alias(c) for c in keep], F.array_sort(F.collect_list(part)).alias("_parts"))
+    kept = [F.first(c).alias(c) for c in keep]
+    grouped = rows.groupBy(id_col).agg(*kept, F.array_sort(F.collect_list(part)).alias("_parts"))
     return grouped.select(id_col, *keep, F.flatten(F.col("_parts.tokens")).alias(out_col))
 
 
@@ -255,12 +256,13 @@ def segment(
         F.array_join(F.array_sort(F.collect_list(unit_text))["sub"], "").alias("stretch"),
         F.collect_list(F.struct("s", "len", "cost")).alias("spans"),
     )
+    stretches = stretches.withColumn("spans", F.array_sort("spans"))
     if mode == "best_path":
         chosen, pick = F.expr(_BEST_PATH_SQL), "ch[length(stretch) - p]"
     else:
         chosen, pick = F.map_from_entries(F.expr(_LONGEST_SQL)), "ch[p + base]"
     several = F.size("spans") > 1
-    stretches = stretches.withColumn("base", F.array_min("spans")["s"]).withColumn("ch", F.when(several, chosen))
+    stretches = stretches.withColumn("base", F.col("spans")[0]["s"]).withColumn("ch", F.when(several, chosen))
     walked = F.expr(_WALK_SQL.format(text="stretch", pick=pick))
     stretches = stretches.withColumn("tokens", F.when(several, walked).otherwise(F.array("stretch")))
     return _join_parts(stretches, id_col, ["pos", "part"], out_col, keep)

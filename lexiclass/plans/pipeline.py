@@ -26,7 +26,6 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexiclass.operators import features as FT
 from lexiclass.operators import lexicon as LX
