@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexiclass.llm.components import connected_components, local_components
 from lexiclass.llm.tiles import TILE, with_tiles
-from lexiclass.llm.tokens import WORDS_KEPT, small_batches
+from lexiclass.llm.tokens import small_batches
 from lexiclass.session import checkpointed, job_dir
 from lexiclass.sources.tables import read_table
 
@@ -21,6 +21,9 @@ BANDS, BAND_PLACES = 24, 5
 #: Texts, and shingles, in one block of a comparison tile on average.
 TILE_TEXTS, TILE_SHINGLES = 1_500, 1_000_000
 
+#: Word hashes a Python worker remembers before it starts afresh; bounds its memory only.
+HASHES_KEPT = 100_000
+
 _GOLDEN, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -35,7 +38,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered between texts."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > WORDS_KEPT:
+        if len(self) > HASHES_KEPT:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import struct
@@ -9,8 +10,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-#: Encoded words a Python worker remembers before it starts afresh; bounds its memory only.
-WORDS_KEPT = 1_000_000
+#: Encoded words a Python worker remembers before it forgets the oldest; bounds its memory only.
+WORDS_KEPT = 600_000
 
 #: A mark that ends a word and stands alone, so it is always a token run of its own.
 LONE_MARK = re.compile(r"([a-zA-Z])([.,]) ")
@@ -54,8 +55,8 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if len(self) > WORDS_KEPT:
-            self.clear()
-            self[""] = b""
+            for word in list(itertools.islice(self, WORDS_KEPT // 4)):
+                del self[word]
         if text.isascii() and "<|" not in text:  # the tokenizer lowers letters itself, but not in special tokens
             text = text.lower()
         words = LONE_MARK.sub(r"\1 \2 ", text.replace("\n", " ")).split(" ")

@@ -136,7 +136,7 @@ def learn_lexicon(
                 texts.update(own)
                 if label:
                     toxic.update(own)
-            if len(texts) > 500_000:
+            if len(texts) > 200_000:
                 yield pd.DataFrame([(e, n, toxic[e]) for e, n in texts.items()], columns=["entry", "texts", "toxic"])
                 texts, toxic = Counter(), Counter()
         yield pd.DataFrame([(e, n, toxic[e]) for e, n in texts.items()], columns=["entry", "texts", "toxic"])
