@@ -81,18 +81,22 @@ def nearest(keyed: DataFrame, is_query: str, k: int = 10, curves: int = CURVES)
     window and the two beside it, in blocks: a window of any size is spread over tasks. The blocks'
     best are then merged. Scores are exact Euclidean distances in double precision; ties go to
     the smaller ``vec_id``. ``keyed`` comes from :func:`with_curve_keys` and is read several times.
+
+    Where many vectors share a key, several cuts fall on it and count once, so that no window between
+    others is empty. Two windows side by side then hold at least one part in ``WINDOWS`` of all
+    vectors; where that could be fewer than ``k`` besides the query, all vectors form one window.
     """
-    parts = [i / WINDOWS for i in range(1, WINDOWS)]
-    cuts = keyed.agg(*[F.percentile_approx(F.col("keys")[c], parts, 10_000).alias(f"c{c}") for c in range(curves)]).first()
-    if cuts[0] is None:
+    rows, asking = keyed.agg(F.count("*"), F.count(F.when(F.expr(is_query), 1))).first()
+    if not rows:
         return keyed.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
-    table = F.array(*[F.array(*[F.lit(cut) for cut in cuts[c]]) for c in range(curves)])
+    parts = [i / WINDOWS for i in range(1, WINDOWS)] if rows > WINDOWS * (k + 1) else [1.0]
+    cuts = keyed.agg(*[F.percentile_approx(F.col("keys")[c], parts, 10_000).alias(f"c{c}") for c in range(curves)]).first()
+    table = F.array(*[F.array(*[F.lit(cut) for cut in sorted(set(cuts[c]))]) for c in range(curves)])
     what = ["vec_id", "embedding"]
     placed = keyed.select(*what, F.posexplode("keys").alias("curve", "key"))
     passed = F.filter(F.get(table, F.col("curve")), lambda cut: cut < F.col("key"))
     placed = placed.select(*what, "curve", F.size(passed).alias("window"))
-    rows, asking = keyed.agg(F.count("*"), F.count(F.when(F.expr(is_query), 1))).first()
     blocks = math.ceil(rows / WINDOWS / BLOCK_ROWS)
     query_blocks = max(1, math.ceil(3 * asking / WINDOWS / BLOCK_ROWS))
     block, query_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))

@@ -50,6 +50,23 @@ def test_search_finds_almost_all_neighbours(spark, rows, tmp_path):
     assert hits >= 0.9 * 10 * len(found)
 
 
+@pytest.mark.parametrize("size", [2, 13, 30])
+def test_small_tables_are_searched_whole(spark, size):
+    x = np.random.default_rng(size).normal(size=(size, 20)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in neighbours.nearest(neighbours.with_curve_keys(table), "true").collect()}
+    distance = np.sqrt(((x[:, None].astype(float) - x) ** 2).sum(2))
+    order = {q: [int(i) for i in np.argsort(distance[q]) if i != q][:10] for q in range(size)}
+    assert found == {(q, n): i for q, best in order.items() for n, i in enumerate(best, 1)}
+
+
+def test_many_copies_of_a_vector_hide_no_neighbours(spark):
+    places = [*range(1, 401), *[401] * 400, *range(402, 802)]
+    keyed = spark.createDataFrame([(i, [float(p)], [p]) for i, p in enumerate(places)], "vec_id long, embedding array<float>, keys array<long>")
+    found = neighbours.nearest(keyed, "vec_id in (399, 800)", curves=1).collect()
+    assert len(found) == 20 and all(r["score"] == 1 for r in found)
+
+
 def test_a_curve_visits_neighbouring_cells_in_turn():
     cells = np.indices((8, 8, 8)).reshape(3, -1).T
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
