@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiclass.llm.shingles import near_duplicates
 from lexiclass.llm.tokens import small_batches
 from lexiclass.session import checkpointed
 from lexiclass.sources.tables import read_table
@@ -99,11 +99,6 @@ def _beginnings(folded: str) -> set[str]:
     return {word[:n] for word in set(folded.split()) for n in range(low, min(len(word), high) + 1)}
 
 
-def _family(folded: str) -> int:
-    """The smallest hash of a text's words: near copies share it, as most of their words agree."""
-    return min((zlib.crc32(w.encode()) for w in set(folded.split())), default=0)
-
-
 def learn_lexicon(
     labelled: DataFrame, exceptions: tuple[str, ...] = (), least_evidence: float = 10.0, most_entries: int = 20_000
 ) -> ToxicLexicon:
@@ -112,17 +107,15 @@ def learn_lexicon(
     Spark counts in how many texts of either label each word beginning occurs. An entry is one
     that is found mostly in toxic texts, and in so many that chance can't explain it: its toxic
     texts times the logarithm of their rate over the base rate reach ``least_evidence``. Near
-    copies count as one text, else chance words of a much-copied toxic text would look
-    telling. ``labelled`` should be a bounded sample (see :data:`TRAINING_ROWS`). Without texts of
-    both labels the lexicon is empty.
+    copies with the same label, which share at least 70 percent of their word pairs, count as one
+    text, else chance words of a much-copied toxic text would look telling. ``labelled`` should be
+    a bounded sample (see :data:`TRAINING_ROWS`). Without texts of both labels the lexicon is empty.
     """
-
-    def families(texts: pd.Series) -> pd.Series:
-        return pd.Series([_family(fold(t)) for t in texts], dtype="int64")
-
-    family = F.pandas_udf(families, "long")("text")
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).select("text", "toxic").withColumn("family", family)
-    labelled = checkpointed(labelled.groupBy("family", "toxic").agg(F.min("text").alias("text")))
+    labelled = labelled.where(F.col("toxic").isin(0, 1)).select("text", "toxic")
+    labelled = checkpointed(labelled.withColumn("doc_id", F.monotonically_increasing_id()))
+    copies = near_duplicates(labelled, words=2, percent=70).select("doc_id", "component_id")
+    labelled = labelled.join(copies, "doc_id").groupBy("component_id", "toxic").agg(F.min("text").alias("text"))
+    labelled = checkpointed(labelled)
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return ToxicLexicon({}, exceptions)

@@ -40,6 +40,20 @@ def test_learned_lexicon_judges_unseen_texts(spark):
     assert all((score >= tox.THRESHOLD) == bool(toxic) for toxic, score in scored.collect())
 
 
+def test_only_near_copies_count_as_one_text(spark):
+    rng = random.Random(3)
+    common = [p + end for p in PLAIN for end in ("", "ed", "er", "ing")]
+
+    def shuffled(*more):
+        return " ".join(rng.sample([*common, *more], len(common) + len(more)))
+
+    copied = [*common[:20], "quendle", *common[20:]]
+    rows = [(shuffled(), 0) for _ in range(200)] + [(shuffled("zorgblat"), 1) for _ in range(40)]
+    rows += [(" ".join([*copied[:n], "other", *copied[n + 1 :]]), 1) for n in range(20)]
+    entries = tox.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int")).weights
+    assert "zorgb" in entries and "quend" not in entries
+
+
 def test_without_labels_every_score_is_low(spark):
     lexicon = tox.learn_lexicon(spark.createDataFrame([], "text string, toxic int"))
     assert spark.range(1).select(tox.toxicity(F.lit("zorgblat"), lexicon)).first()[0] < 0.5
