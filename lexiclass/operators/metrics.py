@@ -167,19 +167,24 @@ def area_under_roc(scored: DataFrame, group_cols: list[str], score_col: str = "s
 def approx_area_under_roc(scored: DataFrame, group_cols: list[str], score_col: str = "score", positive_col: str = "is_positive", bins: int = 1000) -> DataFrame:
     """Area under the ROC curve with scores grouped into at most ``bins`` bins.
 
-    The bins have equal width over all but the outermost thousandth of the scores, which falls into
-    the end bins, so an outlier doesn't widen them. Scores in one bin count as tied. Rows are
-    binned directly: one aggregate reduces each group to at most ``bins`` rows.
+    Quantiles of a group's scores are its edges, so crowded scores are told apart as well as
+    scattered ones. Each edge is a bin of its own, which holds true ties only, and so is each gap
+    between edges, whose few scores count as tied. Rows are binned directly: one aggregate reduces
+    each group to at most ``bins`` rows.
     """
     rows = scored.where(F.col(score_col).isNotNull() & F.col(positive_col).isNotNull())
     rows = rows.select(*group_cols, F.col(score_col).cast("double").alias("score"), F.col(positive_col).cast("int").alias("pos"))
-    ends = rows.groupBy(*group_cols).agg(F.percentile_approx("score", [0.0005, 0.9995], 10_000).alias("_ends"))
-    low, high = F.col("_ends")[0], F.col("_ends")[1]
-    place = F.when(high > low, F.floor((F.col("score") - low) / (high - low) * (bins - 2)) + 1).otherwise(
-        F.signum(F.col("score") - low) + 1
-    )
-    place = F.greatest(F.lit(0), F.least(F.lit(bins - 1), place)).cast("int")
-    binned = _beside_groups(rows, ends, group_cols).withColumn("bucket", place)
+    n_edges = max(1, (bins - 1) // 2)
+    parts = [i / (n_edges + 1) for i in range(1, n_edges + 1)]
+    edges = rows.groupBy(*group_cols).agg(F.array_distinct(F.percentile_approx("score", parts, 10_000)).alias("_edges"))
+    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(n_edges.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get("_edges", passed + stride - 1) < F.col("score"), passed + stride).otherwise(passed)
+
+    binned = _beside_groups(rows, edges, group_cols).withColumn("_passed", F.aggregate(strides, F.lit(0), advance))
+    on_edge = F.coalesce(F.get("_edges", F.col("_passed")) == F.col("score"), F.lit(False))
+    binned = binned.select(*group_cols, "pos", (2 * F.col("_passed") + on_edge.cast("int")).alias("bucket"))
     per_bin = binned.groupBy(*group_cols, "bucket").agg(F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg"))
     below = F.coalesce(
         F.sum("neg").over(Window.partitionBy(*group_cols).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),

@@ -77,6 +77,16 @@ def test_one_extreme_score_changes_nothing(spark):
     assert max(r["count"] for r in buckets.collect()) < 500
 
 
+def test_binned_auc_of_crowded_scores(spark):
+    rnd = random.Random(11)
+    rows = [("crowded", rnd.random() * 1e-3 + 4e-4 * y if i % 50 else rnd.random(), bool(y)) for y in (0, 1) for i in range(2000)]
+    rows += [("tied", 0.5 if i % 2 else rnd.random() * 0.4, False) for i in range(4000)] + [("tied", 0.4999, True)] * 3
+    df = spark.createDataFrame(rows, "g string, score double, is_positive boolean")
+    for r in MT.approx_area_under_roc(df, ["g"]).collect():
+        want = _pairwise_auc([row[1:] for row in rows if row[0] == r["g"]])
+        assert r["area_under_roc"] == pytest.approx(want, rel=0.01)
+
+
 def test_auc_null_without_negatives(spark):
     df = spark.createDataFrame([("t", 0.2, True)], "g string, score double, is_positive boolean")
     assert MT.area_under_roc(df, ["g"]).first()["area_under_roc"] is None
