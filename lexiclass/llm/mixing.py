@@ -83,32 +83,56 @@ def _rate(steps: list[np.ndarray], most: float) -> Column:
     return F.aggregate(taken, F.lit(1.0), move)
 
 
-def fit_rates(members: DataFrame, targets, most: float = float("inf"), tolerance: float = 1e-3) -> Column:
+def fit_rates(members: DataFrame, targets, most: float = float("inf"), tolerance: float = 1e-4) -> Column:
     """The column of document rates under which expected domain totals come closest to ``targets``.
 
     ``members`` has ``tokens, posteriors`` and is read once per step: hand over a stored table.
     ``targets`` maps the domains' present totals, an array, to those wanted. Least squares, each
     domain measured against its present size, are minimised by projected gradient: Spark sums the
     expected totals, and the gradient moves all rates at once. A rate so depends on the steps and
-    on the document's own posteriors only. With ``most`` 1 no document is repeated. Stops when no total is off by more than ``tolerance`` of
-    the corpus, or when a step mends less than a hundredth of what is left to mend.
+    on the document's own posteriors only. With ``most`` 1 no document is repeated.
+
+    While it at least halves the error, a step solves for the totals as if no further rate met its bounds. Otherwise
+    the plain gradient is followed, further each time, and a step that makes matters worse is taken back.
+    Stops when no total is off by more than ``tolerance`` of the corpus, or when targets can't be met and a
+    plain step mends less than a thousandth of the error.
     """
     width = members.select(F.max(F.size("posteriors"))).first()[0] or 0
+    pairs = [(k, m) for k in range(width) for m in range(k + 1)]
+    p = F.col("posteriors")
+
+    def symmetric(values) -> np.ndarray:
+        out = np.zeros((width, width))
+        for (k, m), value in zip(pairs, values, strict=True):
+            out[k, m] = out[m, k] = value or 0.0
+        return out
+
     steps: list[np.ndarray] = []
-    wanted = present = None
-    error = float("inf")
+    wanted = present = off = movable = None
+    error, reach = float("inf"), 0  # the reach of a plain step; 0 stands for a solved one
     while width:
-        expected = F.col("tokens") * _rate(steps, most)
-        row = members.agg(*[F.sum(expected * F.col("posteriors")[k]) for k in range(width)]).first()
-        totals = np.array([x or 0.0 for x in row])
+        rate = _rate(steps, most)
+        inside = ((rate > 0) & (rate < most)) | F.lit(not steps)
+        row = members.agg(
+            *[F.sum(F.col("tokens") * rate * p[k]) for k in range(width)],
+            *[F.sum(F.when(inside, F.col("tokens") * p[k] * p[m])) for k, m in pairs],
+        ).first()
+        totals = np.array([x or 0.0 for x in row[:width]])
         if present is None:
-            present = np.maximum(totals, 1.0)
-            wanted = np.asarray(targets(totals), np.float64)
-        off = totals - wanted
-        last, error = error, float((off**2 / present).sum())
-        if np.abs(off).max() <= tolerance * present.sum() or error > 0.99 * last:
+            present, wanted = np.maximum(totals, 1.0), np.asarray(targets(totals), np.float64)
+        new = float(((totals - wanted) ** 2 / present).sum())
+        mended = 1 - new / error if error else 0.0
+        if mended > 0:
+            error, off, movable = new, totals - wanted, symmetric(row[width:])
+        else:
+            steps.pop()
+        if np.abs(off).max() <= tolerance * present.sum() or (reach == 1 and mended <= 1e-3):
             break
-        steps.append(off / present)
+        if mended > 0.5:
+            reach = 0
+        else:
+            reach = 2 * reach if reach and mended > 1e-3 else 1
+        steps.append(reach * off / present if reach else np.linalg.pinv(movable, rcond=1e-9, hermitian=True) @ off)
     return _rate(steps, most)
 
 

@@ -18,6 +18,8 @@ from lexiclass.sources.tables import read_table
 #: Orderings of the vectors, and windows of equal size that each is cut into. A query meets three
 #: windows of each curve, so recall depends on these two and not on the number of vectors.
 CURVES, WINDOWS = 16, 24
+#: Vectors that a window holds at least; smaller tables so have fewer windows.
+WINDOW_ROWS = 256
 #: Dimensions and bits per dimension of a curve; their product fits a long.
 DIMENSIONS, BITS = 12, 5
 #: Vectors, and queries, that one comparison task holds at most on average.
@@ -69,9 +71,8 @@ def with_curve_keys(vectors: DataFrame, curves: int = CURVES, seed: int = 7) ->
             keys = np.column_stack([hilbert_keys(np.clip(g, 0, top)) for g in grids])
             yield batch.assign(keys=list(keys))
 
-    return vectors.select("vec_id", "embedding").mapInPandas(
-        add_keys, "vec_id long, embedding array<float>, keys array<long>"
-    )
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    return vectors.select("vec_id", "embedding").mapInPandas(add_keys, f"vec_id long, embedding {kind}, keys array<long>")
 
 
 def nearest(keyed: DataFrame, is_query: str, k: int = 10, curves: int = CURVES) -> DataFrame:
@@ -83,22 +84,23 @@ def nearest(keyed: DataFrame, is_query: str, k: int = 10, curves: int = CURVES)
     the smaller ``vec_id``. ``keyed`` comes from :func:`with_curve_keys` and is read several times.
 
     Where many vectors share a key, several cuts fall on it and count once, so that no window between
-    others is empty. Two windows side by side then hold at least one part in ``WINDOWS`` of all
-    vectors; where that could be fewer than ``k`` besides the query, all vectors form one window.
+    others is empty. Two windows side by side then hold at least one window's share of all vectors, which is more
+    than ``k``: there are ``WINDOWS`` of them, or as many as leave each ``WINDOW_ROWS`` vectors (or ``k`` and one more).
     """
     rows, asking = keyed.agg(F.count("*"), F.count(F.when(F.expr(is_query), 1))).first()
     if not rows:
         return keyed.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
-    parts = [i / WINDOWS for i in range(1, WINDOWS)] if rows > WINDOWS * (k + 1) else [1.0]
+    windows = max(1, min(WINDOWS, rows // max(WINDOW_ROWS, k + 1)))
+    parts = [i / windows for i in range(1, windows)] or [1.0]
     cuts = keyed.agg(*[F.percentile_approx(F.col("keys")[c], parts, 10_000).alias(f"c{c}") for c in range(curves)]).first()
     table = F.array(*[F.array(*[F.lit(cut) for cut in sorted(set(cuts[c]))]) for c in range(curves)])
     what = ["vec_id", "embedding"]
     placed = keyed.select(*what, F.posexplode("keys").alias("curve", "key"))
     passed = F.filter(F.get(table, F.col("curve")), lambda cut: cut < F.col("key"))
     placed = placed.select(*what, "curve", F.size(passed).alias("window"))
-    blocks = math.ceil(rows / WINDOWS / BLOCK_ROWS)
-    query_blocks = max(1, math.ceil(3 * asking / WINDOWS / BLOCK_ROWS))
+    blocks = math.ceil(rows / windows / BLOCK_ROWS)
+    query_blocks = max(1, math.ceil(3 * asking / windows / BLOCK_ROWS))
     block, query_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))
 
     def every(n: int):

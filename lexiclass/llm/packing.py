@@ -18,6 +18,8 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Pieces packed together by one task. Each such group leaves at most a few sequences part full.
 GROUP_PIECES = 50_000
+#: Tokens packed together by one task where the ids come along.
+GROUP_TOKENS = 4_000_000
 
 
 def token_pieces(
@@ -128,15 +130,30 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     return dealt.groupBy("pack_group").applyInPandas(pack_group, f"{fields}, sequence_id long, offset long")
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, ids``: the token ids of each sequence as an array, from pieces packed with their ``ids``."""
+def sequences(pieces: DataFrame, capacity: int = CAPACITY, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """Training sequences from ``pieces`` with their ``ids``: ``sequence_id, ids, doc_ids, pieces, offsets``.
 
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        ids = np.frombuffer(b"".join(group.sort_values("offset")["ids"]), "<u4").astype(np.int64)
-        return pd.DataFrame({"sequence_id": group["sequence_id"].iloc[:1], "ids": [ids]})
+    ``ids`` are the token ids of the pieces that share a sequence, one after the other; the other arrays tell for each
+    piece its document, its place in that document and where in ``ids`` it begins. Pieces are dealt by
+    hash into groups of about ``group_tokens``, and each group is packed by itself, so ids are shuffled once.
+    ``pieces`` is read twice: hand over a stored table. An empty table gives no rows.
+    """
+    groups = max(1, round((pieces.agg(F.sum("length")).first()[0] or 0) / group_tokens))
 
-    return packed.select("sequence_id", "offset", "ids").groupBy("sequence_id").applyInPandas(
-        join, "sequence_id long, ids array<long>"
+    def pack_group(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["doc_id", "piece"], ignore_index=True)
+        group["bin"], group["offset"] = best_two_fit(group["length"].to_numpy(np.int64), capacity)
+        base = int(group["pack_group"].iloc[0]) * 2**32
+        out = [
+            (base + number, np.frombuffer(b"".join(g["ids"]), "<i4"), *(g[c].to_numpy() for c in ("doc_id", "piece", "offset")))
+            for number, g in group.sort_values(["bin", "offset"]).groupby("bin")
+        ]
+        return pd.DataFrame(out, columns=["sequence_id", "ids", "doc_ids", "pieces", "offsets"])
+
+    dealt = pieces.select("doc_id", "piece", "length", "ids")
+    dealt = dealt.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    return dealt.groupBy("pack_group").applyInPandas(
+        pack_group, "sequence_id long, ids array<int>, doc_ids array<long>, pieces array<int>, offsets array<int>"
     )
 
 
@@ -147,6 +164,13 @@ def packed_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return pack(spark.read.parquet(at))
 
 
+def packed_sequences(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The training sequences that ``docs`` fill, with their token ids; see :func:`sequences`."""
+    at = job_dir(spark, "token_pieces", unique=True)
+    token_pieces(docs, tokenizer_json(), with_ids=True).write.parquet(at)
+    return sequences(spark.read.parquet(at))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens.
 

@@ -236,17 +236,19 @@ def remove_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     also starts in a document with a smaller ``doc_id``. Runs are judged on the texts as given and never
     cross documents. ``kept`` are the other words, joined by single spaces. Null and empty texts have no
     words. Of equal texts only that with the smallest id is compared with others; the rest go whole, if
-    they are as long as a window. Rows that repeat a ``doc_id`` don't take words from each other, and rows
-    without one stay as they are. An empty table gives no rows.
+    they are as long as a window. Rows that repeat a ``doc_id`` (and its text) don't take words from each other, and
+    rows without one stay as they are. An empty table gives no rows.
     """
     block = (window + 1) // 2
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.md5(F.col("text").cast("binary")).alias("digest"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, math.ceil(size / PART_BYTES))
-    firsts = docs.where(F.col("text").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(firsts, ["doc_id", "digest"])
-    shared = texts.join(shared_anchors(texts, block, parts), "doc_id")
-    spans = firsts.join(repeated_spans(shared, window, block, parts), "doc_id", "left").withColumn("first", F.lit(True))
+    # All joins below deal the texts by doc_id alone, so Spark shuffles them once and reads them three times.
+    named = docs.where(F.col("doc_id").isNotNull())
+    firsts = named.groupBy(F.md5(F.col("text").cast("binary"))).agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    anchors = shared_anchors(named.join(firsts, "doc_id"), block, parts)
+    spans = repeated_spans(named.join(anchors, "doc_id"), window, block, parts)
+    spans = firsts.join(spans, "doc_id", "left").withColumn("first", F.lit(True))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
@@ -255,7 +257,7 @@ def remove_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 words = _words(text)
                 kept, at = [], 0
                 found = [(s["start"], s["end"]) for s in spans] if spans is not None else []
-                if first is None and not pd.isna(doc_id) and len(words) >= window:
+                if first is None and len(words) >= window:
                     found = [(0, len(words))]
                 for start, end in found:
                     kept += words[at:start]
@@ -265,8 +267,9 @@ def remove_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             found = pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept"])
             yield found.astype({"doc_id": "Int64"})
 
-    known = docs.join(spans, ["doc_id", "digest"], "left").select("doc_id", "text", "first", "spans")
-    cleaned = known.mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept binary")
+    known = named.join(spans, "doc_id", "left")
+    known = known.unionByName(docs.where(F.col("doc_id").isNull()).withColumn("first", F.lit(True)), allowMissingColumns=True)
+    cleaned = known.select("doc_id", "text", "first", "spans").mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept binary")
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
 
 

@@ -203,10 +203,12 @@ def _id_digests(members: DataFrame) -> DataFrame:
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            new = (batch["name"] != batch["name"].shift()).to_numpy().cumsum()
-            for _, ids in batch.groupby([new, np.arange(len(batch)) // PIECE_IDS], sort=False):
-                text = ",".join(map(str, ids["conv_id"]))
-                yield pd.DataFrame({"name": [ids["name"].iloc[0]], "least": [ids["conv_id"].iloc[0]], "ids": [text]})
+            names, ids = batch["name"].tolist(), batch["conv_id"].tolist()
+            starts = [i for i, name in enumerate(names) if not i or name != names[i - 1]]
+            ends = [*starts[1:], len(names)]
+            cuts = [(i, min(i + PIECE_IDS, end)) for start, end in zip(starts, ends, strict=True) for i in range(start, end, PIECE_IDS)]
+            out = [(names[i], ids[i], ",".join(map(str, ids[i:end]))) for i, end in cuts]
+            yield pd.DataFrame(out, columns=["name", "least", "ids"])
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, state = None, hashlib.sha256()

@@ -13,14 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm.tokens import small_batches
+from lexiclass.llm.tokens import BATCH_CHARS, small_batches
 from lexiclass.sources.tables import read_table
 
 #: Bytes of text for each part into which names are dealt; a part is one task's work.
 PART_BYTES = 12_000_000
+#: Bytes of text whose strings are named or sorted at a time; bounds a task's work arrays.
+SLICE_BYTES = 1_000_000
 
 _GOLDEN, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -83,7 +85,7 @@ def _parcels(part: np.ndarray, known: bool, **columns: np.ndarray) -> Iterator[p
 
 
 def _shared_files(texts: DataFrame, length: int, parts: int) -> DataFrame:
-    """``text_key, files``: those files of each text that another text has too.
+    """``doc_id, files``: those files of each text (``doc_id, text``) that another text has too.
 
     A file is kept as its part and 32 bits more. Two files that fall together so cost a needless
     look, no more.
@@ -91,10 +93,9 @@ def _shared_files(texts: DataFrame, length: int, parts: int) -> DataFrame:
     n = np.uint64(parts)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches, 2_000):
-            batch = batch.drop_duplicates("text_key")
+        for batch in small_batches(batches, 2_000, BATCH_CHARS):
             own = [np.unique(_short(files(_bytes(t), length), parts)) for t in batch["text"]]
-            keys = np.repeat(batch["text_key"].to_numpy(np.int64), [len(o) for o in own])
+            keys = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(o) for o in own])
             names = np.concatenate([*own, np.zeros(0, np.uint64)])
             order = np.argsort(names, kind="stable")
             names, keys = names[order], keys[order]
@@ -120,11 +121,11 @@ def _shared_files(texts: DataFrame, length: int, parts: int) -> DataFrame:
             low, high = _runs(names)
             shared = np.repeat(high - low > 1, high - low)
             names, keys = names[shared].astype(np.uint64) * n + np.uint64(group["part"].iloc[0]), keys[shared]
-        return pd.DataFrame({"text_key": keys, "file": names.astype(np.int64)})
+        return pd.DataFrame({"doc_id": keys, "file": names.astype(np.int64)})
 
-    sent = texts.select("text_key", "text").mapInPandas(send, "part int, known boolean, keys binary, names binary")
-    found = sent.groupBy("part", "known").applyInPandas(settle, "text_key long, file long")
-    return found.groupBy("text_key").agg(F.collect_set("file").alias("files"))
+    sent = texts.select("doc_id", "text").mapInPandas(send, "part int, known boolean, keys binary, names binary")
+    found = sent.groupBy("part", "known").applyInPandas(settle, "doc_id long, file long")
+    return found.groupBy("doc_id").agg(F.collect_set("file").alias("files"))
 
 
 def _short(names: np.ndarray, parts: int) -> np.ndarray:
@@ -136,95 +137,131 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def _named_strings(data: bytes, sizes: np.ndarray, length: int) -> np.ndarray:
+    """The names of all strings inside the pieces of ``sizes`` bytes that make up ``data``, slice by slice."""
+    ends = np.cumsum(sizes)
+    names, at = np.empty(int((sizes - length + 1).sum()), np.uint64), 0
+    cuts = np.unique([0, *np.searchsorted(ends, np.arange(SLICE_BYTES, len(data), SLICE_BYTES)), len(sizes)])
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        begin = ends[low] - sizes[low]
+        found = string_names(np.frombuffer(data, np.uint8, ends[high - 1] - begin, begin), length)
+        inside = np.ones(len(found) + length - 1, bool)  # not the strings that reach into the next piece
+        for back in range(1, length):
+            inside[ends[low:high] - begin - back] = False
+        found = found[inside[: len(found)]]
+        names[at : at + len(found)] = found
+        at += len(found)
+    return names
+
+
+def _same_bytes(data: bytes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """Whether the strings of ``length`` bytes at ``a`` and at ``b`` are equal, compared eight bytes at a time."""
+    width = 8 if length >= 8 else 1
+    words = np.ndarray((len(data) - width + 1,), f"<u{width}", data, strides=(1,))
+    same = np.ones(len(a), bool)
+    for offset in [*range(0, length - width, width), length - width]:
+        same &= words[a + offset] == words[b + offset]
+    return same
+
+
 def _repeated_spans(texts: DataFrame, length: int, parts: int) -> DataFrame:
-    """``text_key, spans``: where a text repeats strings of a text whose first document comes before its own.
+    """``doc_id, spans``: where a text (``doc_id, text, files``) repeats strings of one with a smaller id.
 
-    ``texts`` has ``doc_id, text_key, text, first, files``; only a text's first document is looked at. A stretch of strings in one shared file is sent
-    to the file's part together with its bytes. There all their strings are sorted by name and
-    neighbours with equal names compared by document.
+    A stretch of strings in one shared file is sent to the file's part together with its bytes. There all their
+    strings are sorted by name, a slice of names at a time, and strings with equal names compared byte for byte.
     """
     n = np.uint64(parts)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches, 2_000):
-            batch = batch[batch["files"].notna() & (batch["doc_id"] == batch["first"])]
-            batch = batch.sort_values("first").drop_duplicates("text_key")
+        for batch in small_batches(batches, 2_000, BATCH_CHARS):
             seen: dict[bytes, int] = {}
             rows, settled, pieces = [], [], []
-            for key, text, first, shared in zip(batch["text_key"], batch["text"], batch["first"], batch["files"], strict=True):
+            for key, text, shared in batch.sort_values("doc_id")[["doc_id", "text", "files"]].itertuples(index=False):
                 data = _bytes(text)
                 own = _short(files(data, length), parts)
+                if not len(own):
+                    continue
                 low, high = _runs(own)
                 chosen = np.isin(own[low], np.asarray(shared, np.int64).astype(np.uint64))
                 for start, end in zip(low[chosen].tolist(), (high[chosen] + length - 1).tolist(), strict=True):
                     piece = data[start:end]
-                    if seen.setdefault(piece, first) < first:  # an earlier document here holds it whole
+                    if seen.setdefault(piece, key) < key:  # an earlier document here holds it whole
                         settled.append((key, start, end))
                     else:
-                        rows.append((own[start] % n, key, first, start, end - start))
+                        rows.append((own[start] % n, key, start, end - start))
                         pieces.append(piece)
             if settled:
                 keys, start, end = np.array(settled, np.int64).T
                 for row in _parcels(keys.astype(np.uint64) % n, True, keys=keys, starts=start, sizes=end - start):
-                    yield row.assign(firsts=b"", data=b"")
+                    yield row.assign(data=b"")
             if rows:
                 part = np.array([r[0] for r in rows], np.uint64)
-                keys, firsts, starts, sizes = (np.array([r[c] for r in rows], np.int64) for c in range(1, 5))
+                keys, starts, sizes = (np.array([r[c] for r in rows], np.int64) for c in range(1, 4))
                 order = np.argsort(part, kind="stable")
                 held = [b"".join(pieces[i] for i in order[a:b]) for a, b in zip(*_runs(part[order]), strict=True)]
-                parcels = _parcels(part, False, keys=keys, starts=starts, sizes=sizes, firsts=firsts)
+                parcels = _parcels(part, False, keys=keys, starts=starts, sizes=sizes)
                 for row, data in zip(parcels, held, strict=True):
                     yield row.assign(data=data)
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         keys, starts, sizes = (np.frombuffer(b"".join(group[c]), np.int64) for c in ("keys", "starts", "sizes"))
         if group["known"].iloc[0]:
-            return pd.DataFrame({"text_key": keys, "start": starts, "end": starts + sizes})
-        firsts = np.frombuffer(b"".join(group["firsts"]), np.int64)
-        names = string_names(np.frombuffer(b"".join(group["data"]), np.uint8), length)
-        strings = sizes - length + 1
-        piece = np.repeat(np.arange(len(sizes)), strings)
-        place = np.arange(len(piece)) - np.repeat(np.cumsum(strings) - strings, strings)
-        names = names[(np.cumsum(sizes) - sizes)[piece] + place]
-        order = np.lexsort((firsts[piece], names))
-        low, high = _runs(names[order]) if len(order) else (np.zeros(0, int),) * 2
-        repeated = np.zeros(len(order), bool)
-        repeated[order] = firsts[piece[order]] > np.repeat(firsts[piece[order]][low], high - low)
+            return pd.DataFrame({"doc_id": keys, "start": starts, "end": starts + sizes})
+        data = b"".join(group["data"])
+        names = _named_strings(data, sizes, length)
+        piece = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes - length + 1)
+        skipped = np.arange(len(sizes)) * (length - 1)  # bytes of data that start no string, before each piece
+        repeated = np.zeros(len(names), bool)
+        slices = math.ceil(len(names) / SLICE_BYTES)
+        for now in range(slices):
+            at = np.flatnonzero(names % np.uint64(slices) == now)
+            if not len(at):
+                continue
+            owner = keys[piece[at]]
+            order = np.lexsort((owner, names[at]))
+            at, owner = at[order], owner[order]
+            low, high = _runs(names[at])
+            first = np.repeat(low, high - low)
+            later = np.flatnonzero(owner > owner[first])
+            here, there = at[later], at[first[later]]
+            repeated[here] = _same_bytes(data, here + skipped[piece[here]], there + skipped[piece[there]], length)
         at = np.flatnonzero(repeated)
         if not len(at):
-            return pd.DataFrame({"text_key": [], "start": [], "end": []})
-        low, high = _runs(at - np.arange(len(at)) + piece[at] * len(order))  # stretches inside one piece
+            return pd.DataFrame({"doc_id": [], "start": [], "end": []})
+        low, high = _runs(at - np.arange(len(at)) + piece[at].astype(np.int64) * len(names))  # stretches inside one piece
         begin, last = at[low], at[high - 1]
-        offset = starts[piece[begin]]
-        return pd.DataFrame(
-            {"text_key": keys[piece[begin]], "start": offset + place[begin], "end": offset + place[last] + length}
-        )
+        offset = starts[piece[begin]] - (np.cumsum(sizes) - sizes - skipped)[piece[begin]]
+        return pd.DataFrame({"doc_id": keys[piece[begin]], "start": offset + begin, "end": offset + last + length})
 
-    sent = texts.mapInPandas(
-        send, "part int, known boolean, keys binary, starts binary, sizes binary, firsts binary, data binary"
+    sent = texts.select("doc_id", "text", "files").mapInPandas(
+        send, "part int, known boolean, keys binary, starts binary, sizes binary, data binary"
     )
-    found = sent.groupBy("part", "known").applyInPandas(settle, "text_key long, start long, end long")
-    return found.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    found = sent.groupBy("part", "known").applyInPandas(settle, "doc_id long, start long, end long")
+    return found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[Column, ...] = ()) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id, text``).
 
-    The columns named in ``carry`` come along as the struct ``carried``.
+    The columns ``carry`` of ``docs`` come along as the struct ``carried``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with a
     smaller ``doc_id``; ``kept`` are the other bytes of the UTF-8 text in order, and ``n_spans``
     counts the stretches taken out. Strings are judged on the texts as given and never cross
-    documents. Null texts count as empty. Equal texts are looked at once: all copies but those of the
-    first id are removed whole, if they are as long as one string.
+    documents. Null texts count as empty. Of equal texts only that with the smallest id is compared with others:
+    the rest are removed whole, if they are as long as one string. Rows that repeat a ``doc_id`` (and its text)
+    take nothing from each other, and rows without one stay as they are. An empty table gives no rows.
     """
-    carried = [F.struct(*carry).alias("carried")] if carry else []
-    docs = docs.select("doc_id", F.xxhash64(F.lit(length), "text").alias("text_key"), "text", *carried)
+    carried, carries = [F.struct(*carry).alias("carried")] if carry else [], bool(carry)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, math.ceil(size / PART_BYTES))
-    first = docs.groupBy("text_key").agg(F.min("doc_id").alias("first"))
-    shared = first.join(_shared_files(docs, length, parts), "text_key", "left")
-    spans = _repeated_spans(docs.join(shared, "text_key", "left"), length, parts)
+    named = docs.where(F.col("doc_id").isNotNull())
+    texts = named.select("doc_id", "text")
+    firsts = named.groupBy(F.md5(F.col("text").cast("binary"))).agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    shared = _shared_files(texts.join(firsts, "doc_id"), length, parts)
+    spans = _repeated_spans(texts.join(shared, "doc_id"), length, parts)
+    spans = firsts.join(spans, "doc_id", "left").withColumn("first", F.lit(True))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
@@ -233,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
             for doc_id, text, first, spans in zip(batch["doc_id"], batch["text"], batch["first"], batch["spans"], strict=True):
                 data, kept, at, count = _bytes(text), [], 0, 0
                 found = [(s["start"], s["end"]) for s in spans] if spans is not None else []
-                if doc_id != first:
+                if first is None:
                     found = [(0, len(data))] if len(data) >= length else []
                 for start, end in found:
                     if start > at or not count:
@@ -242,12 +279,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
                     at = max(at, end)
                 kept = b"".join([*kept, data[at:]])
                 out.append((doc_id, len(data), len(data) - len(kept), count, kept))
-            found = pd.DataFrame(out, columns=names, index=batch.index)
-            yield found.assign(carried=batch["carried"]) if carry else found
+            found = pd.DataFrame(out, columns=names, index=batch.index).astype({"doc_id": "Int64"})
+            yield found.assign(carried=batch["carried"]) if carries else found
 
-    known = docs.join(first.join(spans, "text_key", "left"), "text_key", "left").drop("text_key")
+    known = named.join(spans, "doc_id", "left")
+    known = known.unionByName(docs.where(F.col("doc_id").isNull()).withColumn("first", F.lit(True)), allowMissingColumns=True)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    kind = f", carried {docs.schema['carried'].dataType.simpleString()}" if carried else ""
+    kind = f", carried {docs.schema['carried'].dataType.simpleString()}" if carries else ""
     return known.mapInPandas(cut, schema + kind)
 
 

@@ -13,6 +13,9 @@ import pandas as pd
 #: Encoded words a Python worker remembers before it forgets the oldest; bounds its memory only.
 WORDS_KEPT = 1_000_000
 
+#: Characters of text in one frame where a step gathers results from all its texts.
+BATCH_CHARS = 8_000_000
+
 #: A mark that ends a word and stands alone, so it is always a token run of its own.
 LONE_MARK = re.compile(r"([a-zA-Z])([.,]) ")
 
@@ -63,8 +66,17 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-def small_batches(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
-    """The same rows in frames of at most ``rows``, so that work arrays stay small."""
+def small_batches(batches: Iterator[pd.DataFrame], rows: int = 256, chars: int = 0) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at most ``rows``, so that work arrays stay small.
+
+    With ``chars`` a frame also ends once the lengths of its ``text`` column add up to that many.
+    """
     for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.iloc[start : start + rows]
+        start = 0
+        upto = batch["text"].str.len().fillna(0).cumsum().to_numpy() if chars else None
+        while start < len(batch):
+            end = min(start + rows, len(batch))
+            if chars:
+                end = min(end, int(upto.searchsorted(upto[start] + chars, "right")))
+            yield batch.iloc[start:end]
+            start = end

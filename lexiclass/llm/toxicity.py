@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from lexiclass.sources.tables import read_table
 TRAINING_ROWS = 30_000
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.7
-#: Shortest and longest word beginning that can become an entry.
+#: Shortest and longest word beginning that can become an entry. Shorter words count as a whole.
 ENTRY_CHARS = (4, 10)
 
 # Characters written in place of a Latin letter: Cyrillic, Greek, digits and signs.
@@ -38,9 +39,12 @@ class _Folding(dict):
 
     def __missing__(self, code: int) -> str | None:
         char = chr(code)
+        base, *marks = unicodedata.normalize("NFD", char)
+        if all(map(unicodedata.combining, marks)):  # an accent counts as little in one piece as written apart
+            char = base
         if 0xFF01 <= code <= 0xFF5E:  # full-width forms lie at a fixed distance from ASCII
             char = chr(code - 0xFEE0).lower()
-        if code in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF):  # invisible
+        if unicodedata.combining(char) or code in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF):  # invisible
             self[code] = None
             return None
         self[code] = found = LOOKALIKES.get(char, char if char.isalpha() else " ")
@@ -51,7 +55,7 @@ _FOLDING = _Folding()
 
 
 def fold(text: str | None) -> str:
-    """The words of a text in lower case, with look-alike characters undone and one space around each.
+    """The words of a text in lower case, without accents, with look-alike characters undone and one space around each.
 
     ``l`` and ``i`` fall together, because the digit 1 may stand for either.
     """
@@ -96,7 +100,8 @@ class ToxicLexicon:
 
 def _beginnings(folded: str) -> set[str]:
     low, high = ENTRY_CHARS
-    return {word[:n] for word in set(folded.split()) for n in range(low, min(len(word), high) + 1)}
+    words = set(folded.split())
+    return {word[:n] for word in words for n in range(low, min(len(word), high) + 1)} | {f"{w} " for w in words if len(w) < low}
 
 
 def learn_lexicon(

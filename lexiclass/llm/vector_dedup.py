@@ -80,7 +80,8 @@ def tile_links(vectors: DataFrame, threshold: float) -> DataFrame:
                 yield batch.assign(strip=np.floor(x @ axes[:, 0] / np.linalg.norm(x, axis=1) / width).astype(int))
 
     at = job_dir(spark, "vector_strips", unique=True)
-    vectors.mapInPandas(find_strip, "vec_id long, embedding array<float>, group int, strip int").write.parquet(at)
+    kind, label = (vectors.schema[c].dataType.simpleString() for c in ("embedding", "label"))
+    vectors.mapInPandas(find_strip, f"vec_id long, embedding {kind}, group {label}, strip int").write.parquet(at)
     placed = spark.read.parquet(at)
     placed = with_tiles(placed, F.ceil(F.count("*") / TILE_ROWS), "vec_id")
 

@@ -18,6 +18,30 @@ def test_rates_bring_soft_totals_to_their_targets(spark):
     p = np.stack(rated["posteriors"])
     got = (rated["tokens"] * rated["rate"]).to_numpy() @ p
     assert np.allclose(got, rated["tokens"].to_numpy() @ p * wanted, rtol=0.01) and rated["rate"].min() >= 0
+    # The settings that jobs use keep every total within a ten-thousandth of the corpus.
+    rated = members.withColumn("rate", mixing.fit_rates(members, lambda totals: totals * wanted)).toPandas()
+    off = (rated["tokens"] * rated["rate"]).to_numpy() @ p - rated["tokens"].to_numpy() @ p * wanted
+    assert np.abs(off).max() <= 1e-4 * rated["tokens"].sum()
+
+
+def test_rates_without_repeats_come_as_close_as_they_can(spark):
+    rng = np.random.default_rng(3)
+    shares = rng.dirichlet([0.3, 0.6], 400)
+    tokens = rng.integers(0, 900, 400)
+    rows = [(i, int(t), s.tolist()) for i, (t, s) in enumerate(zip(tokens, shares, strict=True))]
+    members = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
+    present = tokens @ shares
+    wanted = present * [0.1, 1.0]
+    rates = np.array([r[0] for r in members.select(mixing.fit_rates(members, lambda _: wanted, most=1.0)).collect()])
+
+    def error(rates):
+        return (((tokens * rates) @ shares - wanted) ** 2 / present).sum()
+
+    plain = np.ones(400)  # plain projected gradient with many small steps
+    for _ in range(20_000):
+        gradient = shares @ (((tokens * plain) @ shares - wanted) / present)
+        plain = np.clip(plain - 0.3 * gradient, 0, 1)
+    assert rates.min() >= 0 and rates.max() <= 1 and error(rates) <= error(plain) * 1.02 + 1e-6 * tokens.sum()
 
 
 def test_junk_is_thinned_and_clean_texts_stay(spark):

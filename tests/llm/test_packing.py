@@ -45,10 +45,18 @@ def test_sequences_hold_every_token_once(spark, group):
     packed = packing.pack(pieces, 128, group).collect()
     assert len(packed) == pieces.count()
     total = sum(r["length"] for r in packed)
-    out = packing.sequences(packing.pack(pieces, 128, group)).collect()
+    assert packing.pack(pieces.limit(0), 128).count() == 0
+    out = packing.sequences(pieces, 128, group * 40).collect()
     assert sum(len(r["ids"]) for r in out) == total and max(len(r["ids"]) for r in out) <= 128
     assert len(out) <= total / 128 + pieces.count() / group + 2
-    one = next(r for r in packed if r["doc_id"] == 10)
-    ids = next(r["ids"] for r in out if r["sequence_id"] == one["sequence_id"])
-    assert ids[one["offset"] + one["length"] - 1] == packing.END_OF_DOCUMENT
-    assert packing.pack(pieces.limit(0), 128).count() == 0
+    assert packing.sequences(pieces.limit(0), 128).count() == 0
+
+    parts = {}  # every document can be put together again from the sequences
+    for r in out:
+        ends = [*r["offsets"][1:], len(r["ids"])]
+        for doc_id, piece, start, end in zip(r["doc_ids"], r["pieces"], r["offsets"], ends, strict=True):
+            parts.setdefault((doc_id, piece), []).append(r["ids"][start:end])
+    encoder = WordEncoder(tokenizer_json())
+    for doc_id, text, _ in rows[:151]:
+        ids = np.frombuffer(encoder.encode(text or ""), "<u4").tolist() + [packing.END_OF_DOCUMENT]
+        assert sum((parts[doc_id, n][0] for n in range(-(-len(ids) // 128))), []) == ids

@@ -21,8 +21,8 @@ def test_stages_act_in_turn(spark, tmp_path):
     docs[21][1] += " " + passage
     docs[22][1] = "é" + passage + " " + docs[22][1]
     docs += [[900, None], [901, ""]]
-    rows = [(i, t, "en", None, len(t or "")) for i, t in docs]
-    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(i, t, "en", None, len(t or ""), "x", 7) for i, t in docs]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, changed string, n_removed int"
     spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = spark.read.parquet(f"{tmp_path}/documents.parquet")
@@ -33,10 +33,12 @@ def test_stages_act_in_turn(spark, tmp_path):
             assert out.columns == kept.columns
         out.write.parquet(f"{tmp_path}/{name.replace(' ', '_')}")
         kept = spark.read.parquet(f"{tmp_path}/{name.replace(' ', '_')}")
-        seen[name] = {r["doc_id"]: r.asDict() for r in kept.collect()}
+        seen[name] = {r["doc_id"]: r.asDict() for r in kept.collect()} if name != "packing" else kept.collect()
     clean = {i for i, _ in docs if i >= 900 or i % 5}
     assert set(seen["toxicity"]) == clean
-    assert set(seen["near duplicates"]) == clean - {11} == set(seen["mixing"]) == set(seen["packing"])
+    assert set(seen["near duplicates"]) == clean - {11} == set(seen["mixing"])
+    assert {i for r in seen["packing"] for i in r["doc_ids"]} == set(seen["mixing"])
     after = seen["repeated passages"]
     assert passage in after[21]["text"] and passage not in after[22]["text"] and after[22]["text"].startswith("é")
+    assert all((r["changed"], r["n_removed"]) == ("x", 7) for r in after.values())
     assert all(r["n_chars"] == len(r["text"] or "") for r in after.values()) and after[900]["text"] is None

@@ -23,6 +23,7 @@ def texts(n, seed):
 
 def test_folding_undoes_disguise():
     assert tox.fold("Z0rgbl​at!") == tox.fold("zоrgblat") == " zorgbiat "
+    assert tox.fold("zórg") == tox.fold("zo\u0301rg") == " zorg "
     assert tox.fold("ＺＯＲＧ") == " zorg " and tox.fold(None).strip() == ""
 
 
@@ -40,6 +41,14 @@ def test_learned_lexicon_judges_unseen_texts(spark):
     assert all((score >= tox.THRESHOLD) == bool(toxic) for toxic, score in scored.collect())
 
 
+def test_short_words_are_learned_whole(spark):
+    rng = random.Random(5)
+    rows = [(" ".join([*rng.choices(PLAIN, k=20), ["zq", "zqa", "of"][i % 3]]), int(i % 3 == 0)) for i in range(300)]
+    lexicon = tox.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert lexicon.weights.keys() == {"zq "}
+    assert lexicon.matcher()("a ZQ, b") > 0 == lexicon.matcher()("a zqa b")
+
+
 def test_only_near_copies_count_as_one_text(spark):
     rng = random.Random(3)
     common = [p + end for p in PLAIN for end in ("", "ed", "er", "ing")]
