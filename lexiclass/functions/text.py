@@ -92,14 +92,14 @@ def content_md5(content: Column) -> Column:
     return F.md5(content)
 
 
-def hash_bucket10(content: Column) -> Column:
-    """First 8 hex digits of the content MD5, read as an unsigned number, modulo 10."""
-    return F.conv(F.substring(F.md5(content), 1, 8), 16, 10).cast("bigint") % 10
+def hash_bucket(content: Column, buckets: int) -> Column:
+    """First 8 hex digits of the content MD5, read as an unsigned number, modulo ``buckets``."""
+    return F.conv(F.substring(F.md5(content), 1, 8), 16, 10).cast("bigint") % buckets
 
 
 def hash_split(content: Column, train_buckets: int = 7) -> Column:
     """'train' for buckets below ``train_buckets`` of ten, else 'test'."""
-    return F.when(hash_bucket10(content) < train_buckets, F.lit("train")).otherwise(F.lit("test"))
+    return F.when(hash_bucket(content, 10) < train_buckets, F.lit("train")).otherwise(F.lit("test"))
 
 
 def regex_tokens(text: Column, pattern: str = TOKEN_PATTERN) -> Column:

@@ -316,6 +316,33 @@ def segment_runs_report(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("run_length", "runs", spans.alias("candidate_spans"))
 
 
+def custom_word_candidates(spark: SparkSession, folder: str, least_count: int = 5) -> DataFrame:
+    """Words the dictionary may lack: neighbouring tokens of a Han run that stand together more often than chance.
+
+    ``lift`` is how many times more often the pair occurs than if its tokens were paired at random. Equal
+    contents count once. A run's tokens depend on the run alone, so each distinct run is
+    segmented once and counts as often as it occurs.
+    """
+    words = dictionary(spark, folder)
+    contents = clean_corpus(spark, folder).select("content").distinct()
+    pieces = contents.select(F.explode(T.regex_tokens(F.col("content"), T.PIECE_PATTERN)).alias("run"))
+    runs = pieces.where(F.col("run").rlike(T.HAN_RUN_PATTERN) & (F.length("run") > 1)).groupBy("run").agg(F.count("*").alias("n"))
+    runs = checkpointed(runs.withColumn("run_id", F.monotonically_increasing_id()))
+    tokens = LX.segment(runs, words, "best_path", "run_id", "run", keep=("n",))
+
+    following = F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(0)))
+    neighbours = F.arrays_zip(F.slice("tokens", 1, F.size(following)).alias("left_token"), following.alias("right_token"))
+    pairs = tokens.select("n", F.inline(neighbours)).groupBy("left_token", "right_token").agg(F.sum("n").alias("pair_count"))
+    pairs = checkpointed(pairs)
+    total = pairs.agg(F.sum("pair_count")).first()[0] or 0
+    left = pairs.groupBy("left_token").agg(F.sum("pair_count").cast("double").alias("lefts"))
+    right = pairs.groupBy("right_token").agg(F.sum("pair_count").cast("double").alias("rights"))
+    often = pairs.where(F.col("pair_count") >= least_count).withColumn("word", F.concat("left_token", "right_token"))
+    unknown = often.join(words.select("word"), "word", "left_anti").join(left, "left_token").join(right, "right_token")
+    lift = F.col("pair_count") * F.lit(float(total)) / (F.col("lefts") * F.col("rights"))
+    return unknown.select("left_token", "right_token", "word", "pair_count", lift.alias("lift"))
+
+
 def vocabulary_drift(spark: SparkSession, folder: str, k: int = FT.DEFAULT_VOCAB_SIZE) -> DataFrame:
     """Terms that enter or leave the vocabulary from one crawl month to the next.
 

@@ -131,6 +131,11 @@ class StoredPipeline:
             vec = self.indexer().transform(vec)
         return vec
 
+    def score_labelled(self, articles: DataFrame) -> DataFrame:
+        """:meth:`score` for articles with labels, also those that the classifier never learned."""
+        docs = segment_corpus(articles, self.dictionary, self.stopwords, self.settings)
+        return self.score(self.vectorizer().transform(docs))
+
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``prediction``, ``predicted_label`` and ``probability_of_prediction`` (or ``margin``)."""
         from lexiclass.operators.classify import score

@@ -24,9 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexiclass.functions.text import utc_day
 from lexiclass.operators import ingest as IN
+from lexiclass.operators import metrics as MT
 from lexiclass.operators.lexicon import dictionary_stats
 from lexiclass.plans.models import pipeline_dir, score_articles
 from lexiclass.plans.pipeline import StoredPipeline
+from lexiclass.plans.scores import POSITIVE_LABELS
 from lexiclass.session import job_dir
 from lexiclass.sources import tables as TB
 from lexiclass.sources import versioned
@@ -174,3 +176,57 @@ def stream_accuracy_by_day(spark: SparkSession, folder: str, out_dir: str | None
     daily = read_current(spark, f"{out}/daily")
     acc = F.when(F.col("reviewed") > 0, F.col("correct") / F.col("reviewed"))
     return daily.select("score_day", "task", "model", "scored", "reviewed", "correct", acc.alias("accuracy"))
+
+
+# -- ranking quality by day ------------------------------------------------------------
+_DAILY = ["score_day", "task", "model"]
+_COUNTED = "score_id long, task string, model string, score double, is_positive boolean, score_day date"
+_AREAS = "score_day date, task string, model string, positives long, negatives long, area_under_roc double, batch_id long"
+
+
+def start_auc_by_day(
+    spark: SparkSession, source: str, out_dir: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
+) -> StreamingQuery:
+    """Keep the exact area under the ROC curve of each day, binary task and model up to date.
+
+    Both tables are only ever appended to, and plain Spark readers can open them. ``out_dir/counted`` holds the rows
+    that count, by day. After each batch the days it touched are ranked anew from there, and their figures
+    appended to ``out_dir/areas``. A batch that is replayed after a restart appends the same
+    rows again; rows equal in ``score_id`` count once, so it changes nothing.
+    """
+    counted, areas = f"{out_dir}/counted", f"{out_dir}/areas"
+    spark.createDataFrame([], _AREAS).write.mode("ignore").parquet(areas)  # so that readers find a table before the first batch
+    positive = F.create_map(*[F.lit(x) for pair in POSITIVE_LABELS.items() for x in pair])
+    rows = file_stream(spark, source, files_per_trigger)
+    rows = rows.where(F.col("task").isin(*POSITIVE_LABELS) & F.col("actual").isNotNull() & F.col("score").isNotNull()).select(
+        "score_id",
+        "task",
+        "model",
+        "score",
+        (F.col("actual") == positive[F.col("task")]).alias("is_positive"),
+        utc_day(F.col("scored_at")).alias("score_day"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("append").partitionBy("score_day").parquet(counted)
+        known = session.read.schema(_COUNTED).parquet(counted)
+        touched = known.join(F.broadcast(batch.select("score_day").distinct()), "score_day", "left_semi")
+        figures = MT.area_under_roc(touched.dropDuplicates(["score_id"]), _DAILY)
+        figures.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(areas)
+
+    return _run(rows.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
+
+
+def read_auc_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest figures of each day, task and model that :func:`start_auc_by_day` wrote."""
+    figures = ["positives", "negatives", "area_under_roc"]
+    newest = spark.read.schema(_AREAS).parquet(f"{out_dir}/areas").groupBy(*_DAILY)
+    return newest.agg(F.max_by(F.struct(*figures), "batch_id").alias("newest")).select(*_DAILY, "newest.*")
+
+
+def stream_score_log_auc_by_day(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the stream over ``score_log`` until it has caught up; return the daily areas."""
+    out = out_dir or job_dir(spark, "stream_auc", unique=True)
+    start_auc_by_day(spark, f"{folder}/{TB.SCORE_LOG}.parquet", out).awaitTermination()
+    return read_auc_by_day(spark, out)

@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from lexiclass.plans import corpus, models, scores
@@ -140,3 +141,32 @@ def test_classifying_a_stream_survives_restarts(spark, sf001, tmp_path):
     got = jobs.read_batches(spark, f"{tmp_path}/out/predictions").select("line_id", "predicted_label")
     want = models.score_unlabelled_articles(spark, sf001, f"{tmp_path}/batch", path).select("line_id", "predicted_label")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_word_candidates_equal_a_walk_through_the_texts(spark, sf001):
+    texts = {}
+    articles = corpus.clean_corpus(spark, sf001).select("line_id", "content")
+    for r in corpus.segment_best_path(spark, sf001).join(articles, "line_id").collect():
+        texts[r["content"]] = r["tokens"]
+    pairs = Counter()
+    for content, tokens in texts.items():
+        end, before = 0, None
+        for token in tokens:
+            start = content.index(token, end)
+            han = regex.fullmatch(r"\p{Han}+", token) is not None
+            if han and before is not None and start == end:  # nothing stands between the two
+                pairs[before, token] += 1
+            end, before = start + len(token), token if han else None
+    lefts, rights = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        lefts[a] += n
+        rights[b] += n
+    known = {r["word"] for r in corpus.dictionary(spark, sf001).collect()}
+    want = {
+        (a, b, a + b, n): n * sum(pairs.values()) / (lefts[a] * rights[b])
+        for (a, b), n in pairs.items()
+        if n >= 5 and a + b not in known
+    }
+    found = {tuple(r)[:4]: r["lift"] for r in corpus.custom_word_candidates(spark, sf001).collect()}
+    assert found.keys() == want.keys() and want
+    assert all(found[key] == pytest.approx(lift) for key, lift in want.items())

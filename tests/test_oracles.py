@@ -44,6 +44,7 @@ JOBS = {
     "stream_ingest_lines": streams.stream_ingest_lines,
     "stream_label_counts": streams.stream_label_counts,
     "stream_accuracy_by_day": streams.stream_accuracy_by_day,
+    "stream_score_log_auc_by_day": streams.stream_score_log_auc_by_day,
 }
 
 

@@ -8,7 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lexiclass.operators import ingest as IN
+from lexiclass.plans.oracles import ORACLE_SQL
 from lexiclass.streaming import jobs
+from tests.compare import diff, duckdb_rows, spark_rows
 
 
 def test_ingest_survives_restart(spark, sf001):
@@ -35,3 +37,17 @@ def test_accuracy_by_day_ignores_redelivery(spark, sf001):
     total = got.agg(F.sum("scored")).first()[0]
     distinct = spark.read.parquet(os.path.join(sf001, "score_log.parquet")).select("score_id").distinct().count()
     assert total == distinct
+
+
+def test_daily_areas_survive_late_and_repeated_rows_and_restarts(spark, sf001):
+    log = spark.read.parquet(os.path.join(sf001, "score_log.parquet"))
+    src, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    for part in (2, 0, 1):  # every part holds rows of all days, so most arrive late
+        again = log.where(F.pmod(F.col("score_id"), F.lit(7)) == 0)
+        log.where(F.pmod(F.col("score_id"), F.lit(3)) == part).unionByName(again).coalesce(1).write.mode("append").parquet(src)
+        jobs.start_auc_by_day(spark, src, out).awaitTermination()
+    got = jobs.read_auc_by_day(spark, out)
+    columns = ["score_day", "task", "model", "positives", "negatives", "area_under_roc"]
+    want = duckdb_rows(sf001, ORACLE_SQL["stream_score_log_auc_by_day"], columns)
+    found = spark_rows(got, columns)
+    assert found == want, diff(found, want)
