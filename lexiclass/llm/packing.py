@@ -19,7 +19,7 @@ END_OF_DOCUMENT = 1
 #: Pieces packed together by one task. Each such group leaves at most a few sequences part full.
 GROUP_PIECES = 50_000
 #: Tokens packed together by one task where the ids come along.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 1_000_000
 
 
 def token_pieces(
