@@ -111,12 +111,22 @@ def _beside_groups(rows: DataFrame, per_group: DataFrame, group_cols: list[str])
     return rows.join(per_group, group_cols) if group_cols else rows.crossJoin(per_group)
 
 
+def _edges_passed(n_edges: int) -> Column:
+    """How many of the sorted ``_edges``, ``n_edges`` at most, lie below ``score``, by binary search."""
+    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(n_edges.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get("_edges", passed + stride - 1) < F.col("score"), passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _with_bucket(per_score: DataFrame, group_cols: list[str], buckets: int) -> DataFrame:
     """Add ``bucket``: ranges of scores that hold about equally many different ones, whatever their spread."""
     parts = [i / buckets for i in range(1, buckets)]
     edges = per_score.groupBy(*group_cols).agg(F.percentile_approx("score", parts, 10_000).alias("_edges"))
     joined = _beside_groups(per_score, edges, group_cols)
-    return joined.withColumn("bucket", F.size(F.filter("_edges", lambda e: e < F.col("score")))).drop("_edges")
+    return joined.withColumn("bucket", _edges_passed(len(parts))).drop("_edges")
 
 
 def _auc_from_below(contrib: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -177,12 +187,7 @@ def approx_area_under_roc(scored: DataFrame, group_cols: list[str], score_col: s
     n_edges = max(1, (bins - 1) // 2)
     parts = [i / (n_edges + 1) for i in range(1, n_edges + 1)]
     edges = rows.groupBy(*group_cols).agg(F.array_distinct(F.percentile_approx("score", parts, 10_000)).alias("_edges"))
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(n_edges.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get("_edges", passed + stride - 1) < F.col("score"), passed + stride).otherwise(passed)
-
-    binned = _beside_groups(rows, edges, group_cols).withColumn("_passed", F.aggregate(strides, F.lit(0), advance))
+    binned = _beside_groups(rows, edges, group_cols).withColumn("_passed", _edges_passed(n_edges))
     on_edge = F.coalesce(F.get("_edges", F.col("_passed")) == F.col("score"), F.lit(False))
     binned = binned.select(*group_cols, "pos", (2 * F.col("_passed") + on_edge.cast("int")).alias("bucket"))
     per_bin = binned.groupBy(*group_cols, "bucket").agg(F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg"))

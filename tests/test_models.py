@@ -32,8 +32,9 @@ def test_lr_probabilities_and_quality(lr_fit):
     assert set(r["predicted_label"] for r in scored.select("predicted_label").distinct().collect()) <= set(lr_fit.pipeline.labels)
 
 
-def test_lr_roundtrip_predicts_the_same(spark, sf001):
-    rows = models.lr_model_roundtrip(spark, sf001).collect()
+@pytest.mark.parametrize("roundtrip", [models.lr_model_roundtrip, models.dt_model_roundtrip])
+def test_reloaded_model_predicts_the_same(spark, sf001, roundtrip):
+    rows = roundtrip(spark, sf001).collect()
     assert rows and all(r["predicted_label"] == r["reloaded_label"] and r["probability_delta"] == 0 for r in rows)
 
 
