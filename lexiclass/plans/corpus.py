@@ -19,7 +19,7 @@ from lexiclass.operators.topk import top_k_per_group
 from lexiclass.plans.pipeline import TextSettings, segment_corpus, segment_tokens
 from lexiclass.session import checkpointed, job_dir
 from lexiclass.sources import tables as TB
-from lexiclass.sources import versioned
+from lexiclass.sources import partitions
 
 # Per-side caps of the balanced sample: 10000 training and 5000 test articles per label.
 SAMPLE_CAPS = {"train": 10000, "test": 5000}
@@ -105,17 +105,12 @@ def write_ingest(lines: DataFrame, articles_path: str, quarantine_path: str) ->
     """
     spark = lines.sparkSession
     judged = IN.line_status(lines)
-    ok_version, rest_version = versioned.new_version(articles_path), versioned.new_version(quarantine_path)
-    judged.where(F.col("status") == IN.OK).select(
-        "line_id", "label", "title", "time", "content", "shard", "feed"
-    ).write.parquet(ok_version)
-    judged.where(F.col("status") != IN.OK).select(
-        "line_id", "status", "shard", "feed", "fetched_at", "value"
-    ).write.parquet(rest_version)
-    versioned.commit(spark, ok_version)
-    versioned.commit(spark, rest_version)
-    ok = spark.read.parquet(versioned.latest(spark, articles_path)).select("line_id", F.lit(IN.OK).alias("status"), "label")
-    rest = spark.read.parquet(versioned.latest(spark, quarantine_path)).select(
+    ok = judged.where(F.col("status") == IN.OK).select("line_id", "label", "title", "time", "content", "shard", "feed")
+    rest = judged.where(F.col("status") != IN.OK).select("line_id", "status", "shard", "feed", "fetched_at", "value")
+    ok_version = partitions.write_version(ok, articles_path)
+    rest_version = partitions.write_version(rest, quarantine_path)
+    ok = spark.read.parquet(ok_version).select("line_id", F.lit(IN.OK).alias("status"), "label")
+    rest = spark.read.parquet(rest_version).select(
         "line_id", "status", F.lit(None).cast("string").alias("label")
     )
     return ok.unionByName(rest)

@@ -25,7 +25,7 @@ from lexiclass.plans import corpus as CP
 from lexiclass.plans.pipeline import SPACED, StoredPipeline, TextSettings, segment_corpus
 from lexiclass.session import checkpointed, job_dir
 from lexiclass.sources import tables as TB
-from lexiclass.sources import versioned
+from lexiclass.sources import partitions
 
 PREVIEW_ROWS = 100
 
@@ -472,15 +472,12 @@ def score_unlabelled_articles(
 ) -> DataFrame:
     """Score every parseable line with the stored LR pipeline and publish the predictions.
 
-    Each run writes a new committed version of the predictions table; readers take the
-    newest, so a rerun replaces the earlier predictions without deleting them.
+    Each run adds a ``version`` to the predictions table. Readers take the newest, so a rerun
+    replaces the earlier predictions without deleting them.
     """
     pipeline = StoredPipeline.load(spark, path or pipeline_dir(spark, folder, "lr"))
     out = out_path or job_dir(spark, f"predictions/{CP.folder_key(folder)}")
-    version = versioned.new_version(out)
-    score_articles(pipeline, CP.news_lines(spark, folder)).write.parquet(version)
-    versioned.commit(spark, version)
-    return spark.read.parquet(version)
+    return spark.read.parquet(partitions.write_version(score_articles(pipeline, CP.news_lines(spark, folder)), out))
 
 
 # -- sweeps and binary tasks -------------------------------------------------------------

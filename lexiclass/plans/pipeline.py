@@ -7,9 +7,8 @@ A stored pipeline folder holds:
 * ``stages`` -- a Spark ML ``PipelineModel`` with the stop-word remover, the count
   vectoriser, the label indexer and, once trained, the classifier.
 
-Saving writes a new committed version below the folder (see
-``lexiclass.sources.versioned``), so it replaces what loaders see without deleting the
-earlier version; loading a folder with no committed version raises a
+Saving adds a new version below the folder (see ``lexiclass.sources.partitions``), so it
+replaces what loaders see without deleting the earlier one; loading a folder without any raises a
 ``FileNotFoundError`` that names the path, so scoring never silently refits.
 """
 
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexiclass.operators import features as FT
 from lexiclass.operators import lexicon as LX
 from lexiclass.operators import tokens as TK
-from lexiclass.sources import versioned
+from lexiclass.sources import partitions
 
 # Mode of texts whose words are spaced: letter runs and numbers are the tokens, no dictionary is used.
 SPACED = "spaced"
@@ -147,8 +146,8 @@ class StoredPipeline:
 
     # -- storage -----------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> str:
-        """Write a new version below ``path``; loaders see it once it is committed."""
-        version = versioned.new_version(path)
+        """Write a new version below ``path``, which loaders see once it is complete."""
+        made = partitions.draft(path)
         meta = {
             "settings": asdict(self.settings),
             "labels": self.labels,
@@ -156,24 +155,23 @@ class StoredPipeline:
             "extra": self.extra,
         }
         spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "value string").coalesce(1).write.text(
-            f"{version}/settings"
+            f"{made}/settings"
         )
-        self.dictionary.select("word", "freq", "tag").write.parquet(f"{version}/dictionary")
+        self.dictionary.select("word", "freq", "tag").write.parquet(f"{made}/dictionary")
         stages = [self.remover(), self.vectorizer(), self.indexer()]
         if self.classifier is not None:
             stages.append(self.classifier)
-        PipelineModel(stages=stages).write().save(f"{version}/stages")
-        versioned.commit(spark, version)
-        return version
+        PipelineModel(stages=stages).write().save(f"{made}/stages")
+        return partitions.publish(spark, made, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StoredPipeline":
         """Read the newest version written by :meth:`save`.
 
-        A folder without a committed version raises ``FileNotFoundError``.
+        A folder without any version raises ``FileNotFoundError``.
         """
         try:
-            path = versioned.latest(spark, path)
+            path = partitions.newest(spark, path)
         except FileNotFoundError:
             raise FileNotFoundError(f"no stored pipeline at {path}; run the fitting or training job first") from None
         meta = json.loads(spark.read.text(f"{path}/settings").first()["value"])

@@ -1,14 +1,13 @@
 """Structured Streaming jobs over arriving crawl lines and score-log rows.
 
 Each job reads its source as a file stream, records progress in a checkpoint folder
-below the shared folder and writes through ``foreachBatch``. Every micro-batch writes
-a write-once folder keyed by its batch id and marks it committed when done
-(``lexiclass.sources.versioned``). When a restarted query replays its last
-unfinished batch (same id, same files), the replay writes a second attempt with the
-same key and readers take one committed attempt per key, so restarts neither lose
-nor repeat rows, and nothing is ever deleted. Running counts are kept in the query's
-state store; each batch publishes the whole table (``complete`` mode; the tables are
-small: one row per day and label) and readers take the newest.
+below the shared folder and writes through ``foreachBatch``. Every micro-batch is one
+partition ``batch_id=...`` of the output table (``lexiclass.sources.partitions``), so any Spark
+reader can open it. When a restarted query repeats its last batch (same id, same files),
+that partition is there already or is written now, so restarts neither lose nor repeat
+rows. Running counts are kept in the query's state store; each batch publishes the whole
+table (``complete`` mode; the tables are small: one row per day and label) and readers
+take the newest.
 
 Nothing is dropped for lateness: no watermark limits the counts, so a line published
 months before it was fetched still counts on its fetch day. The de-duplication state
@@ -31,7 +30,7 @@ from lexiclass.plans.pipeline import StoredPipeline
 from lexiclass.plans.scores import POSITIVE_LABELS
 from lexiclass.session import job_dir
 from lexiclass.sources import tables as TB
-from lexiclass.sources import versioned
+from lexiclass.sources import partitions
 
 FILES_PER_TRIGGER = 1
 
@@ -63,23 +62,9 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    version = versioned.new_version(path, key=batch_id)
-    df.write.parquet(version)
-    versioned.commit(df.sparkSession, version)
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows a ``foreachBatch`` writer stored under ``path``, every batch once."""
-    parts = versioned.one_per_key(spark, path)
-    if not parts:
-        raise FileNotFoundError(f"no committed batch at {path}")
-    return spark.read.parquet(*parts)
-
-
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The newest table a complete-mode writer published under ``path``."""
-    return spark.read.parquet(versioned.latest(spark, path))
+    return spark.read.parquet(partitions.newest(spark, path, "batch_id"))
 
 
 # -- ingest ------------------------------------------------------------------------
@@ -90,9 +75,9 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, available_now:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         columns = ["line_id", "label", "title", "time", "content", "shard", "feed", "fetched_at"]
-        _write_batch(batch.where(F.col("status") == IN.OK).select(*columns), f"{out_dir}/articles", batch_id)
+        partitions.write_batch(batch.where(F.col("status") == IN.OK).select(*columns), f"{out_dir}/articles", batch_id)
         columns = ["line_id", "status", "shard", "feed", "fetched_at", "value"]
-        _write_batch(batch.where(F.col("status") != IN.OK).select(*columns), f"{out_dir}/quarantine", batch_id)
+        partitions.write_batch(batch.where(F.col("status") != IN.OK).select(*columns), f"{out_dir}/quarantine", batch_id)
 
     return _run(judged.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
 
@@ -102,7 +87,7 @@ def stream_ingest_lines(spark: SparkSession, folder: str, out_dir: str | None =
     out = out_dir or job_dir(spark, "stream_ingest", unique=True)
     q = start_ingest(spark, f"{folder}/{TB.NEWS_LINES}.parquet", out)
     q.awaitTermination()
-    return read_batches(spark, f"{out}/articles").select("line_id", "label", "title", "time", "content")
+    return spark.read.parquet(f"{out}/articles").select("line_id", "label", "title", "time", "content")
 
 
 # -- scoring -----------------------------------------------------------------------
@@ -120,7 +105,7 @@ def start_classify(
     lines = file_stream(spark, source, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(score_articles(pipeline, batch, stats), f"{out_dir}/predictions", batch_id)
+        partitions.write_batch(score_articles(pipeline, batch, stats), f"{out_dir}/predictions", batch_id)
 
     return _run(lines.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
 
@@ -133,7 +118,7 @@ def stream_classify_lines(
     out = out_dir or job_dir(spark, "stream_classify", unique=True)
     q = start_classify(spark, f"{folder}/{TB.NEWS_LINES}.parquet", path, out)
     q.awaitTermination()
-    return read_batches(spark, f"{out}/predictions").select("line_id", "predicted_label", "probability")
+    return spark.read.parquet(f"{out}/predictions").select("line_id", "predicted_label", "probability")
 
 
 # -- running counts ------------------------------------------------------------------
@@ -143,7 +128,7 @@ def start_label_counts(spark: SparkSession, source: str, out_dir: str, available
     counts = arts.groupBy(utc_day(F.col("fetched_at")).alias("fetch_day"), "label").agg(F.count(F.lit(1)).alias("articles"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out_dir}/counts", batch_id)
+        partitions.write_batch(batch, f"{out_dir}/counts", batch_id)
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
 
@@ -165,7 +150,7 @@ def start_accuracy_by_day(spark: SparkSession, source: str, out_dir: str, availa
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out_dir}/daily", batch_id)
+        partitions.write_batch(batch, f"{out_dir}/daily", batch_id)
 
     return _run(daily.writeStream.outputMode("complete").foreachBatch(write), f"{out_dir}/_checkpoint", available_now)
 

@@ -138,7 +138,7 @@ def test_classifying_a_stream_survives_restarts(spark, sf001, tmp_path):
     for half in (0, 1):
         lines.where(f"line_id % 2 = {half}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
         jobs.start_classify(spark, f"{tmp_path}/lines", path, f"{tmp_path}/out").awaitTermination()
-    got = jobs.read_batches(spark, f"{tmp_path}/out/predictions").select("line_id", "predicted_label")
+    got = spark.read.parquet(f"{tmp_path}/out/predictions").select("line_id", "predicted_label")
     want = models.score_unlabelled_articles(spark, sf001, f"{tmp_path}/batch", path).select("line_id", "predicted_label")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
