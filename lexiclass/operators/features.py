@@ -52,13 +52,17 @@ def term_counts(docs: DataFrame, removed_col: str = "removed") -> DataFrame:
 
 
 def vocabulary_top_k(docs: DataFrame, k: int = DEFAULT_VOCAB_SIZE, removed_col: str = "removed") -> DataFrame:
-    """``term_index, term, term_count`` of the ``k`` most frequent terms.
+    """``term_index, term, term_count`` of the ``k`` most frequent terms."""
+    return top_terms(term_counts(docs, removed_col), k)
 
-    Planned as a partial/final count aggregate followed by a top-k, so no task holds
-    more than ``k`` candidate rows at the end.
+
+def top_terms(counts: DataFrame, k: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """The ``k`` terms with the highest ``term_count``, ties in the order of the terms, numbered as ``term_index``.
+
+    Planned as a top-k, so no task holds more than ``k`` candidate rows at the end.
     """
     order = [F.col("term_count").desc(), F.col("term").asc()]
-    top = term_counts(docs, removed_col).orderBy(*order).limit(k)
+    top = counts.orderBy(*order).limit(k)
     return top.select(
         (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_index"), "term", "term_count"
     )

@@ -174,6 +174,21 @@ def area_under_roc(scored: DataFrame, group_cols: list[str], score_col: str = "s
     return _auc_from_below(contrib, group_cols)
 
 
+def counts_from_above(per_score: DataFrame, group_cols: list[str], counts: list[str], buckets: int = ROC_BUCKETS) -> DataFrame:
+    """Replace the ``counts`` of each score by their totals over all scores of its group that are at least as high.
+
+    Scores are summed inside buckets, and buckets among each other, so no task sorts a whole group.
+    """
+    placed = _with_bucket(per_score, group_cols, buckets)
+    higher = Window.partitionBy(*group_cols).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*group_cols, "bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    above = placed.groupBy(*group_cols, "bucket").agg(*[F.sum(c).alias(c) for c in counts])
+    above = above.select(*group_cols, "bucket", *[F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(f"_{c}_above") for c in counts])
+    placed = placed.select(*group_cols, "bucket", "score", *[F.sum(c).over(inside).alias(c) for c in counts])
+    totals = [(F.col(c) + F.col(f"_{c}_above")).alias(c) for c in counts]
+    return placed.join(above, [*group_cols, "bucket"]).select(*group_cols, "score", *totals)
+
+
 def approx_area_under_roc(scored: DataFrame, group_cols: list[str], score_col: str = "score", positive_col: str = "is_positive", bins: int = 1000) -> DataFrame:
     """Area under the ROC curve with scores grouped into at most ``bins`` bins.
 

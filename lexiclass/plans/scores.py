@@ -99,3 +99,20 @@ def evaluate_score_log(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.join(weighted, GROUP, "left").select(
         *GROUP, "scored", "reviewed", "weighted_precision", "weighted_recall", "weighted_f1"
     )
+
+
+def precision_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """For every score that a topic model gave a label: how precise it is from there upward.
+
+    ``unreviewed`` is the number of predictions that a threshold there would accept without review.
+    Equal scores enter together.
+    """
+    rows = distinct_scores(spark, folder, "task = 'topic' and score is not null and not isnan(score)")
+    counts = {
+        "reviewed": F.col("actual").isNotNull(),
+        "correct": F.col("actual") == F.col("predicted"),
+        "unreviewed": F.col("actual").isNull(),
+    }
+    per_score = rows.groupBy("model", "predicted", "score").agg(*[F.count_if(met).alias(name) for name, met in counts.items()])
+    totals = MT.counts_from_above(per_score, ["model", "predicted"], list(counts))
+    return totals.withColumn("precision", F.when(F.col("reviewed") > 0, F.col("correct") / F.col("reviewed")))

@@ -41,6 +41,7 @@ JOBS = {
     "confusion_matrix": scores.confusion_matrix,
     "per_class_metrics": scores.per_class_metrics,
     "evaluate_score_log": scores.evaluate_score_log,
+    "precision_by_threshold": scores.precision_by_threshold,
     "stream_ingest_lines": streams.stream_ingest_lines,
     "stream_label_counts": streams.stream_label_counts,
     "stream_accuracy_by_day": streams.stream_accuracy_by_day,
