@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions import text as T
@@ -32,6 +32,11 @@ COST_SCALE = 1e6
 _LONG_MAX = 9223372036854775807
 
 
+def trimmed(word: Column) -> Column:
+    """``word`` without Unicode white space at its ends."""
+    return F.regexp_replace(word, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def merge_lexicon(core: DataFrame, custom: DataFrame | None = None) -> DataFrame:
     """One row per word: ``word, freq, tag, source``.
 
@@ -58,7 +63,7 @@ def merge_lexicon(core: DataFrame, custom: DataFrame | None = None) -> DataFrame
     if custom is None:
         candidates = core_rows
     else:
-        word = F.regexp_replace(F.col("word"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+        word = trimmed(F.col("word"))
         tag = F.coalesce(F.col("tag"), F.col("default_tag"), F.lit(DEFAULT_CUSTOM_TAG))
         custom_rows = (
             custom.select(
