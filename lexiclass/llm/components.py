@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiclass.session import checkpointed
 
+#: Links that one task handles in a step.
+TASK_LINKS = 500_000
+
 
 def _minimum_joined(links: DataFrame) -> DataFrame:
     """``u, v, m``: each link of ``links`` with the smallest of ``u`` and its neighbours."""
@@ -21,19 +26,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node links its larger neighbours to the
     smallest one, then its smaller neighbours and itself. The number of links never grows, and
     chains shrink by a constant factor each time. Self-links and repeated links are harmless;
-    links with a null end are left out. Each round is stored in the checkpoint folder.
+    links with a null end are left out. Each round is stored in the checkpoint folder. As a round has
+    several shuffles, its tasks are as many as the links need, not as the session's setting says: a file
+    from every task to every other would outweigh a small link table.
     """
     tree = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     tree = checkpointed(tree)
-    seen = None
+    tasks = max(1, math.ceil(tree.count() / TASK_LINKS))
+    tree, seen = tree.coalesce(tasks), None
     while True:
         both = tree.unionByName(tree.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _minimum_joined(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = _minimum_joined(large.where("u != v").distinct())
+        large = _minimum_joined(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks)
+        small = _minimum_joined(large.where("u != v").distinct().coalesce(tasks)).coalesce(tasks)
         tree = small.select("u", F.col("m").alias("v")).unionByName(
             small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         )
-        tree = checkpointed(tree.distinct())
+        tree = checkpointed(tree.distinct().coalesce(tasks))
         now = tree.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == seen:
             return tree.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from lexiclass.llm import neighbours, vector_dedup
+from lexiclass.llm import components, neighbours, vector_dedup
 from lexiclass.llm.components import connected_components
 
 SCHEMA = "vec_id long, embedding array<float>, label int, keys int, score int"
@@ -89,7 +89,9 @@ def test_groups_equal_brute_force(spark, rows, monkeypatch, tile):
         assert got[i] == (len(links.get(i, ())), min(reached), min(reached) == i)
 
 
-def test_components_of_chains_stars_and_nothing(spark):
+@pytest.mark.parametrize("task_links", [10, components.TASK_LINKS])
+def test_components_of_chains_stars_and_nothing(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     chain = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200}
