@@ -1,13 +1,9 @@
 """Dictionary jobs: merging dictionaries and segmenting unspaced (Han) text.
 
-Segmentation is expressed as table work instead of a per-row library call:
-
-1. articles are dealt by their id, and every later step stays inside that partitioning;
+1. articles are dealt by their id, once;
 2. an article is cut into pieces: maximal Han runs, numbers and non-Han words;
-3. runs are exploded into candidate spans up to the longest word and joined to the
-   dictionary, which is small enough for Spark to broadcast;
-4. a run is cut wherever no word crosses, and a dynamic programme folds over each stretch;
-5. the tokens are put together again in text order.
+3. every task holds the dictionary and splits the Han runs of its articles with it, so that
+   no candidate word is ever a row of its own.
 
 Ties in the best-path mode are resolved exactly: lowest total cost, then fewest tokens,
 then the token array that is smallest element by element. The programme runs backwards
@@ -18,7 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiclass.functions import text as T
@@ -112,13 +109,13 @@ class DictionaryStats:
     size_bytes: int
 
 
-# A dictionary of at most so many bytes is sent whole to every task; Spark joins a larger one its own way.
-BROADCAST_BYTES = 64 * 1024 * 1024
+# A dictionary of at most so many bytes is held by every Python worker, in about eight times as much memory.
+# Of a larger one, each article gets only the words that occur in it, by a join.
+HELD_BYTES = 16 * 1024 * 1024
 
 
-def _for_lookup(words: DataFrame, stats: DictionaryStats) -> DataFrame:
-    """``words``, broadcast if the dictionary's measured size allows."""
-    return F.broadcast(words) if stats.size_bytes <= BROADCAST_BYTES else words
+def _size_bytes() -> Column:
+    return F.sum(F.octet_length("word") + 32)
 
 
 def dictionary_stats(dictionary: DataFrame) -> DictionaryStats:
@@ -126,7 +123,7 @@ def dictionary_stats(dictionary: DataFrame) -> DictionaryStats:
     row = dictionary.agg(
         F.sum(F.col("freq").cast("double")).alias("total"),
         F.max(F.length("word")).alias("max_len"),
-        F.sum(F.octet_length("word") + 32).alias("bytes"),
+        _size_bytes().alias("bytes"),
     ).first()
     total = float(row["total"] or 0.0)
     if total <= 0:
@@ -146,74 +143,129 @@ def word_costs(dictionary: DataFrame, stats: DictionaryStats) -> DataFrame:
 
 
 def _spans(text, shortest: int, longest):
-    """Array of ``(s, len, sub)``: the spans of ``shortest`` to ``longest`` characters of a text, by start."""
+    """Array of the spans of ``shortest`` to ``longest`` characters of a text."""
 
     def of_start(s):
         most = F.least(longest, F.length(text) - s)
         lengths = F.when(most >= shortest, F.sequence(F.lit(shortest), most)).otherwise(F.array().cast("array<int>"))
-        return F.transform(
-            lengths, lambda n: F.struct(s.alias("s"), n.alias("len"), F.substring(text, s + 1, n).alias("sub"))
-        )
+        return F.transform(lengths, lambda n: F.substring(text, s + 1, n))
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.length(text) - 1), of_start))
 
 
-# Backward dynamic programme over start positions, as one fold over a run's candidate
-# spans sorted by start descending. State arrays are indexed by t = n - position
-# (t = 0 is the end of the run). A candidate word (start s, length l, cost c) is scored
-# as (c + cost[t - l], tokens[t - l] + 1, l); the smallest triple of a start wins. When
-# the fold reaches a new start, the best triple of the previous start is appended
-# (every start has its one-character candidate, so starts arrive one by one), and the
-# finish step appends the last one. The result is the chosen length per position.
-_BEST_PATH_SQL = """
-aggregate(
-  reverse(spans),
-  named_struct('c', array(cast(0 as bigint)), 'k', array(0), 'ch', array(0), 'cur', -1,
-               'b', named_struct('c', cast(0 as bigint), 'k', 0, 'l', 0)),
-  (acc, x) -> aggregate(
-    array(IF(acc.cur >= 0 AND x.s != acc.cur,
-             named_struct('c', concat(acc.c, array(acc.b.c)), 'k', concat(acc.k, array(acc.b.k)),
-                          'ch', concat(acc.ch, array(acc.b.l)), 'cur', acc.cur, 'b', acc.b),
-             acc)),
-    acc,
-    (ignored, f) -> named_struct(
-      'c', f.c, 'k', f.k, 'ch', f.ch, 'cur', x.s,
-      'b', IF(x.s != f.cur,
-              named_struct('c', x.cost + f.c[size(f.c) - x.len], 'k', f.k[size(f.k) - x.len] + 1, 'l', x.len),
-              least(f.b, named_struct('c', x.cost + f.c[size(f.c) - x.len], 'k', f.k[size(f.k) - x.len] + 1, 'l', x.len))))),
-  acc -> concat(acc.ch, array(acc.b.l)))
-"""
-
-# Forward walk: from position 0 take the chosen length, emit that word, jump past it.
-# ``{text}`` is the string walked and ``{pick}`` the chosen length at position p.
-_WALK_SQL = """
-aggregate(
-  sequence(0, length({text}) - 1),
-  named_struct('nx', 0, 'toks', cast(array() as array<string>)),
-  (acc, p) -> IF(p = acc.nx,
-    named_struct('nx', p + {pick}, 'toks', concat(acc.toks, array(substring({text}, p + 1, {pick})))),
-    acc),
-  acc -> acc.toks)
-"""
-
+def with_beginnings(entries) -> dict:
+    """``(word, value)`` pairs as a dictionary that also holds each word's beginnings, with None unless they are words.
 
-# Longest match: (start, length of the longest word there) for each start. In spans sorted by start
-# and length it is the last before the next start.
-_LONGEST_SQL = """
-transform(
-  filter(spans, (x, i) -> coalesce(get(spans, i + 1).s != x.s, true)),
-  x -> struct(x.s, x.len))
-"""
+    A search for words from a given place on can stop at the first span that is not in it.
+    """
+    known = {word: value for word, value in entries if word}
+    for word in list(known):
+        for n in range(len(word) - 1, 0, -1):
+            if word[:n] in known:
+                break  # what that one begins with is there or follows
+            known[word[:n]] = None
+    return known
 
-SEGMENT_MODES = ("best_path", "longest_match")
 
+def _look_up(rows: DataFrame, id_col: str, parts_col: str, words: DataFrame, size_bytes: int, spans, work, out_col: str) -> DataFrame:
+    """``rows`` with ``parts_col`` replaced by ``out_col``: the tokens that ``work(parts, known, done)`` makes of each row's strings.
 
-def _join_parts(rows: DataFrame, id_col: str, order: list[str], out_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per id: the ``tokens`` arrays of its rows in ``order``; a row with null ``pos`` adds none."""
-    part = F.when(F.col("pos").isNotNull(), F.struct(*order, "tokens"))
-    kept = [F.first(c).alias(c) for c in keep]
-    grouped = rows.groupBy(id_col).agg(*kept, F.array_sort(F.collect_list(part)).alias("_parts"))
-    return grouped.select(id_col, *keep, F.flatten(F.col("_parts.tokens")).alias(out_col))
+    ``known`` holds dictionary ``words`` (a word and a value each) as :func:`with_beginnings` gives them: all of
+    them, or for a large dictionary those among the row's ``spans``, an array of strings. In ``done``, empty at
+    first, work may keep results for equal strings of the same batch.
+    """
+    if size_bytes <= HELD_BYTES:
+        held = rows.sparkSession.sparkContext.broadcast(with_beginnings(map(tuple, words.collect())))
+
+        @F.arrow_udf("array<string>")
+        def of_all(parts: pa.Array) -> pa.Array:
+            known, done = held.value, {}
+            return pa.array([work(p, known, done) for p in parts.to_pylist()], pa.list_(pa.string()))
+
+        return rows.withColumn(out_col, of_all.asNondeterministic()(parts_col)).select(*[c for c in rows.columns if c != parts_col], out_col)
+
+    @F.arrow_udf("array<string>")
+    def of_own(parts: pa.Array, own: pa.Array) -> pa.Array:
+        pairs = zip(parts.to_pylist(), own.to_pylist())
+        return pa.array([work(p, with_beginnings(e.values() for e in w or ()), {}) for p, w in pairs], pa.list_(pa.string()))
+
+    word, value = words.columns
+    looked = rows.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(spans)).alias("_span"))
+    found = looked.join(words, F.col("_span") == F.col(word)).groupBy("_id").agg(F.collect_list(F.struct(word, value)).alias("_own"))
+    joined = rows.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left").withColumn("_out", of_own.asNondeterministic()(parts_col, "_own"))
+    return joined.select(*[c for c in rows.columns if c != parts_col], F.col("_out").alias(out_col))
+
+
+# A word's cost counts so many times as much as one token more; no text has as many tokens.
+_COST_UNIT = 1 << 32
+
+
+def _cheapest(run: str, costs: dict, unknown_cost: int) -> list[str]:
+    """``run`` split into the words of least total cost, then fewest tokens, then the shorter word first."""
+    size = len(run)
+    totals, ends = [0] * (size + 1), [0] * size
+    for start in range(size - 1, -1, -1):
+        end = start + 1
+        cost = costs.get(run[start])
+        best = (unknown_cost if cost is None else cost) * _COST_UNIT + totals[end]
+        ends[start] = end
+        while end < size:
+            end += 1
+            cost = costs.get(run[start:end], False)
+            if cost is False:
+                break
+            if cost is not None and cost * _COST_UNIT + totals[end] < best:
+                best = cost * _COST_UNIT + totals[end]
+                ends[start] = end
+        totals[start] = best + 1
+    tokens, start = [], 0
+    while start < size:
+        tokens.append(run[start : ends[start]])
+        start = ends[start]
+    return tokens
+
+
+def best_path(run: str, costs: dict, unknown_cost: int, done: dict) -> list[str]:
+    """``run`` split into the words of least total cost, then fewest tokens, then the shorter word first.
+
+    A run is first cut wherever no word crosses, as every split stops there. Few of these stretches differ.
+    """
+    tokens, start, size = [], 0, len(run)
+    while start < size:
+        at, reach = start, start + 1
+        while at < reach:
+            end = at + 2
+            while end <= size and (word := run[at:end]) in costs:
+                if end > reach and costs[word] is not None:
+                    reach = end
+                end += 1
+            at += 1
+        stretch = run[start:reach]
+        if reach == start + 1:
+            tokens.append(stretch)
+        else:
+            if stretch not in done:
+                done[stretch] = _cheapest(stretch, costs, unknown_cost)
+            tokens += done[stretch]
+        start = reach
+    return tokens
+
+
+def longest_match(run: str, costs: dict, unknown_cost: int, done: dict) -> list[str]:
+    """``run`` split from left to right, always by the longest word that follows."""
+    tokens, start = [], 0
+    while start < len(run):
+        longest = end = start + 1
+        while end <= len(run) and run[start:end] in costs:
+            if costs[run[start:end]] is not None:
+                longest = end
+            end += 1
+        tokens.append(run[start:longest])
+        start = longest
+    return tokens
+
+
+SEGMENT_MODES = {"best_path": best_path, "longest_match": longest_match}
 
 
 def segment(
@@ -228,49 +280,48 @@ def segment(
 ) -> DataFrame:
     """``id, keep..., tokens`` for every article: Han runs segmented, numbers and words kept whole.
 
-    ``id_col`` must be unique; an article yields exactly one row. ``keep`` names small columns
-    that come along. Articles are dealt by their id once, and every later step works inside
-    that partitioning, so no text is ever a shuffle key.
-
-    A run is first cut into stretches wherever no dictionary word crosses. Both modes split a run
-    into the splits of its stretches (costs and token counts add up, and a greedy walk stops at
-    every such cut), so the fold over a stretch stays short however long the run is.
+    ``id_col`` must be unique; an article yields exactly one row. ``keep`` names columns
+    that come along. Articles are dealt by their id once, so that no text is ever a shuffle key,
+    and each is segmented where it lies.
     """
     if mode not in SEGMENT_MODES:
-        raise ValueError(f"unknown segmentation mode {mode!r}; expected one of {SEGMENT_MODES}")
+        raise ValueError(f"unknown segmentation mode {mode!r}; expected one of {sorted(SEGMENT_MODES)}")
     stats = stats or dictionary_stats(dictionary)
+    split, unknown_cost = SEGMENT_MODES[mode], stats.unknown_cost
+
+    def tokens(pieces: list[str], costs: dict, done: dict) -> list[str]:
+        found = []
+        for piece in pieces:
+            if piece[0] == " ":
+                found.append(piece[1:])
+            else:
+                found += split(piece, costs, unknown_cost, done)
+        return found
+
     rows = articles.select(id_col, *keep, content_col).repartition(F.col(id_col))
-    found = T.regex_tokens(F.col(content_col), T.PIECE_PATTERN)
-    rows = rows.select(id_col, *keep, F.posexplode_outer(found).alias("pos", "piece"))
-    piece = F.col("piece")
-    # A number or a word is a token as it stands: one unit, like a single character.
-    unit = F.array(F.struct(F.lit(0).alias("s"), F.lit(1).alias("len"), piece.alias("sub")))
-    spans = F.when(piece.rlike(T.HAN_RUN_PATTERN), _spans(piece, 1, F.lit(stats.max_word_length))).otherwise(unit)
-    spans = rows.select(id_col, *keep, "pos", F.explode(spans).alias("x")).select(id_col, *keep, "pos", "x.*")
-    words = _for_lookup(word_costs(dictionary, stats), stats)
-    spans = spans.join(words, spans["sub"] == words["word"], "left").where(F.col("cost").isNotNull() | (F.col("len") == 1))
-    spans = spans.withColumn("cost", F.coalesce("cost", F.lit(stats.unknown_cost)))
-
-    run = Window.partitionBy(id_col, "pos").orderBy("s")
-    reach = F.max(F.col("s") + F.col("len")).over(run.rangeBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("_cut", F.when(reach > F.col("s"), 0).otherwise(1))
-    spans = spans.withColumn("part", F.sum("_cut").over(run.rangeBetween(Window.unboundedPreceding, 0)))
-    unit_text = F.when(F.col("len") == 1, F.struct("s", "sub"))
-    stretches = spans.groupBy(id_col, "pos", "part").agg(
-        *[F.first(c).alias(c) for c in keep],
-        F.array_join(F.array_sort(F.collect_list(unit_text))["sub"], "").alias("stretch"),
-        F.collect_list(F.struct("s", "len", "cost")).alias("spans"),
+    # Only Han runs are split; a space marks the numbers and words, which are tokens as they stand.
+    marked = F.transform(
+        T.regex_tokens(F.col(content_col), T.PIECE_PATTERN),
+        lambda piece: F.when(piece.rlike(T.HAN_RUN_PATTERN), piece).otherwise(F.concat(F.lit(" "), piece)),
     )
-    stretches = stretches.withColumn("spans", F.array_sort("spans"))
-    if mode == "best_path":
-        chosen, pick = F.expr(_BEST_PATH_SQL), "ch[length(stretch) - p]"
-    else:
-        chosen, pick = F.map_from_entries(F.expr(_LONGEST_SQL)), "ch[p + base]"
-    several = F.size("spans") > 1
-    stretches = stretches.withColumn("base", F.col("spans")[0]["s"]).withColumn("ch", F.when(several, chosen))
-    walked = F.expr(_WALK_SQL.format(text="stretch", pick=pick))
-    stretches = stretches.withColumn("tokens", F.when(several, walked).otherwise(F.array("stretch")))
-    return _join_parts(stretches, id_col, ["pos", "part"], out_col, keep)
+    rows = rows.select(id_col, *keep, marked.alias("_pieces"))
+    spans = F.flatten(F.transform("_pieces", lambda piece: _spans(piece, 1, F.lit(stats.max_word_length))))
+    return _look_up(rows, id_col, "_pieces", word_costs(dictionary, stats), stats.size_bytes, spans, tokens, out_col)
+
+
+def with_inner_words(tokens: list[str] | None, known: dict, done: dict) -> list[str]:
+    """Each token followed by the known words of 2+ characters strictly inside it, by start, then length."""
+    found = []
+    for token in tokens or ():
+        found.append(token)
+        for start in range(len(token) - 1 if len(token) > 2 else 0):
+            for end in range(start + 1, len(token) + 1):
+                word = token[start:end]
+                if word not in known:
+                    break
+                if 1 < len(word) < len(token) and known[word] is not None:
+                    found.append(word)
+    return found
 
 
 def segment_index(
@@ -285,17 +336,10 @@ def segment_index(
     Sub-words are listed once per occurrence, ordered by start position, then length.
     """
     stats = stats or dictionary_stats(dictionary)
-    rows = tokens.select(id_col, tokens_col).repartition(F.col(id_col))
-    rows = rows.select(id_col, F.posexplode_outer(tokens_col).alias("pos", "token"))
-    inner = _spans(F.col("token"), 2, F.least(F.lit(stats.max_word_length), F.length("token") - 1))
-    spans = rows.select("*", F.explode_outer(F.when(F.length("token") > 2, inner)).alias("x"))
-    words = _for_lookup(dictionary.select("word"), stats)
-    found = spans.join(words, F.col("x.sub") == F.col("word"), "left")
-    grouped = found.groupBy(id_col, "pos").agg(
-        F.first("token").alias("token"), F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.col("x")))).alias("x")
-    )
-    grouped = grouped.withColumn("tokens", F.concat(F.array("token"), F.col("x.sub")))
-    return _join_parts(grouped, id_col, ["pos"], tokens_col)
+    rows = tokens.select(id_col, F.col(tokens_col).alias("_tokens"))
+    spans = F.flatten(F.transform("_tokens", lambda token: _spans(token, 2, F.lit(stats.max_word_length))))
+    words = dictionary.select("word", F.lit(True).alias("is_word"))
+    return _look_up(rows, id_col, "_tokens", words, stats.size_bytes, spans, with_inner_words, tokens_col)
 
 
 def pos_tag(tokens: DataFrame, dictionary: DataFrame, id_col: str = "line_id", tokens_col: str = "tokens") -> DataFrame:
@@ -317,8 +361,12 @@ def append_pos(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """``id, keep..., tokens`` with each token written as ``word/tag``, in position order."""
-    tags = dictionary.select(F.col("word").alias("_w"), F.col("tag").alias("_t"))
-    exploded = tokens.select(id_col, *keep, F.posexplode_outer(tokens_col).alias("pos", "word"))
-    joined = exploded.join(tags, exploded["word"] == tags["_w"], "left")
-    tagged = F.array(F.concat_ws(sep, F.col("word"), F.coalesce(F.col("_t"), F.lit(UNKNOWN_TAG))))
-    return _join_parts(joined.withColumn("tokens", tagged), id_col, ["pos"], tokens_col, keep)
+
+    def tagged(words: list[str] | None, tags: dict, done: dict) -> list[str]:
+        found = [(word, tags.get(word)) for word in words or ()]
+        return [f"{word}{sep}{UNKNOWN_TAG if tag is None else tag}" for word, tag in found]
+
+    rows = tokens.select(id_col, *keep, F.col(tokens_col).alias("_tokens"))
+    tags = dictionary.select("word", "tag")
+    size_bytes = dictionary.agg(_size_bytes()).first()[0] or 0
+    return _look_up(rows, id_col, "_tokens", tags, size_bytes, F.col("_tokens"), tagged, tokens_col)

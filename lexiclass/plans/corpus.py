@@ -236,14 +236,12 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: articles, token occurrences and the share the dictionary does not know."""
     d = dictionary(spark, folder)
     arts = articles(spark, folder)
-    toks = LX.segment(arts, d, "best_path", keep=("feed",)).select("line_id", "feed", F.explode_outer("tokens").alias("token"))
+    toks = LX.segment(arts, d, "best_path", keep=("feed",)).select("line_id", "feed", F.posexplode_outer("tokens").alias("pos", "token"))
     known = d.select(F.col("word").alias("token"), F.col("tag").alias("_tag"))
     unknown = F.col("token").isNotNull() & (F.coalesce("_tag", F.lit(LX.UNKNOWN_TAG)) == LX.UNKNOWN_TAG)
-    per_line = toks.join(known, "token", "left").groupBy("line_id").agg(
-        F.first("feed").alias("feed"), F.count("token").alias("tokens"), F.sum(unknown.cast("long")).alias("unknown_tokens")
-    )
-    per_feed = per_line.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("articles"), F.sum("tokens").alias("tokens"), F.sum("unknown_tokens").alias("unknown_tokens")
+    first = F.coalesce("pos", F.lit(0)) == 0  # an article without tokens has one row, with a null position
+    per_feed = toks.join(known, "token", "left").groupBy("feed").agg(
+        F.count_if(first).alias("articles"), F.count("token").alias("tokens"), F.count_if(unknown).alias("unknown_tokens")
     )
     share = F.when(F.col("tokens") > 0, F.col("unknown_tokens") / F.col("tokens"))
     return per_feed.withColumn("unknown_share", share)
@@ -300,7 +298,7 @@ def top_words_per_label(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 def segment_runs_report(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of Han characters by length, and the candidate spans segmentation looks up in them.
 
-    Run it before segmenting a large crawl: the spans are the rows of its dictionary join.
+    Run it before segmenting a large crawl: its time grows with the spans.
     """
     han = F.length("word") == F.length(F.regexp_extract("word", r"^\p{IsHan}+", 0))
     longest = dictionary(spark, folder).where(han).agg(F.coalesce(F.max(F.length("word")), F.lit(1)).alias("longest"))

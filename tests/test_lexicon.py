@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from itertools import product
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lexiclass.operators import lexicon as LX
+from lexiclass.operators import tokens as TK
 
 CORE = [("研究", 100, "v"), ("研究生", 20, "n"), ("生命", 80, "n"), ("命", 5, "n"), ("起源", 40, "n")]
 
@@ -159,3 +161,31 @@ def test_one_very_hot_run_is_never_a_shuffle_key(spark, core):
     assert keys == {"line_id"}, plan
     assert "SortMergeJoin" not in plan
     assert out.where("tokens = array('研究', '生命', '起源')").count() == 3000
+
+
+def test_an_article_is_segmented_once_and_where_it_lies(spark, core):
+    arts = spark.createDataFrame([(1, "研究生命起源"), (2, "火")], "line_id long, content string")
+    out = TK.min_token_count(LX.segment(arts, core), 3)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1, plan
+    assert plan.count("Exchange") == 1, plan
+    assert not {"Generate", "Sort", "Window", "Aggregate", "Join"} & set(re.findall(r"Generate|Sort|Window|Aggregate|Join", plan)), plan
+    assert [r["tokens"] for r in out.collect()] == [["研究", "生命", "起源"]]
+
+
+def test_a_dictionary_too_large_for_the_workers_gives_the_same_tokens(spark, core, monkeypatch):
+    texts = ["NBA研究生命起源203，火星", "", None, "研究生命", "。"]
+    arts = spark.createDataFrame(list(enumerate(texts)), "line_id long, content string")
+
+    def everything():
+        found = []
+        for mode in LX.SEGMENT_MODES:
+            tokens = LX.segment(arts, core, mode)
+            for out in (tokens, LX.segment_index(tokens, core), LX.append_pos(tokens, core)):
+                found.append({r["line_id"]: r["tokens"] for r in out.collect()})
+        return found
+
+    held = everything()
+    assert held[4][0] == ["NBA", "研究生", "研究", "命", "起源", "203", "火", "星"]
+    monkeypatch.setattr(LX, "HELD_BYTES", 0)
+    assert everything() == held
