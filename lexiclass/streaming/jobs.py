@@ -32,16 +32,19 @@ from lexiclass.session import job_dir
 from lexiclass.sources import tables as TB
 from lexiclass.sources import partitions
 
-FILES_PER_TRIGGER = 1
+# A batch takes waiting files up to this size, so that catching up needs few batches however many files there are.
+BATCH_BYTES = 1 << 30
 
 
-def file_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving at ``path`` (a folder, a glob or one file) as a stream.
 
+    A batch holds ``files_per_trigger`` files, or by default as many as fit into ``BATCH_BYTES``.
     The schema is taken from what is there now, so the stream never infers it per batch.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if not _is_dir(spark, path):
         # A file stream lists a folder; watch the file's folder for that name only.
         folder, name = path.rstrip("/").rsplit("/", 1)
@@ -97,7 +100,7 @@ def start_classify(
     pipeline_path: str,
     out_dir: str,
     available_now: bool = True,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Score arriving lines with the pipeline stored at ``pipeline_path`` (loaded once)."""
     pipeline = StoredPipeline.load(spark, pipeline_path)
@@ -170,7 +173,7 @@ _AREAS = "score_day date, task string, model string, positives long, negatives l
 
 
 def start_auc_by_day(
-    spark: SparkSession, source: str, out_dir: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, source: str, out_dir: str, available_now: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep the exact area under the ROC curve of each day, binary task and model up to date.
 
@@ -194,7 +197,8 @@ def start_auc_by_day(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("append").partitionBy("score_day").parquet(counted)
+        # Dealt by day first, or every task would write a file for every day.
+        batch.repartition("score_day").write.mode("append").partitionBy("score_day").parquet(counted)
         known = session.read.schema(_COUNTED).parquet(counted)
         touched = known.join(F.broadcast(batch.select("score_day").distinct()), "score_day", "left_semi")
         figures = MT.area_under_roc(touched.dropDuplicates(["score_id"]), _DAILY)

@@ -51,3 +51,13 @@ def test_daily_areas_survive_late_and_repeated_rows_and_restarts(spark, sf001):
     want = duckdb_rows(sf001, ORACLE_SQL["stream_score_log_auc_by_day"], columns)
     found = spark_rows(got, columns)
     assert found == want, diff(found, want)
+
+
+def test_catching_up_on_many_small_files_takes_one_batch(spark, sf001):
+    src, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    spark.read.parquet(os.path.join(sf001, "score_log.parquet")).repartition(6).write.mode("append").parquet(src)
+    jobs.start_auc_by_day(spark, src, out).awaitTermination()
+    assert spark.read.parquet(f"{out}/areas").select("batch_id").distinct().count() == 1
+    days = [name for name in os.listdir(f"{out}/counted") if name.startswith("score_day=")]
+    files = [name for day in days for name in os.listdir(f"{out}/counted/{day}") if name.endswith(".parquet")]
+    assert len(files) == len(days)
