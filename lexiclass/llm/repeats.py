@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from lexiclass.llm.tokens import BATCH_CHARS, small_batches
 from lexiclass.sources.tables import read_table
@@ -253,7 +254,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[Column, ...]
     take nothing from each other, and rows without one stay as they are. An empty table gives no rows.
     """
     carried, carries = [F.struct(*carry).alias("carried")] if carry else [], bool(carry)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
+    # An alias would make a new column of it, and Spark then shuffles the texts once more than needed.
+    key = F.col("doc_id") if docs.schema["doc_id"].dataType == LongType() else F.col("doc_id").cast("long").alias("doc_id")
+    docs = docs.select(key, "text", *carried)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, math.ceil(size / PART_BYTES))
     named = docs.where(F.col("doc_id").isNotNull())

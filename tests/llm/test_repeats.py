@@ -1,6 +1,7 @@
 """Repeated passages against brute force over all strings."""
 
 import random
+import re
 
 import pytest
 
@@ -48,3 +49,18 @@ def test_removals_equal_brute_force(spark, length):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_are_shuffled_once(spark, tmp_path):
+    # Made-up texts with one passage in common, so that no join comes out empty.
+    text = "concat(id, ' met all the others again where the old road leaves the town ', id) AS text"
+    spark.range(40).selectExpr("id AS doc_id", text).write.parquet(str(tmp_path / "docs"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeats.remove_repeats(spark.read.parquet(str(tmp_path / "docs")))
+        assert len(found.collect()) == 40
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L?, text#\d+\]", plan)) == 2  # three joins need the texts
