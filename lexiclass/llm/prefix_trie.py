@@ -89,7 +89,7 @@ def locate(sequences: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
         asked = state.withColumn("middle", middle).withColumn("asked", F.get("path", F.col("middle") - 1))
         answer = asked.join(handles, F.col("asked") == F.col("handle"), "left")
         passed = (F.col("found_depth") <= size) & (F.get("path", F.col("found_depth") - 1) == F.col("found"))
-        state = answer.select(
+        narrowed = answer.select(
             "name",
             "path",
             "upto",
@@ -99,6 +99,7 @@ def locate(sequences: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
             .otherwise(F.col("middle") - 1)
             .alias("most"),
         )
+        state = checkpointed(narrowed)  # one plan of all rounds would outgrow the driver's memory
     edges = nodes.where("depth > 0").select(
         F.col("names")[0].alias("first"), F.col("names").alias("edge"), F.col("name").alias("exit"), F.col("depth").alias("exit_depth")
     )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from lexiclass.operators import lexicon
 from lexiclass.plans import models
-from lexiclass.plans.pipeline import StoredPipeline
+from lexiclass.plans.pipeline import StoredPipeline, TextSettings
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +133,15 @@ def test_preview_holds_the_text(spark, sf001):
 def test_svm_margin_sign(spark, sf001):
     rows = models.svm_train_predict(spark, sf001).collect()
     assert rows and all((r["margin"] > 0) == (r["predicted"] == "国内") for r in rows)
+
+
+def test_settings_share_one_segmentation(spark, sf0001, monkeypatch):
+    plain, tagged = TextSettings(), TextSettings(segment_mode="pos", add_nature=True)
+    want = models.build_corpus(spark, sf0001, tagged).docs.orderBy("line_id").collect()
+    calls, segment = [], lexicon.segment
+    monkeypatch.setattr(lexicon, "segment", lambda *a, **k: calls.append(a) or segment(*a, **k))
+    corpora = models.SettingsCorpora(spark, sf0001)
+    assert corpora.of(plain).docs.count() == len(want) > 0
+    assert corpora.of(tagged).docs.orderBy("line_id").collect() == want
+    corpora.of(replace(plain, vocab_size=50))
+    assert len(calls) == 1
