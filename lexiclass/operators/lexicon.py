@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiclass.functions import text as T
+from lexiclass.operators.splitting import split_pieces, word_levels
 
 CORE_SOURCE = "core"
 DEFAULT_CUSTOM_TAG = "nz"
@@ -167,27 +170,37 @@ def with_beginnings(entries) -> dict:
     return known
 
 
-def _look_up(rows: DataFrame, id_col: str, parts_col: str, words: DataFrame, size_bytes: int, spans, work, out_col: str) -> DataFrame:
-    """``rows`` with ``parts_col`` replaced by ``out_col``: the tokens that ``work(parts, known, done)`` makes of each row's strings.
+def _for_each(work):
+    """``work(strings, known)``, which makes a row's tokens of its strings, for a whole batch of rows."""
 
-    ``known`` holds dictionary ``words`` (a word and a value each) as :func:`with_beginnings` gives them: all of
-    them, or for a large dictionary those among the row's ``spans``, an array of strings. In ``done``, empty at
-    first, work may keep results for equal strings of the same batch.
+    def of_batch(rows: pa.Array, known: dict) -> pa.Array:
+        strings = rows.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = np.cumsum(pc.list_value_length(rows).fill_null(0).to_numpy()).tolist()
+        return pa.array([work(strings[a:b], known) for a, b in zip([0, *ends], ends)], pa.list_(pa.string()))
+
+    return of_batch
+
+
+def _look_up(
+    rows: DataFrame, id_col: str, parts_col: str, words: DataFrame, size_bytes: int, spans, work, out_col: str, table=with_beginnings
+) -> DataFrame:
+    """``rows`` with ``parts_col`` replaced by ``out_col``: the tokens that ``work(parts, known)`` makes of a batch's arrays of strings.
+
+    ``known`` holds dictionary ``words`` (a word and a value each) as ``table`` gives them: all of
+    them, or for a large dictionary those among the batch's ``spans``, an array of strings for each row.
     """
     if size_bytes <= HELD_BYTES:
-        held = rows.sparkSession.sparkContext.broadcast(with_beginnings(map(tuple, words.collect())))
+        held = rows.sparkSession.sparkContext.broadcast(table(map(tuple, words.collect())))
 
         @F.arrow_udf("array<string>")
         def of_all(parts: pa.Array) -> pa.Array:
-            known, done = held.value, {}
-            return pa.array([work(p, known, done) for p in parts.to_pylist()], pa.list_(pa.string()))
+            return work(parts, held.value)
 
         return rows.withColumn(out_col, of_all.asNondeterministic()(parts_col)).select(*[c for c in rows.columns if c != parts_col], out_col)
 
     @F.arrow_udf("array<string>")
     def of_own(parts: pa.Array, own: pa.Array) -> pa.Array:
-        pairs = zip(parts.to_pylist(), own.to_pylist())
-        return pa.array([work(p, with_beginnings(e.values() for e in w or ()), {}) for p, w in pairs], pa.list_(pa.string()))
+        return work(parts, table(tuple(e.values()) for e in own.flatten().to_pylist()))
 
     word, value = words.columns
     looked = rows.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(spans)).alias("_span"))
@@ -196,76 +209,11 @@ def _look_up(rows: DataFrame, id_col: str, parts_col: str, words: DataFrame, siz
     return joined.select(*[c for c in rows.columns if c != parts_col], F.col("_out").alias(out_col))
 
 
-# A word's cost counts so many times as much as one token more; no text has as many tokens.
-_COST_UNIT = 1 << 32
-
-
-def _cheapest(run: str, costs: dict, unknown_cost: int) -> list[str]:
-    """``run`` split into the words of least total cost, then fewest tokens, then the shorter word first."""
-    size = len(run)
-    totals, ends = [0] * (size + 1), [0] * size
-    for start in range(size - 1, -1, -1):
-        end = start + 1
-        cost = costs.get(run[start])
-        best = (unknown_cost if cost is None else cost) * _COST_UNIT + totals[end]
-        ends[start] = end
-        while end < size:
-            end += 1
-            cost = costs.get(run[start:end], False)
-            if cost is False:
-                break
-            if cost is not None and cost * _COST_UNIT + totals[end] < best:
-                best = cost * _COST_UNIT + totals[end]
-                ends[start] = end
-        totals[start] = best + 1
-    tokens, start = [], 0
-    while start < size:
-        tokens.append(run[start : ends[start]])
-        start = ends[start]
-    return tokens
-
-
-def best_path(run: str, costs: dict, unknown_cost: int, done: dict) -> list[str]:
-    """``run`` split into the words of least total cost, then fewest tokens, then the shorter word first.
-
-    A run is first cut wherever no word crosses, as every split stops there. Few of these stretches differ.
-    """
-    tokens, start, size = [], 0, len(run)
-    while start < size:
-        at, reach = start, start + 1
-        while at < reach:
-            end = at + 2
-            while end <= size and (word := run[at:end]) in costs:
-                if end > reach and costs[word] is not None:
-                    reach = end
-                end += 1
-            at += 1
-        stretch = run[start:reach]
-        if reach == start + 1:
-            tokens.append(stretch)
-        else:
-            if stretch not in done:
-                done[stretch] = _cheapest(stretch, costs, unknown_cost)
-            tokens += done[stretch]
-        start = reach
-    return tokens
-
-
-def longest_match(run: str, costs: dict, unknown_cost: int, done: dict) -> list[str]:
-    """``run`` split from left to right, always by the longest word that follows."""
-    tokens, start = [], 0
-    while start < len(run):
-        longest = end = start + 1
-        while end <= len(run) and run[start:end] in costs:
-            if costs[run[start:end]] is not None:
-                longest = end
-            end += 1
-        tokens.append(run[start:longest])
-        start = longest
-    return tokens
-
-
-SEGMENT_MODES = {"best_path": best_path, "longest_match": longest_match}
+# Ways to split a run: by the words of least total cost, or from left to right, always by the longest word that follows.
+SEGMENT_MODES = ("best_path", "longest_match")
+
+# An article's tokens take long for their bytes, so the number of tasks follows the cores, not the size of the table.
+TASKS_PER_CORE = 3
 
 
 def segment(
@@ -287,18 +235,13 @@ def segment(
     if mode not in SEGMENT_MODES:
         raise ValueError(f"unknown segmentation mode {mode!r}; expected one of {sorted(SEGMENT_MODES)}")
     stats = stats or dictionary_stats(dictionary)
-    split, unknown_cost = SEGMENT_MODES[mode], stats.unknown_cost
-
-    def tokens(pieces: list[str], costs: dict, done: dict) -> list[str]:
-        found = []
-        for piece in pieces:
-            if piece[0] == " ":
-                found.append(piece[1:])
-            else:
-                found += split(piece, costs, unknown_cost, done)
-        return found
-
-    rows = articles.select(id_col, *keep, content_col).repartition(F.col(id_col))
+    greedy, unknown_cost = mode == "longest_match", stats.unknown_cost
+
+    def tokens(pieces: pa.Array, levels: list) -> pa.Array:
+        return split_pieces(pieces, levels, unknown_cost, greedy)
+
+    tasks = TASKS_PER_CORE * articles.sparkSession.sparkContext.defaultParallelism
+    rows = articles.select(id_col, *keep, content_col).repartition(tasks, F.col(id_col))
     # Only Han runs are split; a space marks the numbers and words, which are tokens as they stand.
     marked = F.transform(
         T.regex_tokens(F.col(content_col), T.PIECE_PATTERN),
@@ -306,13 +249,14 @@ def segment(
     )
     rows = rows.select(id_col, *keep, marked.alias("_pieces"))
     spans = F.flatten(F.transform("_pieces", lambda piece: _spans(piece, 1, F.lit(stats.max_word_length))))
-    return _look_up(rows, id_col, "_pieces", word_costs(dictionary, stats), stats.size_bytes, spans, tokens, out_col)
+    costs = word_costs(dictionary, stats)
+    return _look_up(rows, id_col, "_pieces", costs, stats.size_bytes, spans, tokens, out_col, lambda words: word_levels(with_beginnings(words)))
 
 
-def with_inner_words(tokens: list[str] | None, known: dict, done: dict) -> list[str]:
+def with_inner_words(tokens: list[str], known: dict) -> list[str]:
     """Each token followed by the known words of 2+ characters strictly inside it, by start, then length."""
     found = []
-    for token in tokens or ():
+    for token in tokens:
         found.append(token)
         for start in range(len(token) - 1 if len(token) > 2 else 0):
             for end in range(start + 1, len(token) + 1):
@@ -339,7 +283,7 @@ def segment_index(
     rows = tokens.select(id_col, F.col(tokens_col).alias("_tokens"))
     spans = F.flatten(F.transform("_tokens", lambda token: _spans(token, 2, F.lit(stats.max_word_length))))
     words = dictionary.select("word", F.lit(True).alias("is_word"))
-    return _look_up(rows, id_col, "_tokens", words, stats.size_bytes, spans, with_inner_words, tokens_col)
+    return _look_up(rows, id_col, "_tokens", words, stats.size_bytes, spans, _for_each(with_inner_words), tokens_col)
 
 
 def pos_tag(tokens: DataFrame, dictionary: DataFrame, id_col: str = "line_id", tokens_col: str = "tokens") -> DataFrame:
@@ -362,11 +306,11 @@ def append_pos(
 ) -> DataFrame:
     """``id, keep..., tokens`` with each token written as ``word/tag``, in position order."""
 
-    def tagged(words: list[str] | None, tags: dict, done: dict) -> list[str]:
-        found = [(word, tags.get(word)) for word in words or ()]
+    def tagged(words: list[str], tags: dict) -> list[str]:
+        found = [(word, tags.get(word)) for word in words]
         return [f"{word}{sep}{UNKNOWN_TAG if tag is None else tag}" for word, tag in found]
 
     rows = tokens.select(id_col, *keep, F.col(tokens_col).alias("_tokens"))
     tags = dictionary.select("word", "tag")
     size_bytes = dictionary.agg(_size_bytes()).first()[0] or 0
-    return _look_up(rows, id_col, "_tokens", tags, size_bytes, F.col("_tokens"), tagged, tokens_col)
+    return _look_up(rows, id_col, "_tokens", tags, size_bytes, F.col("_tokens"), _for_each(tagged), tokens_col)

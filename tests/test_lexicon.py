@@ -6,11 +6,14 @@ import math
 import re
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lexiclass.operators import lexicon as LX
+from lexiclass.operators import splitting
 from lexiclass.operators import tokens as TK
 
 CORE = [("研究", 100, "v"), ("研究生", 20, "n"), ("生命", 80, "n"), ("命", 5, "n"), ("起源", 40, "n")]
@@ -173,6 +176,21 @@ def test_an_article_is_segmented_once_and_where_it_lies(spark, core):
     assert [r["tokens"] for r in out.collect()] == [["研究", "生命", "起源"]]
 
 
+def test_segmentation_keeps_every_core_busy(spark, core):
+    arts = spark.createDataFrame([(i, "研究生命起源") for i in range(500)], "line_id long, content string")
+    parts = LX.segment(arts, core).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert parts >= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_articles_longer_than_what_is_split_at_once(spark, core, monkeypatch):
+    texts = ["研究生命起源NBA" * 5, "火星203", "", None, "研究火"]
+    monkeypatch.setattr(splitting, "CHUNK_CHARS", 7)
+    costs = {"研": None, "研究": 1, "研究生": 1, "生": 9, "生命": 1, "命": 9, "起": None, "起源": 1}
+    pieces = [[p if p[0] > "z" else " " + p for p in re.findall("[一-龥]+|[A-Z]+|[0-9]+", t or "")] for t in texts]
+    got = splitting.split_pieces(pa.array(pieces, pa.list_(pa.string())), splitting.word_levels(costs), 9, False).to_pylist()
+    assert got == [["研究", "生命", "起源", "NBA"] * 5, ["火", "星", "203"], [], [], ["研究", "火"]]
+
+
 def test_a_dictionary_too_large_for_the_workers_gives_the_same_tokens(spark, core, monkeypatch):
     texts = ["NBA研究生命起源203，火星", "", None, "研究生命", "。"]
     arts = spark.createDataFrame(list(enumerate(texts)), "line_id long, content string")
