@@ -1,9 +1,9 @@
 """A trie of conversation prefixes: which beginnings conversations share, and what sharing saves.
 
-The trie is kept compacted, as a table of nodes that stand for a branching or an end. Each node has
-a handle, the prefix at the depth in its edge that is divisible by the highest power of two. With
-handles as keys, a conversation finds where it leaves the trie by a binary search over depths, so
-a lookup costs as many joins as the depth has bits.
+Every distinct beginning is a node, named by a checksum of its turns, so that conversations meet at their common nodes
+by one grouping. A node belongs to the smallest of its conversations. The nodes of one conversation then follow
+each other down to its end and form a branch, which hangs on a node of another one. Sums over subtrees are taken over the
+tree of branches first, which is far smaller and lower than the trie, and then along each branch.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclass.session import checkpointed, job_dir
@@ -45,154 +44,62 @@ def ordered_turns(turns: DataFrame) -> DataFrame:
 
 
 def _with_paths(conversations: DataFrame) -> DataFrame:
-    """``conv_id, name, path, upto``: the name of each prefix and the code points up to there."""
+    """``conv_id, name, path, chars``: the name of each prefix, from the empty one on, and the code points of its last turn."""
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             paths = []
             for digests in batch["digests"]:
-                name, path = b"", []
+                path = [b""]
                 for digest in digests:
-                    name = hashlib.md5(name + digest).digest()
-                    path.append(name)
+                    path.append(hashlib.md5(path[-1] + digest).digest())
                 paths.append(path)
-            names = [path[-1] if path else b"" for path in paths]
-            upto = [np.cumsum(np.asarray(c, np.int64)) for c in batch["chars"]]
-            yield pd.DataFrame({"conv_id": batch["conv_id"], "name": names, "path": paths, "upto": upto})
+            chars = [[0, *c] for c in batch["chars"]]
+            yield pd.DataFrame({"conv_id": batch["conv_id"], "name": [path[-1] for path in paths], "path": paths, "chars": chars})
 
     flat = conversations.select("conv_id", F.col("turns.digest").alias("digests"), F.col("turns.chars").alias("chars"))
-    return flat.mapInPandas(follow, "conv_id long, name binary, path array<binary>, upto array<long>")
-
-
-def _handle_depth(low: Column, high: Column) -> Column:
-    """The number in ``(low, high]`` that is divisible by the highest power of two."""
-    top = F.length(F.bin(low.bitwiseXOR(high))) - 1
-    return F.floor(high / F.pow(F.lit(2.0), top)).cast("int") * F.pow(F.lit(2.0), top).cast("int")
-
-
-def locate(sequences: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
-    """``sequences`` with ``at``, the depth at which each leaves the trie, and the node on whose edge it does.
-
-    ``sequences`` has ``name, path, upto, at``; the prefix of depth ``at`` must be a node. The search
-    narrows the range of depths in which the deepest node on the path lies. If the middle prefix is no
-    handle, that node lies above; if it is one, the node found lies on the path, or is the one whose edge the
-    sequence leaves. ``exit`` is null where no edge goes on in the sequence's direction.
-    """
-    size = F.size("path")
-    handle = F.get("names", _handle_depth(F.col("low"), F.col("depth")) - F.col("low") - 1)
-    handles = nodes.where("depth > 0").select(
-        handle.alias("handle"), F.col("name").alias("found"), F.col("low").alias("found_low"), F.col("depth").alias("found_depth")
-    )
-    state = sequences.select("name", "path", "upto", "at", size.alias("most"))
-    for _ in range(longest.bit_length()):
-        middle = F.when(F.col("at") < F.col("most"), _handle_depth(F.col("at"), F.col("most")))
-        asked = state.withColumn("middle", middle).withColumn("asked", F.get("path", F.col("middle") - 1))
-        answer = asked.join(handles, F.col("asked") == F.col("handle"), "left")
-        passed = (F.col("found_depth") <= size) & (F.get("path", F.col("found_depth") - 1) == F.col("found"))
-        narrowed = answer.select(
-            "name",
-            "path",
-            "upto",
-            F.when(passed, F.col("found_depth")).when(F.col("found").isNotNull(), F.col("found_low")).otherwise(F.col("at")).alias("at"),
-            F.when(F.col("middle").isNull() | passed, F.col("most"))
-            .when(F.col("found").isNotNull(), F.col("found_low"))
-            .otherwise(F.col("middle") - 1)
-            .alias("most"),
-        )
-        state = checkpointed(narrowed)  # one plan of all rounds would outgrow the driver's memory
-    edges = nodes.where("depth > 0").select(
-        F.col("names")[0].alias("first"), F.col("names").alias("edge"), F.col("name").alias("exit"), F.col("depth").alias("exit_depth")
+    return flat.mapInPandas(follow, "conv_id long, name binary, path array<binary>, chars array<long>")
+
+
+def _nodes(members: DataFrame) -> DataFrame:
+    """``name, parent, depth, owner, n, leaf, saved``: each distinct prefix, with its smallest conversation as ``owner``."""
+    parents = F.concat(F.array(F.lit(None).cast("binary")), F.slice("path", 1, F.size("path") - 1))
+    steps = F.arrays_zip(F.col("path").alias("name"), parents.alias("parent"), F.col("chars").alias("chars"))
+    turns = members.select("conv_id", (F.size("path") - 1).alias("last"), F.posexplode(steps).alias("depth", "step"))
+    turns = turns.select("conv_id", "last", "depth", "step.*")
+    # All of a prefix follows from its name; as keys, its columns need no sorting.
+    found = turns.groupBy("name", "parent", "depth", "chars").agg(
+        F.min("conv_id").alias("owner"), F.count("*").alias("n"), F.max("last").alias("last")
     )
-    there = state.join(edges, F.get("path", F.col("at")) == F.col("first"), "left")
-    same = F.zip_with("edge", F.slice("path", F.col("at") + 1, F.size("edge")), lambda a, b: a.eqNullSafe(b))
-    along = F.when(F.col("exit").isNull(), 0).otherwise(F.size(F.filter(same, lambda x: x)))
-    return there.select("name", "path", "upto", (F.col("at") + along).alias("at"), "exit", "exit_depth")
-
+    leaf, saved = (F.col("last") == F.col("depth")).cast("long"), (F.col("n") - 1) * F.col("chars")
+    return found.select("name", "parent", "depth", "owner", "n", leaf.alias("leaf"), saved.alias("saved"))
 
-def insert(nodes: DataFrame, located: DataFrame) -> DataFrame:
-    """The nodes after one batch: for each new way out of the trie, its longest sequence becomes a leaf.
 
-    Other sequences that go the same way wait for the next batch, where they leave further down.
-    Edges are cut wherever a sequence leaves or ends on them.
-    """
-    leaving = located.where(F.col("at") < F.size("path"))
-    chosen = leaving.groupBy(F.get("path", F.col("at")).alias("first")).agg(
-        F.max_by(F.struct("name", "path", "upto", "at"), F.struct(F.size("path"), "name")).alias("s")
-    )
-    at, size = F.col("s.at"), F.size("s.path")
-    leaves = chosen.select(
-        F.col("s.name").alias("name"),
-        F.when(at == 0, F.lit(b"")).otherwise(F.get("s.path", at - 1)).alias("parent"),
-        at.alias("low"),
-        size.alias("depth"),
-        F.slice("s.path", at + 1, size - at).alias("names"),
-        F.slice("s.upto", at + 1, size - at).alias("upto"),
-        F.when(at == 0, F.lit(0).cast("long")).otherwise(F.get("s.upto", at - 1)).alias("before"),
+def _branches(nodes: DataFrame) -> DataFrame:
+    """``owner, top, upper, leaves, saved``: where each branch begins, and the owner of the node on which it hangs."""
+    own = nodes.groupBy("owner").agg(
+        F.min(F.struct("depth", "parent")).alias("first"), F.sum("leaf").alias("leaves"), F.sum("saved").alias("saved")
     )
-    cuts = located.where("at < exit_depth").groupBy(F.col("exit").alias("name")).agg(F.collect_set("at").alias("cuts"))
-    # Each piece of an edge goes from one cut to the next.
-    ends = F.array_sort(F.concat(F.coalesce("cuts", F.array().cast("array<int>")), F.array("depth")))
-    pieces = nodes.join(cuts, "name", "left").withColumn("ends", ends)
-    pieces = pieces.select("*", F.posexplode("ends").alias("place", "end"))
-    start = F.when(F.col("place") == 0, F.col("low")).otherwise(F.get("ends", F.col("place") - 1))
-    pieces = pieces.withColumn("start", start).withColumn("skip", F.col("start") - F.col("low"))
-    length = F.col("end") - F.col("start")
-    pieces = pieces.select(
-        F.get("names", F.col("end") - F.col("low") - 1).alias("name"),
-        F.when(F.col("skip") == 0, F.col("parent")).otherwise(F.get("names", F.col("skip") - 1)).alias("parent"),
-        F.col("start").alias("low"),
-        F.col("end").alias("depth"),
-        F.slice("names", F.col("skip") + 1, length).alias("names"),
-        F.slice("upto", F.col("skip") + 1, length).alias("upto"),
-        F.when(F.col("skip") == 0, F.col("before")).otherwise(F.get("upto", F.col("skip") - 1)).alias("before"),
-    )
-    return pieces.unionByName(leaves)
+    own = own.select("owner", F.col("first.depth").alias("top"), F.col("first.parent").alias("parent"), "leaves", "saved")
+    above = nodes.select(F.col("name").alias("parent"), F.col("owner").alias("upper"))
+    return own.join(above, "parent", "left").drop("parent")
 
 
-def build(sequences: DataFrame) -> DataFrame:
-    """The compacted trie of ``sequences`` (``name, path, upto``, each once).
+def _rolled_up(branches: DataFrame) -> DataFrame:
+    """``branches`` with ``leaves`` and ``saved`` taken over all that hangs on them, directly or not.
 
-    Returns ``name, parent, low, depth, names, upto, before``: a node's edge covers the depths after
-    ``low`` up to ``depth``. The root's edge is its own depth, 0.
+    Every round adds what stands twice as far below, so as many rounds are needed as the height of the tree has bits.
     """
-    spark = sequences.sparkSession
-    nodes = spark.sql(
-        "SELECT binary('') name, binary(null) parent, -1 low, 0 depth, array(binary('')) names, array(0L) upto, 0L before"
-    )
-    longest = sequences.agg(F.max(F.size("path"))).first()[0] or 0
-    nothing = [F.lit(0).alias("at"), F.lit(None).cast("binary").alias("exit"), F.lit(None).cast("int").alias("exit_depth")]
-    located = sequences.select("name", "path", "upto", *nothing)
+    up = branches.withColumn("next", F.col("upper"))
     while True:
-        waiting = located.where((F.col("at") < F.size("path")) | (F.col("at") < F.col("exit_depth")))
-        if waiting.isEmpty():
-            return nodes
-        nodes = checkpointed(insert(nodes, waiting))
-        located = checkpointed(locate(waiting.where(F.col("at") < F.size("path")), nodes, longest))
-
-
-def _rolled_up(nodes: DataFrame) -> DataFrame:
-    """``nodes`` (``name, parent, n, least, leaves, end_chars, chars``) with each figure taken over the whole subtree.
-
-    Every round adds what stands twice as far below, so a trie needs as many rounds as its height has bits.
-    """
-    sums = ["n", "leaves", "end_chars", "chars"]
-    up = checkpointed(nodes)
-    while True:
-        below = up.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("name"))
-        below = checkpointed(below.agg(*[F.sum(c).alias(f"more_{c}") for c in sums], F.min("least").alias("more_least")))
-        if below.isEmpty():
-            return up.drop("parent")
-        above = up.where(F.col("parent").isNotNull()).select(F.col("name").alias("parent"), F.col("parent").alias("next"))
-        up = checkpointed(
-            up.join(below, "name", "left")
-            .join(above, "parent", "left")
-            .select(
-                "name",
-                F.col("next").alias("parent"),
-                F.least("least", "more_least").alias("least"),
-                *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in sums],
-            )
-        )
+        hanging = up.where(F.col("next").isNotNull())
+        if hanging.isEmpty():
+            return up.drop("next")
+        below = hanging.groupBy(F.col("next").alias("owner")).agg(F.sum("leaves").alias("more_leaves"), F.sum("saved").alias("more_saved"))
+        above = hanging.select(F.col("owner").alias("next"), F.col("next").alias("after"))
+        sums = [(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in ("leaves", "saved")]
+        joined = up.join(below, "owner", "left").join(above, "next", "left")
+        up = checkpointed(joined.select("owner", "top", "upper", *sums, F.col("after").alias("next")))
 
 
 def _id_digests(members: DataFrame) -> DataFrame:
@@ -247,42 +154,23 @@ def prefix_nodes(conversations: DataFrame) -> DataFrame:
     members = spark.read.parquet(at)
     if members.isEmpty():
         return spark.createDataFrame([], _SCHEMA)
-    sequences = checkpointed(
-        members.groupBy("name").agg(
-            F.first("path").alias("path"), F.first("upto").alias("upto"), F.count("*").alias("n"), F.min("conv_id").alias("least")
-        )
-    )
-    nodes = build(sequences)
-    children = nodes.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("name")).agg(F.count("*").alias("n_children"))
-    nodes = checkpointed(nodes.join(children, "name", "left").na.fill(0, ["n_children"]))
-
-    total = F.coalesce(F.get("sequences.upto", F.size("sequences.upto") - 1), F.lit(0))
-    ends = nodes.alias("nodes").join(sequences.alias("sequences"), "name", "left")
-    figures = _rolled_up(
-        ends.select(
-            "name",
-            "parent",
-            "least",
-            F.coalesce("n", F.lit(0)).alias("n"),
-            (F.col("n_children") == 0).cast("long").alias("leaves"),
-            (F.coalesce("n", F.lit(0)) * total).alias("end_chars"),
-            (F.get("nodes.upto", F.size("nodes.upto") - 1) - F.col("before")).alias("chars"),
-        )
-    )
-    known = nodes.join(figures, "name").join(_id_digests(members), "name", "left")
-    known = known.join(figures.select(F.col("name").alias("parent"), F.col("least").alias("parent_least")), "parent", "left")
-    depth = F.col("low") + 1 + F.col("place")
-    above = F.when(F.col("place") == 0, F.col("before")).otherwise(F.get("upto", F.col("place") - 1))
-    last = depth == F.col("depth")
-    # Of the subtree's sums, what lies above this depth is taken off: once per member, and once per node.
-    saved = F.col("end_chars") - F.col("n") * above - (F.col("chars") - (above - F.col("before")))
-    return known.select("*", F.posexplode("names").alias("place", "_")).select(
-        F.col("least").alias("conv_id"),
-        depth.cast("long").alias("depth"),
-        F.when(F.col("place") == 0, F.col("parent_least")).otherwise(F.col("least")).alias("parent_conv_id"),
+    nodes = checkpointed(_nodes(members))
+    branches = _rolled_up(checkpointed(_branches(nodes)))
+    hanging = branches.where(F.col("upper").isNotNull()).groupBy(F.col("upper").alias("owner"), (F.col("top") - 1).alias("depth"))
+    hanging = hanging.agg(F.count("*").alias("branches"), F.sum("leaves").alias("more_leaves"), F.sum("saved").alias("more_saved"))
+    known = nodes.join(_id_digests(members), "name", "left").join(hanging, ["owner", "depth"], "left")
+    known = known.join(branches.select("owner", "top", "upper"), "owner")
+
+    upwards = Window.partitionBy("owner").orderBy(F.desc("depth"))
+    below = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    goes_on = F.lag("depth").over(upwards).isNotNull().cast("long")
+    return known.select(
+        F.col("owner").alias("conv_id"),
+        F.col("depth").cast("long").alias("depth"),
+        F.when(F.col("depth") == F.col("top"), F.col("upper")).otherwise(F.col("owner")).alias("parent_conv_id"),
         F.col("n").alias("n_convs"),
-        F.when(last, F.col("n_children")).otherwise(F.lit(1)).cast("long").alias("n_children"),
-        F.col("leaves").alias("n_leaves"),
-        saved.alias("saved_tokens"),
-        F.when(last, F.coalesce("ends_sha256", F.lit(_NOBODY))).otherwise(F.lit(_NOBODY)).alias("ends_sha256"),
+        (goes_on + F.coalesce("branches", F.lit(0))).alias("n_children"),
+        F.sum(F.col("leaf") + F.coalesce("more_leaves", F.lit(0))).over(below).alias("n_leaves"),
+        F.sum(F.col("saved") + F.coalesce("more_saved", F.lit(0))).over(below).alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.lit(_NOBODY)).alias("ends_sha256"),
     )

@@ -53,3 +53,17 @@ def test_no_conversations_and_one_without_turns(spark):
     assert prefix_trie.prefix_nodes(turns.where("conv_id = 0")).count() == 0
     empty = turns.selectExpr("conv_id", "slice(turns, 1, 0) turns")
     assert [tuple(r)[:7] for r in prefix_trie.prefix_nodes(empty).collect()] == [(1, 0, None, 1, 0, 1, 0)]
+
+
+def test_long_conversations_need_few_jobs(spark):
+    # Made-up chats: each follows the one before it for three turns more, then goes its own way for a long time.
+    chats = [[("a", "x")] * 3 * n + [("b", str(n))] + [("a", "y")] * 60 for n in range(12)]
+    rows = [(c, t, role, text, 0, "") for c, turns in enumerate(chats) for t, (role, text) in enumerate(turns)]
+    turns = prefix_trie.ordered_turns(spark.createDataFrame(rows, SCHEMA))
+    spark.sparkContext.setJobGroup("long conversations", "")
+    try:
+        found = {tuple(r) for r in prefix_trie.prefix_nodes(turns).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == brute_force({c: tuple(t) for c, t in enumerate(chats)})
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long conversations")) < 60
